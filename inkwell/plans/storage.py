@@ -90,5 +90,10 @@ def store_by_day(
         write_table(df, path, partition_by="published_day", cluster_by=cluster)
         return read_table(spark, path, schema)
     write_table(df.withColumn("published_day", utc_day(ts)), path, partition_by="published_day", cluster_by=cluster)
+    return read_by_day(spark, path, schema)
+
+
+def read_by_day(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Reads a table stored with an added `published_day` folder column, without that column."""
     stored = StructType(schema.fields + [StructField("published_day", DateType(), True)])
     return read_table(spark, path, stored).select(*schema.fieldNames())
