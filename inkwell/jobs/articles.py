@@ -40,7 +40,7 @@ def refresh_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_error(failed: list[str]) -> Exception:
-    return RuntimeError(f"data rules failed: {', '.join(failed)}")
+    return quality.QualityFailure(failed)
 
 
 def refresh_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -171,23 +171,30 @@ def run_id(search_id: Column, requested_at: Column) -> Column:
     )
 
 
-def flatten(items: DataFrame, plan: DataFrame, after: Column) -> DataFrame:
+# Width of one search's slot of ingestion stamps, in microseconds: a search may
+# land up to this many items, spaced one microsecond apart.
+SLOT_MICROS = 1_000_000
+
+
+def flatten(items: DataFrame, searches: DataFrame, after: Column) -> DataFrame:
     """Flat raw records with lineage from merged items.
 
     `after` is an instant every stamp must exceed (the newest stamp already
-    landed). Stamps increase with (requested_at, page, position): each landing
-    search in `plan` gets a slot after `after` by its request order, and items
-    are spaced one microsecond apart by ordinal inside the slot, which is as
-    wide as the largest search could be.
+    landed). Stamps increase with (requested_at, page, position): every search
+    of `searches` owns a slot after `after` by its request order, and items
+    sit one microsecond apart by ordinal inside it. Slots depend only on the
+    searches table, so a batch and a stream over the same pages agree.
     """
-    span = plan.select(F.max(F.col("n_pages").cast("long") * F.col("page_size"))).scalar()
-    # One row per landing search: the ordering window runs over searches, never items.
-    slots = plan.select(
+    # One row per search: the ordering window runs over searches, never items.
+    slots = searches.select(
         "search_id", F.row_number().over(Window.orderBy("requested_at", "search_id")).cast("long").alias("_slot")
     )
     base = F.unix_micros(after) + F.lit(1_000_000)
     stamped = items.join(slots, "search_id")
-    stamp = F.timestamp_micros(base + (F.col("_slot") - 1) * F.coalesce(span, F.lit(1)) + F.col("ordinal"))
+    ordinal = F.when(
+        F.col("ordinal") < SLOT_MICROS, F.col("ordinal")
+    ).otherwise(F.raise_error(F.lit("a search holds more items than its stamp slot")).cast("long"))
+    stamp = F.timestamp_micros(base + (F.col("_slot") - 1) * F.lit(SLOT_MICROS) + ordinal)
     fields = {raw: F.col(f"item.{api}") for api, raw in ITEM_FIELDS.items()}
     fields["is_hosted"] = hosted_flag(F.col("item.isHosted"))
     return stamped.select(

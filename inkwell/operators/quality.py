@@ -110,3 +110,11 @@ def report(tables: Mapping[str, DataFrame], rules: Sequence[Rule] = ARTICLE_RULE
 def failed_rules(report_df: DataFrame) -> list[str]:
     """Names of failed rules; the report has one row per rule, so this is bounded."""
     return [f"{r.table_name}.{r.rule}" for r in report_df.filter(~F.col("passed")).collect()]
+
+
+class QualityFailure(RuntimeError):
+    """Raised after writing when declared rules failed."""
+
+    def __init__(self, failed: list[str]):
+        super().__init__(f"data rules failed: {', '.join(failed)}")
+        self.failed = failed
