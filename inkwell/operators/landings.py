@@ -18,7 +18,8 @@ def rejects(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reasons", reasons).filter(F.size("reasons") > 0)
 
 
-def is_valid(raw_cols=None):
+def is_valid():
+    """True for a raw row the bronze gate accepts."""
     cond = F.lit(True)
     for broken in validity_rules().values():
         cond = cond & ~broken

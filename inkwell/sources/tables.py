@@ -71,3 +71,12 @@ def scan_landings(
         raise
     folder = F.regexp_extract(F.col("_metadata.file_path"), r"/(parquet-[^/]+)/[^/]*$", 1)
     return df.withColumn("_landing", folder)
+
+
+def write_landing_zone(df: DataFrame, base: str) -> str:
+    """Lays landed rows out as one `_landing=<folder>/` directory per landing, as a stream reads them.
+
+    Each landing folder is written by one task, so it holds one file per write.
+    """
+    df.repartition("_landing").write.mode("append").partitionBy("_landing").parquet(base)
+    return base
