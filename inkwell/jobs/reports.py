@@ -196,3 +196,18 @@ def incremental_bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = fresh.withColumn("published_day", utc_day("published_at"))
     storage.write_table(dated, path, "published_day", ["id"], mode="append")
     return storage.read_by_day(spark, path, ARTICLE)
+
+
+def label_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    from inkwell.operators.clusters import label_components as components
+
+    t = tables(spark, data_dir)
+    return components(t.dim_section, t.dim_pillar).select(
+        F.col("node"), F.col("component"), F.col("size")
+    )
+
+
+def duplicate_story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from inkwell.operators.clusters import story_clusters
+
+    return story_clusters(tables(spark, data_dir).current)

@@ -243,3 +243,42 @@ WHERE (SELECT max(_ingested_at_utc) FROM prior_silver) IS NULL
    OR _ingested_at_utc > (SELECT max(_ingested_at_utc) FROM prior_silver)"""
 
 RAW_TYPED_SQL = TYPED_SQL
+
+# Reference statements of the two clustering jobs use DuckDB's recursive CTE to
+# close the links transitively over (member, hub) edges.
+_COMPONENTS = """
+WITH RECURSIVE e AS ({edges}),
+und AS (SELECT src, dst FROM e UNION SELECT dst, src FROM e),
+reach(node, other) AS (
+  SELECT node, node FROM ({nodes}) n
+  UNION
+  SELECT r.node, u.dst FROM reach r JOIN und u ON u.src = r.other
+),
+comp AS (SELECT node, min(other) FILTER (WHERE other LIKE '0%') AS component FROM reach WHERE node LIKE '0%' GROUP BY node),
+sized AS (SELECT component, count(*) AS size FROM comp GROUP BY 1)
+SELECT substring(node, 2) AS node, substring(component, 2) AS component, size FROM comp JOIN sized USING (component)"""
+
+_KEY_LABEL_ROWS = f"""
+SELECT '0section:' || section_id AS src, lower(regexp_replace(section_name, '^{WS}+|{WS}+$', '', 'g')) AS lab
+FROM ({DIM_SECTION_SQL}) d WHERE section_id IS NOT NULL
+UNION ALL
+SELECT '0pillar:' || pillar_id, lower(regexp_replace(pillar_name, '^{WS}+|{WS}+$', '', 'g'))
+FROM ({DIM_PILLAR_SQL}) d WHERE pillar_id IS NOT NULL"""
+
+LABEL_COMPONENTS_SQL = _COMPONENTS.format(
+    edges=f"SELECT src, '1' || lab AS dst FROM ({_KEY_LABEL_ROWS}) k WHERE length(lab) > 0",
+    nodes=f"SELECT src AS node FROM ({_KEY_LABEL_ROWS}) k",
+)
+
+_STORY_ROWS = f"SELECT id, title FROM {_CURRENT} c"
+
+DUPLICATE_STORY_CLUSTERS_SQL = f"""
+SELECT node AS id, component AS cluster, size FROM (
+{_COMPONENTS.format(
+    edges=(
+        f"SELECT '0' || id AS src, '1t:' || lower(regexp_replace(regexp_replace(title, '^{WS}+|{WS}+$', '', 'g'), '{WS}+', ' ', 'g')) AS dst "
+        f"FROM ({_STORY_ROWS}) s WHERE title IS NOT NULL "
+        f"UNION ALL SELECT '0' || id, '1i:' || regexp_replace(id, '^{WS}+|{WS}+$', '', 'g') FROM ({_STORY_ROWS}) s"
+    ),
+    nodes=f"SELECT '0' || id AS node FROM ({_STORY_ROWS}) s",
+)}) x WHERE size >= 2"""

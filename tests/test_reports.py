@@ -40,6 +40,8 @@ CASES = [
     (reports.section_label_history, q.SECTION_LABEL_HISTORY_SQL),
     (reports.high_water_mark, q.HIGH_WATER_MARK_SQL),
     (reports.incremental_bronze_append, q.INCREMENTAL_BRONZE_APPEND_SQL),
+    (reports.label_components, q.LABEL_COMPONENTS_SQL),
+    (reports.duplicate_story_clusters, q.DUPLICATE_STORY_CLUSTERS_SQL),
 ]
 
 
