@@ -127,6 +127,16 @@ ENVELOPE = StructType(
     ]
 )
 
+# A landed record of a fetched batch, with the page position it came from.
+BATCH_RECORD = StructType(
+    [
+        StructField("search_id", LongType(), True),
+        StructField("page", IntegerType(), True),
+        StructField("position", IntegerType(), True),
+    ]
+    + [f for f in RAW.fields]
+)
+
 TABLES = {
     "landed_articles": LANDED,
     "prior_silver": ARTICLE,

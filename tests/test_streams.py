@@ -49,3 +49,14 @@ def test_late_arrivals_and_a_restart_give_the_batch_tables(spark):
     # Running again with nothing new changes nothing.
     again = refresh(spark, zone, f"{root}/tables")
     assert _same(again.silver(spark), t.silver)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_streamed_pages_land_exactly_the_batch_records(spark, folder):
+    from inkwell.jobs import searches
+
+    data = sf_dir(folder)
+    streamed = streams.stream_ingest_pages(spark, data)
+    batch = searches.ingest_search_batch(spark, data)
+    assert streamed.columns == batch.columns
+    assert _same(streamed, batch)
