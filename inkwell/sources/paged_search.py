@@ -1,0 +1,187 @@
+"""A Spark data source that fetches every page of news searches, in parallel, with retries.
+
+`spark.read.format("paged_search")` returns one row per HTTP attempt in the
+fetched-pages schema (search_id, term, page, page_size, attempt, http_status,
+fetched_at, body), which every page job reads. Searches are spread over input
+partitions, so executors fetch them side by side; within a search, pages are
+fetched in order because page 1 tells how many follow.
+
+Options:
+
+* `searches`: JSON list of {search_id, term, from_date, to_date, page_size}.
+* `transport`: `http` (default) or `files`.
+* `endpoint`, `api_key_env`: the search URL and the environment variable
+  holding the key (http only). The key travels in the request, never in rows.
+* `root`: folder of recorded responses `<search_id>/<page>/<attempt>.json`,
+  each `{"status": int, "body": str}` (files only).
+* `retries` (3), `backoff` (1.0 s), `timeout` (30 s), `partitions` (cap on
+  concurrent fetch tasks, default 8, to stay under the API's rate limit).
+
+Statuses 429, 500, 502, 503 and 504 are retried with exponential backoff;
+any other status ends the page. A search whose page 1 is not 'ok' fetches
+nothing more, and a page that never succeeds ends the search.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import os
+import time
+import urllib.error
+import urllib.parse
+import urllib.request
+from collections.abc import Iterator
+
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+TRANSIENT = {429, 500, 502, 503, 504}
+SCHEMA = (
+    "search_id BIGINT, term STRING, page INT, page_size INT, attempt INT, http_status INT, "
+    "fetched_at TIMESTAMP, body STRING"
+)
+
+
+class Searches(InputPartition):
+    def __init__(self, index: int, searches: list[dict]):
+        super().__init__(index)
+        self.searches = searches
+
+
+class FileTransport:
+    """Replays recorded responses; an attempt without a recording repeats the last one.
+
+    A page with no recording at all is a request that never got an answer
+    (the fetcher was stopped), so the search ends there without a row.
+    """
+
+    def __init__(self, root: str):
+        self.root = root
+
+    def get(self, search: dict, page: int, attempt: int) -> tuple[int, str] | None:
+        folder = os.path.join(self.root, str(search["search_id"]), str(page))
+        if not os.path.isdir(folder):
+            return None
+        recorded = sorted(int(f.split(".")[0]) for f in os.listdir(folder) if f.endswith(".json"))
+        use = max([a for a in recorded if a <= attempt], default=recorded[0])
+        with open(os.path.join(folder, f"{use}.json"), encoding="utf-8") as fh:
+            answer = json.load(fh)
+        return int(answer["status"]), answer.get("body") or ""
+
+
+class HttpTransport:
+    """Calls the search endpoint; query parameters follow the API's names."""
+
+    def __init__(self, endpoint: str, api_key_env: str, timeout: float):
+        self.endpoint = endpoint
+        self.key = os.environ.get(api_key_env, "")
+        self.timeout = timeout
+
+    def get(self, search: dict, page: int, attempt: int) -> tuple[int, str]:
+        params = {
+            "q": search["term"],
+            "from-date": search.get("from_date") or "",
+            "to-date": search.get("to_date") or "",
+            "page-size": search["page_size"],
+            "page": page,
+            "api-key": self.key,
+        }
+        url = f"{self.endpoint}?{urllib.parse.urlencode(params)}"
+        try:
+            with urllib.request.urlopen(url, timeout=self.timeout) as resp:
+                return resp.status, resp.read().decode("utf-8", "replace")
+        except urllib.error.HTTPError as err:
+            return err.code, err.read().decode("utf-8", "replace")
+        except (urllib.error.URLError, TimeoutError):
+            return 504, ""
+
+
+def _envelope(body: str) -> dict | None:
+    try:
+        doc = json.loads(body)
+    except ValueError:
+        return None
+    response = doc.get("response") if isinstance(doc, dict) else None
+    return response if isinstance(response, dict) else {}
+
+
+def _page_count(response: dict) -> int:
+    pages = response.get("pages", 1)
+    if isinstance(pages, bool):
+        return 1
+    if isinstance(pages, int):
+        return pages
+    if isinstance(pages, str) and pages.isdigit():
+        return int(pages)
+    return 1
+
+
+class PagedSearchReader(DataSourceReader):
+    def __init__(self, options: dict):
+        self.searches = json.loads(options.get("searches", "[]"))
+        self.transport_kind = options.get("transport", "http")
+        self.options = options
+        self.retries = int(options.get("retries", "3"))
+        self.backoff = float(options.get("backoff", "1.0"))
+        self.cap = max(1, int(options.get("partitions", "8")))
+
+    def partitions(self) -> list[InputPartition]:
+        groups = [self.searches[i :: self.cap] for i in range(min(self.cap, len(self.searches)))]
+        return [Searches(i, g) for i, g in enumerate(groups)] or [Searches(0, [])]
+
+    def _transport(self):
+        if self.transport_kind == "files":
+            return FileTransport(self.options["root"])
+        return HttpTransport(
+            self.options["endpoint"], self.options.get("api_key_env", "SEARCH_API_KEY"),
+            float(self.options.get("timeout", "30")),
+        )
+
+    def _fetch(self, transport, search: dict, page: int) -> Iterator[tuple]:
+        """All attempts at one page; the last yielded row is the final answer."""
+        for attempt in range(1, self.retries + 2):
+            answer = transport.get(search, page, attempt)
+            if answer is None:
+                return
+            status, body = answer
+            yield (
+                int(search["search_id"]), search["term"], page, int(search["page_size"]), attempt, status,
+                dt.datetime.now(dt.timezone.utc), body,
+            )
+            if status not in TRANSIENT:
+                return
+            if attempt <= self.retries and self.backoff > 0:
+                time.sleep(self.backoff * 2 ** (attempt - 1))
+
+    def read(self, partition: Searches) -> Iterator[tuple]:
+        transport = self._transport()
+        for search in partition.searches:
+            rows = list(self._fetch(transport, search, 1))
+            yield from rows
+            if not rows:
+                continue
+            status, body = rows[-1][5], rows[-1][7]
+            response = _envelope(body) if status == 200 else None
+            if not response or response.get("status") != "ok":
+                continue
+            for page in range(2, max(_page_count(response), 1) + 1):
+                rows = list(self._fetch(transport, search, page))
+                yield from rows
+                if not rows or rows[-1][5] != 200:
+                    break
+
+
+class PagedSearchSource(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "paged_search"
+
+    def schema(self) -> str:
+        return SCHEMA
+
+    def reader(self, schema) -> DataSourceReader:
+        return PagedSearchReader(self.options)
+
+
+def register(spark) -> None:
+    spark.dataSource.register(PagedSearchSource)

@@ -1,0 +1,101 @@
+"""The paged search source, driven by recorded responses instead of the network."""
+
+from __future__ import annotations
+
+import json
+import os
+import tempfile
+from collections import Counter
+
+import pytest
+
+from conftest import sf_dir
+from inkwell.sources.paged_search import register
+from inkwell.sources.tables import read_input
+
+
+def _record(rows, root):
+    for r in rows:
+        folder = os.path.join(root, str(r.search_id), str(r.page))
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, f"{r.attempt}.json"), "w", encoding="utf-8") as fh:
+            json.dump({"status": r.http_status, "body": r.body}, fh)
+
+
+def _searches_option(searches):
+    return json.dumps([
+        {"search_id": s.search_id, "term": s.term, "from_date": str(s.from_date) if s.from_date else None,
+         "to_date": str(s.to_date), "page_size": s.page_size}
+        for s in searches.collect()
+    ])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fetching_the_recorded_pages_gives_back_the_fetched_table(spark, folder):
+    data = sf_dir(folder)
+    pages = read_input(spark, data, "search_pages").dropDuplicates(["search_id", "page", "attempt"])
+    root = tempfile.mkdtemp(prefix="recorded-")
+    _record(pages.collect(), root)
+    register(spark)
+    fetched = (
+        spark.read.format("paged_search")
+        .option("searches", _searches_option(read_input(spark, data, "searches")))
+        .option("transport", "files").option("root", root).option("backoff", "0")
+        .load()
+    )
+    cols = ["search_id", "term", "page", "page_size", "attempt", "http_status", "body"]
+    assert Counter(tuple(r) for r in fetched.select(*cols).collect()) == Counter(_requested(pages.collect(), cols))
+
+
+def _requested(rows, cols):
+    """The recorded rows a fetcher following the rules asks for: page 1, then 2..N while pages succeed."""
+    by_page = {}
+    for r in rows:
+        by_page.setdefault((r.search_id, r.page), []).append(r)
+    out = []
+    for sid in sorted({r.search_id for r in rows}):
+        first = sorted(by_page.get((sid, 1), []), key=lambda r: r.attempt)
+        out += first
+        if not first or first[-1].http_status != 200:
+            continue
+        try:
+            response = json.loads(first[-1].body).get("response", {})
+        except ValueError:
+            continue
+        if not isinstance(response, dict) or response.get("status") != "ok":
+            continue
+        pages = response.get("pages", 1)
+        n = int(pages) if str(pages).isdigit() else 1
+        for page in range(2, n + 1):
+            got = sorted(by_page.get((sid, page), []), key=lambda r: r.attempt)
+            out += got
+            if not got or got[-1].http_status != 200:
+                break
+    return [tuple(getattr(r, c) for c in cols) for r in out]
+
+
+def test_retries_stop_at_success_and_give_up_after_three(spark):
+    root = tempfile.mkdtemp(prefix="recorded-")
+    ok = json.dumps({"response": {"status": "ok", "pages": 2, "results": [{"id": "a"}]}})
+
+    def put(search, page, attempt, status, body=""):
+        folder = os.path.join(root, str(search), str(page))
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, f"{attempt}.json"), "w", encoding="utf-8") as fh:
+            json.dump({"status": status, "body": body}, fh)
+
+    put(1, 1, 1, 503)
+    put(1, 1, 2, 429)
+    put(1, 1, 3, 200, ok)
+    put(1, 2, 1, 503)  # every later attempt repeats 503
+    put(2, 1, 1, 401, "denied")
+    register(spark)
+    searches = json.dumps([
+        {"search_id": 1, "term": "storm", "to_date": "2026-03-01", "page_size": 50},
+        {"search_id": 2, "term": "storm", "to_date": "2026-03-01", "page_size": 50},
+    ])
+    rows = spark.read.format("paged_search").option("searches", searches).option("transport", "files") \
+        .option("root", root).option("backoff", "0").load().collect()
+    got = sorted((r.search_id, r.page, r.attempt, r.http_status) for r in rows)
+    assert got == [(1, 1, 1, 503), (1, 1, 2, 429), (1, 1, 3, 200),
+                   (1, 2, 1, 503), (1, 2, 2, 503), (1, 2, 3, 503), (1, 2, 4, 503), (2, 1, 1, 401)]
