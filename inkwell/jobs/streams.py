@@ -16,7 +16,7 @@ from inkwell.streaming import monitors
 from inkwell.streaming.refresh import ArticleStream, refresh
 
 # Landing files per micro-batch; small enough that a refresh spans several batches.
-FILES_PER_BATCH = 50
+FILES_PER_BATCH = 100
 
 
 def _zone(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:

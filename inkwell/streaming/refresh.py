@@ -5,13 +5,17 @@ micro-batch is merged with `foreachBatch`:
 
 * bronze gets the batch's valid rows in a folder named by batch id, so a
   replayed batch overwrites itself instead of adding rows;
-* silver is the previous version merged with the batch (newest row per id
-  wins, whatever the arrival order) and written as a new version named by
-  batch id; a commit log names the versions that finished;
-* daily counts rewrite only the days the batch touched (old and new days of
-  the ids it carried), marking emptied days with a zero count;
-* content and both dimensions are rebuilt from the new silver version, and
-  the eight declared rules are evaluated and stored per batch.
+* silver, content and daily counts are stored by publication day, and a
+  batch rewrites only the days it touches: the old days of the ids it
+  carries (found from the two-column id/day projection of silver) and their
+  new days. The newest row per id wins whatever the arrival order, so an
+  article that moves day leaves its old day, and a day left without rows is
+  rewritten as a single null-id marker that readers skip;
+* the rewritten days are staged under the batch id first and then swapped in
+  with a dynamic partition overwrite, so a replayed batch recomputes the same
+  days from the same state;
+* both dimensions are rebuilt from silver and the eight declared rules are
+  evaluated and stored per batch.
 
 No watermark is used: the feed declares no lateness bound, and a late
 sighting must still be merged. Progress lives in the stream checkpoint, so a
@@ -24,6 +28,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from inkwell.functions.instants import utc_day
 from inkwell.operators import marts, quality
@@ -32,7 +37,7 @@ from inkwell.operators.refine import bronze as to_bronze
 from inkwell.plans import storage
 from inkwell.plans.articles import ArticleTables
 from inkwell.plans.refresh import read_counts, upsert_counts_by_day
-from inkwell.schemas import ARTICLE, CONTENT, DIM_PILLAR, DIM_SECTION, LANDED
+from inkwell.schemas import ARTICLE, CONTENT, DAILY_COUNTS, DIM_PILLAR, DIM_SECTION, LANDED
 
 
 def read_landing_stream(spark: SparkSession, landing_base: str, max_files: int | None = None) -> DataFrame:
@@ -57,6 +62,9 @@ def drain(query) -> None:
         raise RuntimeError(f"stream failed: {query.exception()}")
 
 
+DAY = StructField("published_day", DateType(), True)
+
+
 @dataclass
 class ArticleStream:
     """State and tables of a streaming article refresh rooted at `root`."""
@@ -67,36 +75,40 @@ class ArticleStream:
     def commits(self) -> str:
         return f"{self.root}/_commits"
 
-    def silver_path(self, batch_id: int) -> str:
-        return f"{self.root}/tb_silver/batch_id={batch_id}"
+    def path(self, table: str) -> str:
+        return f"{self.root}/{table}"
 
     def start_log(self, spark: SparkSession) -> None:
-        """Creates the commit log and the count table if this root has none yet.
+        """Creates the state tables if this root has none yet.
 
         Appending nothing keeps what a previous run left, so a restart resumes.
         """
         spark.createDataFrame([], "batch_id LONG").write.mode("append").parquet(self.commits)
-        empty = spark.createDataFrame([], "qtd_news BIGINT, published_day DATE")
-        empty.write.mode("append").partitionBy("published_day").parquet(f"{self.root}/tb_news_qty")
+        for table, schema in (("tb_silver", ARTICLE), ("tb_content", CONTENT), ("tb_news_qty", DAILY_COUNTS)):
+            full = schema if "published_day" in schema.fieldNames() else StructType(schema.fields + [DAY])
+            spark.createDataFrame([], full).write.mode("append").partitionBy("published_day").parquet(self.path(table))
 
-    def last_committed(self, spark: SparkSession, before: int) -> int | None:
-        """The newest batch whose silver version finished, below `before` (one scalar)."""
+    def last_committed(self, spark: SparkSession) -> int | None:
+        """The newest batch that finished (one scalar)."""
         log = spark.read.schema("batch_id LONG").parquet(self.commits)
-        row = log.filter(F.col("batch_id") < before).agg(F.max("batch_id")).first()
-        return row[0] if row else None
+        return log.agg(F.max("batch_id")).first()[0]
 
-    def silver(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        bound = before if before is not None else 2**62
-        last = self.last_committed(spark, bound)
-        if last is None:
-            return spark.createDataFrame([], ARTICLE)
-        return storage.read_by_day(spark, self.silver_path(last), ARTICLE)
+    def stored_silver(self, spark: SparkSession) -> DataFrame:
+        """Silver with its day column, markers of emptied days removed."""
+        full = StructType(ARTICLE.fields + [DAY])
+        return storage.read_table(spark, self.path("tb_silver"), full).filter(F.col("id").isNotNull())
+
+    def silver(self, spark: SparkSession) -> DataFrame:
+        return self.stored_silver(spark).select(*ARTICLE.fieldNames())
+
+    def content(self, spark: SparkSession) -> DataFrame:
+        return storage.read_table(spark, self.path("tb_content"), CONTENT).filter(F.col("id").isNotNull())
 
     def counts(self, spark: SparkSession) -> DataFrame:
-        return read_counts(spark, f"{self.root}/tb_news_qty")
+        return read_counts(spark, self.path("tb_news_qty"))
 
     def dimension(self, spark: SparkSession, name: str) -> DataFrame:
-        last = self.last_committed(spark, 2**62)
+        last = self.last_committed(spark)
         schema = {"dim_section": DIM_SECTION, "dim_pillar": DIM_PILLAR}[name]
         if last is None:
             return spark.createDataFrame([], schema)
@@ -105,38 +117,61 @@ class ArticleStream:
     def reports(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(f"{self.root}/assertions/quality_report")
 
+    def _swap_days(self, df: DataFrame, table: str, batch_id: int, schema: StructType) -> DataFrame:
+        """Stages the rewritten days of a table under the batch id, swaps them in, returns the staged rows.
+
+        Everything computed from the table's old files is materialised in the
+        staging folder before the swap replaces those files.
+        """
+        spark = df.sparkSession
+        staged = f"{self.root}/_staging/{table}/batch_id={batch_id}"
+        storage.write_table(df, staged, partition_by="published_day", cluster_by=["id"] if "id" in df.columns else None)
+        full = schema if "published_day" in schema.fieldNames() else StructType(schema.fields + [DAY])
+        stored = storage.read_table(spark, staged, full)
+        storage.write_table(stored, self.path(table), partition_by="published_day", mode="overwrite", dynamic=True)
+        return stored
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new_rows = to_bronze(batch)
         bronze_path = f"{self.root}/tb_bronze/batch_id={batch_id}"
-        storage.write_table(new_rows.withColumn("published_day", utc_day("published_at")), bronze_path,
+        storage.write_table(to_bronze(batch).withColumn("published_day", utc_day("published_at")), bronze_path,
                             partition_by="published_day", cluster_by=["id"])
         added = storage.read_by_day(spark, bronze_path, ARTICLE)
 
-        previous = self.silver(spark, before=batch_id)
-        merged = upsert(previous, added)
-        current = storage.store_by_day(merged, self.silver_path(batch_id), ARTICLE)
-
-        # Days whose count may change: old and new days of the ids this batch carried.
+        stored = self.stored_silver(spark)
         touched_ids = added.select("id").distinct()
-        touched_days = (
-            previous.join(touched_ids, "id", "left_semi").select(utc_day("published_at").alias("published_day"))
-            .unionByName(current.join(touched_ids, "id", "left_semi").select(utc_day("published_at").alias("published_day")))
-            .distinct()
+        old_rows = stored.join(touched_ids, "id", "left_semi")
+        winners = upsert(old_rows.select(*ARTICLE.fieldNames()), added).withColumn("published_day", utc_day("published_at"))
+        touched_days = old_rows.select("published_day").unionByName(winners.select("published_day")).distinct()
+        kept = stored.join(touched_days, "published_day", "left_semi").join(touched_ids, "id", "left_anti")
+        days_rows = kept.unionByName(winners)
+        # A touched day left without rows is rewritten as one null-id marker.
+        emptied = touched_days.join(days_rows.select("published_day").distinct(), "published_day", "left_anti")
+        markers = emptied.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in ARTICLE.fields], "published_day")
+        staged = self._swap_days(days_rows.unionByName(markers), "tb_silver", batch_id, ARTICLE)
+        touched_days = staged.select("published_day").distinct()
+        rewritten = staged.filter(F.col("id").isNotNull())
+        emptied = staged.filter(F.col("id").isNull()).select("published_day")
+
+        content = marts.content(rewritten.drop("published_day"))
+        content_markers = emptied.select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in CONTENT.fields if f.name != "published_day"],
+            "published_day",
         )
-        counts_path = f"{self.root}/tb_news_qty"
-        new_counts = marts.daily_counts(current).join(touched_days, "published_day", "left_semi")
-        old_counts = read_counts(spark, counts_path).join(touched_days, "published_day", "left_semi")
-        changes = upsert_counts_by_day(old_counts, new_counts)
-        storage.write_table(changes, counts_path, partition_by="published_day", mode="overwrite", dynamic=True)
+        self._swap_days(content.unionByName(content_markers), "tb_content", batch_id, CONTENT)
+
+        old_counts = self.counts(spark).join(touched_days, "published_day", "left_semi")
+        new_counts = marts.daily_counts(rewritten.drop("published_day"))
+        storage.write_table(upsert_counts_by_day(old_counts, new_counts), self.path("tb_news_qty"),
+                            partition_by="published_day", mode="overwrite", dynamic=True)
 
+        current = self.silver(spark)
         tables = ArticleTables(raw=None, silver_override=current)  # type: ignore[arg-type]
-        storage.store_by_day(tables.content, f"{self.root}/tb_content/batch_id={batch_id}", CONTENT)
         storage.write_table(tables.dim_section, f"{self.root}/tb_dim_section/batch_id={batch_id}", cluster_by=["section_id"])
         storage.write_table(tables.dim_pillar, f"{self.root}/tb_dim_pillar/batch_id={batch_id}", cluster_by=["pillar_id"])
         checked = {
             "tb_silver": current,
-            "tb_news_qty": read_counts(spark, counts_path),
+            "tb_news_qty": self.counts(spark),
             "tb_dim_section": storage.read_table(spark, f"{self.root}/tb_dim_section/batch_id={batch_id}", DIM_SECTION),
             "tb_dim_pillar": storage.read_table(spark, f"{self.root}/tb_dim_pillar/batch_id={batch_id}", DIM_PILLAR),
         }
