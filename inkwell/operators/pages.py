@@ -78,76 +78,81 @@ def first_pages(successes: DataFrame) -> DataFrame:
     )
 
 
-def page_plan(searches: DataFrame, successes: DataFrame) -> DataFrame:
-    """Per search whose page 1 is valid JSON with status 'ok': N (0 and absent mean 1)."""
-    first = first_pages(successes).filter(F.col("p1_json") & (F.col("p1_status") == "ok"))
-    n = F.greatest(F.coalesce(F.col("p1_pages"), F.lit(1)), F.lit(1))
-    return searches.select("search_id", "term", "page_size", "requested_at").join(
-        first.select("search_id", "p1_pages", n.alias("n_pages")), "search_id"
-    )
-
-
-def page_requests(searches: DataFrame, pages: DataFrame) -> DataFrame:
-    """One request per page 1..N for each search whose first page succeeded."""
-    plan = page_plan(searches, last_success(pages))
-    return plan.select(
-        "search_id", F.explode(F.sequence(F.lit(1), F.col("n_pages"))).alias("page"), "page_size"
-    )
+def verdicts(searches: DataFrame, successes: DataFrame) -> DataFrame:
+    """One row per search: page 1's outcome, N, and the first failure (reason null when it lands).
 
-
-def _failures(searches: DataFrame, pages: DataFrame) -> DataFrame:
-    """Per search: the first failing page and reason, or none. Pages are checked in fetch order."""
-    ok = last_success(pages).select("search_id", "page", "is_json", "status")
-    first = first_pages(last_success(pages))
-    s = searches.select("search_id", "term").join(first, "search_id", "left")
+    Pages are examined in fetch order: page 1 fails on a missing HTTP 200, a
+    body that is not JSON, or a status other than 'ok'; pages 2..N fail on a
+    missing HTTP 200 or a body that is not JSON. Every page question below is
+    answered from this table, so bodies are decoded once per job.
+    """
+    first = first_pages(successes)
+    s = searches.select("search_id", "term", "page_size", "requested_at").join(first, "search_id", "left")
     page1_reason = (
         F.when(F.col("p1_json").isNull(), F.lit("http_error"))
         .when(~F.col("p1_json"), F.lit("malformed_body"))
         .when(F.coalesce(F.col("p1_status") != "ok", F.lit(True)), F.lit("status_not_ok"))
     )
-    s = s.withColumn("_p1_reason", page1_reason)
     n_pages = F.greatest(F.coalesce(F.col("p1_pages"), F.lit(1)), F.lit(1))
+    s = s.withColumn("_p1_reason", page1_reason).withColumn("n_pages", n_pages)
     later = s.filter(F.col("_p1_reason").isNull()).select(
-        "search_id", F.explode(F.sequence(F.lit(1), n_pages)).alias("page")
+        "search_id", F.explode(F.sequence(F.lit(1), F.col("n_pages"))).alias("page")
     ).filter(F.col("page") >= 2)
-    checked = later.join(ok, ["search_id", "page"], "left")
+    checked = later.join(successes.select("search_id", "page", "is_json"), ["search_id", "page"], "left")
     reason = F.when(F.col("is_json").isNull(), F.lit("http_error")).when(~F.col("is_json"), F.lit("malformed_body"))
     bad = checked.withColumn("reason", reason).filter(F.col("reason").isNotNull())
     first_bad = bad.groupBy("search_id").agg(F.min(F.struct("page", "reason")).alias("_f"))
     out = s.join(first_bad, "search_id", "left")
     return out.select(
-        "search_id",
-        "term",
+        "search_id", "term", "page_size", "requested_at", "p1_json", "p1_status", "p1_pages", "n_pages",
         F.coalesce(F.col("_p1_reason"), F.col("_f.reason")).alias("reason"),
         F.when(F.col("_p1_reason").isNotNull(), F.lit(1)).otherwise(F.col("_f.page")).cast("int").alias("failed_page"),
     )
 
 
+def page_requests(searches: DataFrame, pages: DataFrame) -> DataFrame:
+    """One request per page 1..N for each search whose first page succeeded."""
+    v = verdicts(searches, last_success(pages)).filter(F.col("p1_json") & (F.col("p1_status") == "ok"))
+    return v.select("search_id", F.explode(F.sequence(F.lit(1), F.col("n_pages"))).alias("page"), "page_size")
+
+
+def failures_of(v: DataFrame) -> DataFrame:
+    return v.filter(F.col("reason").isNotNull()).select("search_id", "term", "reason", "failed_page")
+
+
 def failed_searches(searches: DataFrame, pages: DataFrame) -> DataFrame:
     """Searches that land nothing, with the first reason and page of failure."""
-    return _failures(searches, pages).filter(F.col("reason").isNotNull())
+    return failures_of(verdicts(searches, last_success(pages)))
 
 
-def landing_plan(searches: DataFrame, pages: DataFrame) -> DataFrame:
+def plan_of(v: DataFrame) -> DataFrame:
     """Per search that lands: term, page size, request time and N."""
-    failed = failed_searches(searches, pages).select("search_id")
-    return page_plan(searches, last_success(pages)).join(failed, "search_id", "left_anti")
+    return v.filter(F.col("reason").isNull()).select("search_id", "term", "page_size", "requested_at", "p1_pages", "n_pages")
+
+
+def landing_plan(searches: DataFrame, pages: DataFrame) -> DataFrame:
+    return plan_of(verdicts(searches, last_success(pages)))
+
+
+def pages_of(plan: DataFrame, successes: DataFrame) -> DataFrame:
+    """Decoded pages 1..N of the searches in `plan`, with the plan's columns."""
+    decoded = successes.select("search_id", "page", "is_json", "status", "results")
+    return decoded.join(plan, "search_id").filter(F.col("page") <= F.col("n_pages"))
 
 
 def landing_pages(searches: DataFrame, pages: DataFrame) -> DataFrame:
     """Decoded pages 1..N of every search that lands, with the search's plan columns."""
-    plan = landing_plan(searches, pages)
-    decoded = last_success(pages).select("search_id", "page", "is_json", "status", "results")
-    return decoded.join(plan, "search_id").filter(F.col("page") <= F.col("n_pages"))
+    successes = last_success(pages)
+    return pages_of(plan_of(verdicts(searches, successes)), successes)
 
 
-def merged_items(searches: DataFrame, pages: DataFrame) -> DataFrame:
-    """Result items of landing searches in page order, repeats kept, with their positions.
+def items_of(landing: DataFrame) -> DataFrame:
+    """Result items of landing pages in page order, repeats kept, with positions and ordinals.
 
     A page whose status is not 'ok' contributes nothing. `ordinal` is the
     item's place in the whole search: (page - 1) * page_size + position.
     """
-    lp = landing_pages(searches, pages).filter(F.col("status") == "ok")
+    lp = landing.filter(F.col("status") == "ok")
     items = lp.select(
         "search_id", "term", "page", "page_size", "requested_at", "n_pages",
         F.posexplode("results").alias("position", "item"),
@@ -156,6 +161,11 @@ def merged_items(searches: DataFrame, pages: DataFrame) -> DataFrame:
     return items.withColumn("position", F.col("position").cast("int")).withColumn("ordinal", ordinal)
 
 
+def merged_items(searches: DataFrame, pages: DataFrame) -> DataFrame:
+    """Result items of every landing search in page order, repeats kept."""
+    return items_of(landing_pages(searches, pages))
+
+
 def hosted_flag(text: Column) -> Column:
     """A JSON boolean or text true/false in any case; anything else is null."""
     low = F.lower(text)
@@ -211,19 +221,19 @@ def flatten(items: DataFrame, searches: DataFrame, after: Column) -> DataFrame:
     )
 
 
-def fetch_summary(searches: DataFrame, pages: DataFrame, landed_rows: DataFrame) -> DataFrame:
+def fetch_summary(searches: DataFrame, pages: DataFrame) -> DataFrame:
     """One row per search: page 1's status and count, pages fetched and succeeded, rows landed."""
     successes = last_success(pages)
-    first = first_pages(successes)
-    s = searches.select("search_id", "page_size").join(first, "search_id", "left")
+    v = verdicts(searches, successes)
     status = F.when(F.col("p1_json"), F.col("p1_status"))
     ok = F.coalesce(status == "ok", F.lit(False))
-    s = s.select(
+    s = v.select(
         "search_id",
         status.alias("status"),
         F.when(ok, F.col("p1_pages")).alias("pages"),
         F.when(ok, F.greatest(F.col("p1_pages"), F.lit(1))).alias("fetched_pages"),
         F.when(ok, F.col("page_size")).alias("page_size"),
+        F.col("reason").isNull().alias("landed"),
     )
     good = successes.filter(F.col("is_json") & (F.col("status") == "ok")).select("search_id", "page")
     ok_pages = (
@@ -234,9 +244,8 @@ def fetch_summary(searches: DataFrame, pages: DataFrame, landed_rows: DataFrame)
         .groupBy("search_id")
         .agg(F.count(F.lit(1)).alias("ok_pages"))
     )
-    rows = landed_rows.groupBy("search_id").agg(F.count(F.lit(1)).alias("result_rows"))
-    failed = failed_searches(searches, pages).select("search_id", F.lit(True).alias("_failed"))
-    out = s.join(ok_pages, "search_id", "left").join(rows, "search_id", "left").join(failed, "search_id", "left")
+    rows = items_of(pages_of(plan_of(v), successes)).groupBy("search_id").agg(F.count(F.lit(1)).alias("result_rows"))
+    out = s.join(ok_pages, "search_id", "left").join(rows, "search_id", "left")
     return out.select(
         "search_id",
         "status",
@@ -245,7 +254,7 @@ def fetch_summary(searches: DataFrame, pages: DataFrame, landed_rows: DataFrame)
         F.col("page_size").cast("int").alias("page_size"),
         F.coalesce("ok_pages", F.lit(0)).cast("int").alias("ok_pages"),
         F.coalesce("result_rows", F.lit(0)).cast("long").alias("result_rows"),
-        F.col("_failed").isNull().alias("landed"),
+        "landed",
     )
 
 

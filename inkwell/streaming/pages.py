@@ -84,15 +84,16 @@ class PageStream:
         batch.write.mode("overwrite").parquet(f"{self.root}/pages/batch_id={batch_id}")
         pages = self.pages(spark, batch_id)
 
+        successes = P.last_success(pages)
+        v = P.verdicts(self.searches, successes)
         done = self.records(spark, before=batch_id).select("search_id").distinct()
-        plan = P.landing_plan(self.searches, pages).join(done, "search_id", "left_anti")
-        chosen = self.searches.join(plan.select("search_id"), "search_id", "left_semi")
-        items = P.merged_items(chosen, pages)
+        plan = P.plan_of(v).join(done, "search_id", "left_anti")
+        items = P.items_of(P.pages_of(plan, successes))
         records = P.flatten(items, self.searches, self.after).select(*BATCH_RECORD.fieldNames())
         records.write.mode("overwrite").parquet(f"{self.root}/records/batch_id={batch_id}")
 
         reported = self.failures(spark, before=batch_id).select("search_id")
-        certain = P.failed_searches(self.searches, pages).filter(F.col("reason") != "http_error")
+        certain = P.failures_of(v).filter(F.col("reason") != "http_error")
         certain.join(reported, "search_id", "left_anti").write.mode("overwrite").parquet(
             f"{self.root}/failed/batch_id={batch_id}"
         )
