@@ -70,7 +70,7 @@ def scan_landings(
             return spark.createDataFrame([], LANDED)
         raise
     folder = F.regexp_extract(F.col("_metadata.file_path"), r"/(parquet-[^/]+)/[^/]*$", 1)
-    return df.withColumn("_landing", folder)
+    return df.withColumn("_landing", F.when(folder != "", folder))
 
 
 def write_landing_zone(df: DataFrame, base: str) -> str:
