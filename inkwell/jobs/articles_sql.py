@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the article jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the article jobs return.
 
 Each constant reads the input tables as views under their own names and is
 used by the tests as an independent statement of a job's result. The shared

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the landing-zone jobs return."""
+"""Expected-result SQL (DuckDB dialect) stating what the landing-zone jobs return."""
 
 from inkwell.jobs.articles_sql import BRONZE_SQL, instant_sql
 from inkwell.jobs.reports_sql import WS

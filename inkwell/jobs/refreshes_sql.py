@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the whole-refresh jobs return."""
+"""Expected-result SQL (DuckDB dialect) stating what the whole-refresh jobs return."""
 
 from inkwell.jobs.articles_sql import BRONZE_SQL, DAILY_COUNTS_SQL, TIE_ORDER_DESC, utc_day_sql
 

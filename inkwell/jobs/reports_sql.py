@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the report jobs return."""
+"""Expected-result SQL (DuckDB dialect) stating what the report jobs return."""
 
 from inkwell.jobs.articles_sql import (
     BRONZE_SQL,
@@ -244,7 +244,7 @@ WHERE (SELECT max(_ingested_at_utc) FROM prior_silver) IS NULL
 
 RAW_TYPED_SQL = TYPED_SQL
 
-# Reference statements of the two clustering jobs use DuckDB's recursive CTE to
+# Expected-result statements of the two clustering jobs use DuckDB's recursive CTE to
 # close the links transitively over (member, hub) edges.
 _COMPONENTS = """
 WITH RECURSIVE e AS ({edges}),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the search-page jobs return."""
+"""Expected-result SQL (DuckDB dialect) stating what the search-page jobs return."""
 
 _DIGITS = "'\\d+'"
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the streaming jobs end with.
+"""Expected-result SQL (DuckDB dialect) stating what the streaming jobs end with.
 
 A stream over the whole landing zone must end equal to the batch tables, so
 most statements are the batch ones.

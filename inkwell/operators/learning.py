@@ -1,8 +1,8 @@
 """Learned summaries of the current articles, built on Spark ML.
 
 Models train on distributed DataFrames: features are hashed or counted from
-headline words with built-in transformers, and only model parameters (not
-rows) reach the driver.
+headline words with built-in transformers, and only model parameters, never
+article rows, are gathered in one place.
 """
 
 from __future__ import annotations

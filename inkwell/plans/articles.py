@@ -22,7 +22,7 @@ from inkwell.schemas import ARTICLE, CONTENT, DAILY_COUNTS, DIM_PILLAR, DIM_SECT
 
 @dataclass
 class ArticleTables:
-    raw: DataFrame
+    raw: DataFrame | None
     silver_override: DataFrame | None = field(default=None)
 
     @cached_property
@@ -79,12 +79,12 @@ def write_silver(tables: ArticleTables, root: str) -> DataFrame:
 def write_gold(stored_silver: DataFrame, root: str) -> ArticleTables:
     """Writes the four consumers of a stored silver table; returns them read back."""
     spark = stored_silver.sparkSession
-    src = ArticleTables(raw=None, silver_override=stored_silver)  # type: ignore[arg-type]
+    src = ArticleTables(raw=None, silver_override=stored_silver)
     counts = storage.store_by_day(src.daily_counts, f"{root}/tb_news_qty", DAILY_COUNTS, key=None)
     content = storage.store_by_day(src.content, f"{root}/tb_content", CONTENT)
     storage.write_table(src.dim_section, f"{root}/tb_dim_section", cluster_by=["section_id"])
     storage.write_table(src.dim_pillar, f"{root}/tb_dim_pillar", cluster_by=["pillar_id"])
-    out = ArticleTables(raw=None, silver_override=stored_silver)  # type: ignore[arg-type]
+    out = ArticleTables(raw=None, silver_override=stored_silver)
     out.__dict__["daily_counts"] = counts
     out.__dict__["content"] = content
     out.__dict__["dim_section"] = storage.read_table(spark, f"{root}/tb_dim_section", DIM_SECTION)

@@ -166,7 +166,7 @@ class ArticleStream:
                             partition_by="published_day", mode="overwrite", dynamic=True)
 
         current = self.silver(spark)
-        tables = ArticleTables(raw=None, silver_override=current)  # type: ignore[arg-type]
+        tables = ArticleTables(raw=None, silver_override=current)
         storage.write_table(tables.dim_section, f"{self.root}/tb_dim_section/batch_id={batch_id}", cluster_by=["section_id"])
         storage.write_table(tables.dim_pillar, f"{self.root}/tb_dim_pillar/batch_id={batch_id}", cluster_by=["pillar_id"])
         checked = {

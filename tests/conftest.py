@@ -1,4 +1,4 @@
-"""Shared fixtures: a local Spark session and helpers comparing jobs with reference SQL."""
+"""Shared fixtures: a local Spark session and helpers comparing jobs with expected-result SQL."""
 
 from __future__ import annotations
 

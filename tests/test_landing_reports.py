@@ -1,4 +1,4 @@
-"""Landing-zone jobs against their reference SQL, and the reject law."""
+"""Landing-zone jobs against their expected-result SQL, and the reject law."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, job, sql, folder):
+def test_matches_expected_sql(spark, job, sql, folder):
     assert_same(spark, job, sql, sf_dir(folder))
 
 

@@ -1,4 +1,4 @@
-"""Report jobs against their reference SQL on the shared tables and the odd rows."""
+"""Report jobs against their expected-result SQL on the shared tables and the odd rows."""
 
 from __future__ import annotations
 
@@ -47,5 +47,5 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, job, sql, folder):
+def test_matches_expected_sql(spark, job, sql, folder):
     assert_same(spark, job, sql, sf_dir(folder))

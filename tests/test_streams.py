@@ -22,7 +22,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_stream_ends_equal_to_reference_sql(spark, job, sql):
+def test_stream_ends_equal_to_expected_sql(spark, job, sql):
     assert_same(spark, job, sql, sf_dir("odd"))
 
 
