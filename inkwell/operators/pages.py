@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from inkwell.functions.instants import utc_iso_text
+from inkwell.operators.ranking import global_ordinal
 from inkwell.schemas import ENVELOPE, ITEM_FIELDS
 
 PAGE_KEY = ["search_id", "page", "attempt"]
@@ -195,10 +196,9 @@ def flatten(items: DataFrame, searches: DataFrame, after: Column) -> DataFrame:
     sit one microsecond apart by ordinal inside it. Slots depend only on the
     searches table, so a batch and a stream over the same pages agree.
     """
-    # One row per search: the ordering window runs over searches, never items.
-    slots = searches.select(
-        "search_id", F.row_number().over(Window.orderBy("requested_at", "search_id")).cast("long").alias("_slot")
-    )
+    # One ordinal per search, numbered across range partitions of the searches table.
+    slots = global_ordinal(searches.select("search_id", "requested_at"), ["requested_at", "search_id"], "_slot")
+    slots = slots.select("search_id", "_slot")
     base = F.unix_micros(after) + F.lit(1_000_000)
     stamped = items.join(slots, "search_id")
     ordinal = F.when(
