@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from inkwell.functions.instants import DATE_ONLY, floor_instant, parse_instant
+from inkwell.operators.ranking import global_ordinal
 from inkwell.operators.refine import validity_rules
 from inkwell.schemas import LANDED
 
@@ -106,15 +106,17 @@ def run_summary(raw: DataFrame) -> DataFrame:
 def run_gaps(bronze_rows: DataFrame, schedule_minutes: int = 30) -> DataFrame:
     """Consecutive run slots further apart than the schedule, with the runs missed between them.
 
-    The ordering window runs over distinct slots, one per scheduled run, which
-    is bounded by the calendar, not by the data volume.
+    Distinct slots get global ordinals (range-partitioned, never gathered in
+    one task) and each slot is joined to the one numbered after it.
     """
     starts = bronze_rows.groupBy("_run_id").agg(F.min("_ingested_at_utc").alias("start"))
     slots = starts.select(floor_instant("start", schedule_minutes).alias("slot")).distinct()
-    nxt = slots.withColumn("next", F.lead("slot").over(Window.orderBy("slot")))
+    numbered = global_ordinal(slots, ["slot"], "_n")
+    following = numbered.select((F.col("_n") - 1).alias("_n"), F.col("slot").alias("next"))
+    nxt = numbered.join(following, "_n")
     gap_us = F.unix_micros("next") - F.unix_micros("slot")
     step = schedule_minutes * 60_000_000
-    gaps = nxt.filter(F.col("next").isNotNull() & (gap_us > step))
+    gaps = nxt.filter(gap_us > step)
     return gaps.select(
         F.col("slot").alias("gap_start"), F.col("next").alias("gap_end"), (gap_us / F.lit(step) - 1).cast("long").alias("missed_runs")
     )
