@@ -60,6 +60,10 @@ def term_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.term_overlap(tables(spark, data_dir).bronze)
 
 
+def term_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.term_precision(tables(spark, data_dir).bronze)
+
+
 def top_sections_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.top_sections_monthly(tables(spark, data_dir).current)
 
@@ -168,6 +172,10 @@ def section_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.label_history(tables(spark, data_dir).bronze)
 
 
+def section_label_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.label_validity(tables(spark, data_dir).bronze)
+
+
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest ingestion stamp of the refreshed state and of the valid landings."""
     prior = read_input(spark, data_dir, "prior_silver")

@@ -18,6 +18,7 @@ _IDAY = utc_day_sql("_ingested_at_utc")
 # Unicode white space, as Java's (?U)\s matches it.
 WS = "[\\t\\n\\x{0B}\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
 _TERM = f"lower(regexp_replace(_search_term, '^{WS}+|{WS}+$', '', 'g'))"
+_TITLE = f"lower(regexp_replace(regexp_replace(title, '^{WS}+|{WS}+$', '', 'g'), '{WS}+', ' ', 'g'))"
 _HOURS = "(epoch_us({a}) - epoch_us({b})) / 3600000000.0"
 
 SECTION_DAILY_COUNTS_SQL = f"""
@@ -68,6 +69,14 @@ WITH t AS (SELECT DISTINCT {_TERM} AS term, id FROM ({BRONZE_SQL}) b WHERE lengt
 SELECT a.term AS term_a, b.term AS term_b, count(*) AS shared_ids
 FROM t a JOIN t b ON a.id = b.id AND a.term < b.term GROUP BY 1, 2"""
 
+TERM_PRECISION_SQL = f"""
+WITH i AS (
+  SELECT {_TERM} AS term, id, bool_or(coalesce(contains({_TITLE}, {_TERM}), false)) AS hit
+  FROM ({BRONZE_SQL}) b WHERE length(id) > 0 GROUP BY 1, 2)
+SELECT term, count(*) AS articles, count(*) FILTER (WHERE hit) AS matching,
+       count(*) FILTER (WHERE hit) / count(*) AS precision
+FROM i GROUP BY term"""
+
 TOP_SECTIONS_MONTHLY_SQL = f"""
 WITH m AS (
   SELECT CAST(date_trunc('month', {_PDAY}) AS DATE) AS month, section_id, count(*) AS articles
@@ -100,7 +109,7 @@ SELECT word, count(DISTINCT id) AS articles, count(*) AS occurrences FROM w GROU
 
 TITLE_DUPLICATES_SQL = f"""
 WITH n AS (
-  SELECT id, lower(regexp_replace(regexp_replace(title, '^{WS}+|{WS}+$', '', 'g'), '{WS}+', ' ', 'g')) AS normalized_title
+  SELECT id, {_TITLE} AS normalized_title
   FROM ({SILVER_TZ_SQL}) s WHERE title IS NOT NULL)
 SELECT normalized_title, count(*) AS articles, list_sort(list(id)) AS ids FROM n GROUP BY 1 HAVING count(*) >= 2"""
 
@@ -232,6 +241,19 @@ SELECT p.section_id, p.section_name, timezone('UTC', first_seen) AS first_seen,
        sightings, p.section_name = c.cur AS is_current
 FROM p JOIN c USING (section_id)"""
 
+SECTION_LABEL_VALIDITY_SQL = f"""
+WITH b AS (
+  SELECT DISTINCT section_id, section_name, _ingested_at_utc AS ts FROM ({BRONZE_SQL}) x
+  WHERE section_id IS NOT NULL AND length(regexp_replace(section_name, '^{WS}+|{WS}+$', '', 'g')) > 0),
+l AS (SELECT *, lag(section_name) OVER (PARTITION BY section_id ORDER BY ts, section_name) AS prev FROM b),
+s AS (SELECT section_id, section_name, ts FROM l WHERE prev IS NULL OR prev <> section_name),
+n AS (
+  SELECT *, lead(ts) OVER (PARTITION BY section_id ORDER BY ts, section_name) AS next_ts,
+         row_number() OVER (PARTITION BY section_id ORDER BY ts, section_name) AS version FROM s)
+SELECT section_id, section_name, timezone('UTC', ts) AS valid_from, timezone('UTC', next_ts) AS valid_to,
+       CAST(version AS INTEGER) AS version, next_ts IS NULL AS is_current
+FROM n"""
+
 HIGH_WATER_MARK_SQL = f"""
 SELECT 'prior_silver' AS table_name, timezone('UTC', max(_ingested_at_utc)) AS mark, count(*) AS rows FROM prior_silver
 UNION ALL

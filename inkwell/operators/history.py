@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from inkwell.functions.instants import floor_instant, utc_day
+from inkwell.functions.text import strip_space
+from inkwell.operators.ranking import global_ordinal
 from inkwell.operators.refine import latest_per_key, rank_key, silver
 from inkwell.schemas import ARTICLE_COLUMNS
 
@@ -146,6 +148,47 @@ def label_history(bronze: DataFrame, key: str = "section_id", label: str = "sect
     )
 
 
+def label_validity(bronze: DataFrame, key: str = "section_id", label: str = "section_name") -> DataFrame:
+    """A key's labels as a type-2 dimension: one row per unbroken run of one label.
+
+    Sightings without a key or with a blank label are left out; the rest are
+    ordered per key by (ingestion time, label). A run starts
+    where the label differs from the previous sighting's; it is valid from its
+    first sighting until the next run of the same key starts (`valid_to` null
+    for the current label). A label that comes back after another gets a new
+    run. `version` numbers a key's runs from 1.
+
+    Ordering uses `with_previous` (hour buckets, so a hot key never sorts in
+    one task), and each run start is linked to the next one through global
+    ordinals rather than a window over the whole key.
+    """
+    rows = (
+        bronze.filter(F.col(key).isNotNull() & (F.length(strip_space(label)) > 0))
+        .select(key, label, "_ingested_at_utc")
+        .distinct()
+    )
+    linked = with_previous(rows, key, F.struct("_ingested_at_utc", label), [label])
+    starts = linked.filter(F.col("_prev").isNull() | (F.col(f"_prev.{label}") != F.col(label))).select(
+        key, label, F.col("_ingested_at_utc").alias("valid_from")
+    )
+    numbered = global_ordinal(starts, [key, "valid_from", label], "_n")
+    following = numbered.select(
+        F.col(key).alias("_next_key"), (F.col("_n") - 1).alias("_n"), F.col("valid_from").alias("_next_from")
+    )
+    joined = numbered.join(following, "_n", "left")
+    valid_to = F.when(F.col("_next_key") == F.col(key), F.col("_next_from"))
+    firsts = numbered.groupBy(key).agg(F.min("_n").alias("_first"))
+    out = joined.withColumn("valid_to", valid_to).join(firsts, key)
+    return out.select(
+        key,
+        label,
+        "valid_from",
+        "valid_to",
+        (F.col("_n") - F.col("_first") + 1).cast("int").alias("version"),
+        F.col("valid_to").isNull().alias("is_current"),
+    )
+
+
 def upsert(current: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Merges sightings into a current-state table; each id keeps its newest row, nothing is deleted."""
     from inkwell.operators.refine import TIE_BREAK

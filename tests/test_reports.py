@@ -18,6 +18,7 @@ CASES = [
     (reports.hosted_share_daily, q.HOSTED_SHARE_DAILY_SQL),
     (reports.term_daily_counts, q.TERM_DAILY_COUNTS_SQL),
     (reports.term_overlap, q.TERM_OVERLAP_SQL),
+    (reports.term_precision, q.TERM_PRECISION_SQL),
     (reports.top_sections_monthly, q.TOP_SECTIONS_MONTHLY_SQL),
     (reports.ingestion_latency, q.INGESTION_LATENCY_SQL),
     (reports.content_with_labels, q.CONTENT_WITH_LABELS_SQL),
@@ -38,6 +39,7 @@ CASES = [
     (reports.silver_changes, q.SILVER_CHANGES_SQL),
     (reports.stale_articles, q.STALE_ARTICLES_SQL),
     (reports.section_label_history, q.SECTION_LABEL_HISTORY_SQL),
+    (reports.section_label_validity, q.SECTION_LABEL_VALIDITY_SQL),
     (reports.high_water_mark, q.HIGH_WATER_MARK_SQL),
     (reports.incremental_bronze_append, q.INCREMENTAL_BRONZE_APPEND_SQL),
     (reports.label_components, q.LABEL_COMPONENTS_SQL),
