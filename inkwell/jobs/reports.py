@@ -137,6 +137,11 @@ def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.revision_summary(tables(spark, data_dir).bronze)
 
 
+def article_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = tables(spark, data_dir)
+    return history.article_lifetime(t.bronze, t.current)
+
+
 def title_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.title_revisions(tables(spark, data_dir).bronze)
 

@@ -164,6 +164,20 @@ SELECT id, count(*) AS sightings,
   count(DISTINCT _run_id) AS runs, count(DISTINCT _search_term) AS terms
 FROM ({BRONZE_SQL}) b GROUP BY id"""
 
+ARTICLE_LIFETIME_SQL = f"""
+WITH b AS ({BRONZE_SQL}),
+r AS (SELECT _run_id, row_number() OVER (ORDER BY min(_ingested_at_utc), _run_id) AS n FROM b GROUP BY _run_id),
+a AS (
+  SELECT id, count(*) AS sightings, min(_ingested_at_utc) AS first_seen, max(_ingested_at_utc) AS last_seen,
+         count(DISTINCT _run_id) AS runs_seen, max(n) - min(n) + 1 AS runs_in_span
+  FROM b JOIN r USING (_run_id) WHERE length(id) > 0 GROUP BY id)
+SELECT c.id, timezone('UTC', c.published_at) AS published_at, timezone('UTC', a.first_seen) AS first_seen,
+       timezone('UTC', a.last_seen) AS last_seen,
+       {_HOURS.format(a='a.first_seen', b='c.published_at')} AS hours_to_first,
+       {_HOURS.format(a='a.last_seen', b='c.published_at')} AS hours_to_last,
+       sightings, runs_seen, runs_in_span, runs_seen / runs_in_span AS run_share
+FROM {_CURRENT} c JOIN a USING (id)"""
+
 _ORDERED = f"""
 SELECT *, row_number() OVER (PARTITION BY id ORDER BY {TIE_ORDER_DESC.replace(' DESC NULLS LAST', ' ASC NULLS FIRST').replace(' DESC', ' ASC')}) AS k
 FROM (SELECT DISTINCT * FROM ({BRONZE_SQL}) b) d"""

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from inkwell.functions.instants import floor_instant, utc_day
+from inkwell.functions.instants import floor_instant, hours_between, utc_day
 from inkwell.functions.text import strip_space
 from inkwell.operators.ranking import global_ordinal
 from inkwell.operators.refine import latest_per_key, rank_key, silver
@@ -95,6 +95,58 @@ def revision_summary(bronze: DataFrame) -> DataFrame:
     )
 
 
+# Largest run table sent whole to every task; beyond it the join shuffles on run id.
+BROADCAST_RUNS = 200_000
+
+
+def article_lifetime(bronze: DataFrame, current: DataFrame) -> DataFrame:
+    """How long and how steadily each current article keeps being found.
+
+    Per article: first and last sighting and their hours after publication,
+    the runs that saw it, the runs that started between its first and last
+    run (runs are numbered by start, then id), and the share of those that
+    saw it. Long tails of sightings argue for a longer look-back window; a
+    low share means the search finds the article only now and then.
+
+    Sightings are reduced to one row per (id, run) before the run numbers
+    are joined on, and the run table is broadcast only below `BROADCAST_RUNS`
+    rows, so a run holding most of the rows never lands in one task.
+    """
+    runs = bronze.groupBy("_run_id").agg(F.min("_ingested_at_utc").alias("_start"))
+    numbered = global_ordinal(runs, ["_start", "_run_id"], "_n").select("_run_id", "_n")
+    run_count = numbered.agg(F.max("_n")).first()[0] or 0
+    lookup = F.broadcast(numbered) if run_count <= BROADCAST_RUNS else numbered
+    per_run = (
+        bronze.filter(F.length("id") > 0)
+        .groupBy("id", "_run_id")
+        .agg(
+            F.count(F.lit(1)).alias("_sightings"),
+            F.min("_ingested_at_utc").alias("_first"),
+            F.max("_ingested_at_utc").alias("_last"),
+        )
+    )
+    per_id = per_run.join(lookup, "_run_id").groupBy("id").agg(
+        F.sum("_sightings").alias("sightings"),
+        F.min("_first").alias("first_seen"),
+        F.max("_last").alias("last_seen"),
+        F.count(F.lit(1)).alias("runs_seen"),
+        (F.max("_n") - F.min("_n") + 1).alias("runs_in_span"),
+    )
+    joined = current.select("id", "published_at").join(per_id, "id")
+    return joined.select(
+        "id",
+        "published_at",
+        "first_seen",
+        "last_seen",
+        hours_between("first_seen", "published_at").alias("hours_to_first"),
+        hours_between("last_seen", "published_at").alias("hours_to_last"),
+        "sightings",
+        "runs_seen",
+        "runs_in_span",
+        (F.col("runs_seen") / F.col("runs_in_span")).alias("run_share"),
+    )
+
+
 def day_moves(bronze: DataFrame, silver_df: DataFrame) -> DataFrame:
     """Current articles whose UTC publication day differs from their first sighting's."""
     first = bronze.groupBy("id").agg(F.min(rank_key()).alias("_first"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -24,9 +25,11 @@ def global_ordinal(df: DataFrame, order_by: Sequence[str], name: str = "ordinal"
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order_by).withColumn("_part", F.spark_partition_id())
-    numbered = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_by))
-    ).checkpoint()
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_by)))
+    # Cached so the checkpoint writes what its count computed instead of computing it again.
+    local.persist(StorageLevel.MEMORY_AND_DISK)
+    numbered = local.checkpoint()
+    local.unpersist()
     counts = sorted((r["_part"], r["n"]) for r in numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
     starts = [0, *accumulate(c for _, c in counts)][:-1]
     offsets = spark.createDataFrame([(p, s) for (p, _), s in zip(counts, starts)], "_part INT, _offset LONG")

@@ -32,6 +32,7 @@ CASES = [
     (reports.orphan_content_keys, q.ORPHAN_CONTENT_KEYS_SQL),
     (reports.late_sightings, q.LATE_SIGHTINGS_SQL),
     (reports.revision_summary, q.REVISION_SUMMARY_SQL),
+    (reports.article_lifetime, q.ARTICLE_LIFETIME_SQL),
     (reports.title_revisions, q.TITLE_REVISIONS_SQL),
     (reports.change_feed, q.CHANGE_FEED_SQL),
     (reports.day_moves, q.DAY_MOVES_SQL),
