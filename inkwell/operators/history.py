@@ -210,7 +210,7 @@ def label_validity(bronze: DataFrame, key: str = "section_id", label: str = "sec
     for the current label). A label that comes back after another gets a new
     run. `version` numbers a key's runs from 1.
 
-    Ordering uses `with_previous` (hour buckets, so a hot key never sorts in
+    Ordering uses `with_previous` (time buckets, so a hot key never sorts in
     one task), and each run start is linked to the next one through global
     ordinals rather than a window over the whole key.
     """
@@ -219,7 +219,9 @@ def label_validity(bronze: DataFrame, key: str = "section_id", label: str = "sec
         .select(key, label, "_ingested_at_utc")
         .distinct()
     )
-    linked = with_previous(rows, key, F.struct("_ingested_at_utc", label), [label])
+    # Ten-minute buckets: a key holding a third of all sightings still sorts
+    # only ten minutes of them per task, and its chain of buckets stays short.
+    linked = with_previous(rows, key, F.struct("_ingested_at_utc", label), [label], bucket_minutes=10)
     starts = linked.filter(F.col("_prev").isNull() | (F.col(f"_prev.{label}") != F.col(label))).select(
         key, label, F.col("_ingested_at_utc").alias("valid_from")
     )
