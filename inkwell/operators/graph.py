@@ -4,11 +4,14 @@ Groups that would form cliques (every article sharing a headline linked to
 every other) are expressed as stars instead: each member links to one hub
 node for the shared value, so the edge count grows linearly with the group.
 
-Components are found by min-label propagation with pointer jumping: every
-round each node takes the smallest label among itself and its neighbours,
-then the label of that label. Labels only decrease and always name a node of
-the same component, so the loop stops when a round changes nothing. Lineage
-is cut with `checkpoint()` into the shared checkpoint folder every round.
+Edges are kept as (node, lower), the lower end being the smaller node. Each
+round first points every edge at the smallest known neighbour of its lower
+end, then gathers the lower ends of each node around the smallest of them.
+The number of rounds grows with the logarithm of the longest path, and the
+loop ends when a round changes nothing: every component is then a star around
+its smallest node. The per-node minimum is a partial aggregate and the joins
+have one row per node on one side, so adaptive execution can split a hub.
+Lineage is cut with `checkpoint()` into the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -19,34 +22,52 @@ from pyspark.sql import functions as F
 from inkwell.plans.storage import shared_dir
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 100) -> DataFrame:
+def _smallest(edges: DataFrame) -> DataFrame:
+    return edges.groupBy(F.col("node").alias("_of")).agg(F.min("lower").alias("_low"))
+
+
+def _point_down(edges: DataFrame) -> DataFrame:
+    """Replaces each edge's lower end by that end's own smallest neighbour, where it has one."""
+    joined = edges.join(_smallest(edges), F.col("lower") == F.col("_of"), "left")
+    return joined.select("node", F.coalesce("_low", "lower").alias("lower")).distinct()
+
+
+def _gather(edges: DataFrame) -> DataFrame:
+    """Links all lower ends of a node to the smallest of them, and the node too."""
+    joined = edges.join(_smallest(edges), F.col("node") == F.col("_of"))
+    ends = F.explode(F.array("node", "lower")).alias("node")
+    return joined.select(ends, F.col("_low").alias("lower")).filter(F.col("node") != F.col("lower")).distinct()
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "lower"))).first())
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """(node, component) for every node; the component is its smallest node.
 
-    `edges` has string columns src and dst (undirected). `nodes` adds
-    isolated nodes. Node order decides the representative, so callers encode
-    which nodes may represent a component in a prefix.
+    `edges` has columns src and dst (undirected) of one orderable type; edges
+    with a null end are ignored. `nodes` adds isolated nodes. Node order
+    decides the representative, so callers can encode which nodes may
+    represent a component in a prefix.
     """
-    spark = edges.sparkSession
-    shared_dir(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
-    all_nodes = both.select(F.col("src").alias("node"))
+    shared_dir(edges.sparkSession)
+    stars = (
+        edges.filter(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("lower"))
+        .distinct()
+        .checkpoint()
+    )
+    before, now = None, _state(stars)
+    while now != before:
+        stars = _gather(_point_down(stars)).checkpoint()
+        before, now = now, _state(stars)
+    every = stars.select("node", F.col("lower").alias("component")).unionByName(
+        stars.select(F.col("lower").alias("node"), F.col("lower").alias("component"))
+    )
     if nodes is not None:
-        all_nodes = all_nodes.unionByName(nodes.select("node"))
-    labels = all_nodes.distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        neighbour = both.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(
-            F.min("label").alias("_n")
-        )
-        stepped = labels.join(neighbour.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("_n", "label")).alias("label")
-        )
-        # Pointer jumping: take the label held by the node named by the new label.
-        jumped = stepped.alias("a").join(stepped.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")
-        ).checkpoint()
-        changed = jumped.alias("n").join(labels.alias("o"), "node").filter(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+        every = every.unionByName(nodes.select("node", F.col("node").alias("component")))
+    else:
+        loops = edges.filter(F.col("src") == F.col("dst"))
+        every = every.unionByName(loops.select(F.col("src").alias("node"), F.col("src").alias("component")))
+    return every.groupBy("node").agg(F.min("component").alias("component"))
