@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import FMClassificationModel, FMClassifier
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from inkwell.llm.tables import read_corpus
 
 HASHED_WORDS = 1 << 12
 FACTORS = 4
+STATISTICS = 10
 ROUNDS = 40
 #: At most about so many labelled documents are read to fit the machine, chosen by a hash of the id.
 SAMPLE_LABELS = 20_000
@@ -64,6 +65,7 @@ def with_features(docs: DataFrame, text: str = "text") -> DataFrame:
     rows = rows.withColumn("_form", array_to_vector(structure(F.col("_body"), F.col("_words"), F.col("_lines"))))
     rows = HashingTF(numFeatures=HASHED_WORDS, inputCol="_words", outputCol="_counts").transform(rows)
     rows = Normalizer(inputCol="_counts", outputCol="_hashed").transform(rows)
+    rows = VectorSizeHint(inputCol="_form", size=STATISTICS, handleInvalid="optimistic").transform(rows)
     rows = VectorAssembler(inputCols=["_hashed", "_form"], outputCol="features").transform(rows)
     return rows.drop("_body", "_words", "_lines", "_form", "_counts", "_hashed")
 
