@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# yyyy-MM-dd, optionally THH:mm:ss with a fraction, then optionally Z or +HH:mm / -HH:mm.
-DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
-NO_ZONE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?$"
-WITH_ZONE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+# The whole text (a trailing line break is none of it): yyyy-MM-dd, optionally THH:mm:ss with a fraction, then optionally Z or +HH:mm / -HH:mm.
+DATE_ONLY = r"^\d{4}-\d{2}-\d{2}\z"
+NO_ZONE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?\z"
+WITH_ZONE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000

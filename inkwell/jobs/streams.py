@@ -71,7 +71,7 @@ def stream_late_landings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lands search results as page responses arrive; ends equal to the batch ingestion."""
-    from inkwell.operators.refine import bronze
+    from inkwell.jobs.searches import newest_stamp
     from inkwell.sources.tables import read_input
     from inkwell.streaming.pages import ingest_stream
 
@@ -79,7 +79,7 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_input(spark, data_dir, "search_pages")
     # Responses arrive as files of a few searches each.
     pages.repartition(8, "search_id").write.parquet(f"{root}/responses")
-    after = bronze(landed(spark, data_dir)).select(F.max("_ingested_at_utc")).scalar()
     searches = read_input(spark, data_dir, "searches")
+    after = newest_stamp(landed(spark, data_dir), searches)
     state = ingest_stream(spark, searches, f"{root}/responses", after, f"{root}/state", max_files=2)
     return state.records(spark).drop("batch_id")

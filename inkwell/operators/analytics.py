@@ -81,13 +81,13 @@ def term_precision(bronze: DataFrame) -> DataFrame:
     """Per search term, the share of the articles it found whose headline contains the term.
 
     Both sides are normalised as for duplicate headlines (trimmed, lower-cased,
-    white space collapsed in the headline). An article counts as matching when
+    white space collapsed). An article counts as matching when
     any of its sightings under the term carries such a headline. Sightings are
     first reduced to one row per (term, id), so a hot term is split across ids
     before the per-term count.
     """
     term = normalize_term("_search_term")
-    hit = F.coalesce(normalize_title("title").contains(term), F.lit(False))
+    hit = F.coalesce(normalize_title("title").contains(normalize_title("_search_term")), F.lit(False))
     per_id = (
         bronze.filter(F.length("id") > 0)
         .groupBy(term.alias("term"), "id")

@@ -95,10 +95,6 @@ def revision_summary(bronze: DataFrame) -> DataFrame:
     )
 
 
-# Largest run table sent whole to every task; beyond it the join shuffles on run id.
-BROADCAST_RUNS = 200_000
-
-
 def article_lifetime(bronze: DataFrame, current: DataFrame) -> DataFrame:
     """How long and how steadily each current article keeps being found.
 
@@ -109,13 +105,10 @@ def article_lifetime(bronze: DataFrame, current: DataFrame) -> DataFrame:
     low share means the search finds the article only now and then.
 
     Sightings are reduced to one row per (id, run) before the run numbers
-    are joined on, and the run table is broadcast only below `BROADCAST_RUNS`
-    rows, so a run holding most of the rows never lands in one task.
+    are joined on; adaptive execution splits a run that holds most of the rows.
     """
     runs = bronze.groupBy("_run_id").agg(F.min("_ingested_at_utc").alias("_start"))
     numbered = global_ordinal(runs, ["_start", "_run_id"], "_n").select("_run_id", "_n")
-    run_count = numbered.agg(F.max("_n")).first()[0] or 0
-    lookup = F.broadcast(numbered) if run_count <= BROADCAST_RUNS else numbered
     per_run = (
         bronze.filter(F.length("id") > 0)
         .groupBy("id", "_run_id")
@@ -125,7 +118,7 @@ def article_lifetime(bronze: DataFrame, current: DataFrame) -> DataFrame:
             F.max("_ingested_at_utc").alias("_last"),
         )
     )
-    per_id = per_run.join(lookup, "_run_id").groupBy("id").agg(
+    per_id = per_run.join(numbered, "_run_id").groupBy("id").agg(
         F.sum("_sightings").alias("sightings"),
         F.min("_first").alias("first_seen"),
         F.max("_last").alias("last_seen"),

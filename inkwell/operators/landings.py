@@ -70,10 +70,10 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
 # Publication-time text classes, first match wins, and whether the bronze gate accepts each.
 FORMAT_CLASSES = [
-    ("utc_z", r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$", True),
-    ("utc_z_fraction", r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d+Z$", True),
-    ("offset", r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?[+-]\d{2}:\d{2}$", True),
-    ("no_zone", r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?$", True),
+    ("utc_z", r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z", True),
+    ("utc_z_fraction", r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d+Z\z", True),
+    ("offset", r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?[+-]\d{2}:\d{2}\z", True),
+    ("no_zone", r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?\z", True),
     ("date_only", DATE_ONLY, True),
 ]
 

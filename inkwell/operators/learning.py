@@ -14,7 +14,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkwell.functions.instants import utc_day
@@ -72,18 +72,30 @@ def forecast_days(series: DataFrame, train_from: dt.date, train_to: dt.date, sta
     return horizon.select(day, forecast.alias("forecast"))
 
 
+#: Words are hashed to so many buckets: none is left out, and the model's size stays bounded.
+WORD_BUCKETS = 1 << 16
+
+
+def _word_bucket(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(WORD_BUCKETS)).cast("string")
+
+
 def title_topics(silver: DataFrame, k: int = 8, top_words: int = 8, seed: int = 7) -> DataFrame:
     """Topics of the current headlines: top words per topic and the articles it dominates (LDA)."""
     titled = silver.filter(F.col("title").isNotNull()).select("id", "title")
     tokens = with_tokens(titled)
-    counter = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=20_000, minDF=3.0)
+    tokens = tokens.filter(F.size("tokens") > 0).withColumn("buckets", F.transform("tokens", _word_bucket)).checkpoint()
+    counter = CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=WORD_BUCKETS, minDF=1.0)
     cv = counter.fit(tokens)
-    docs = cv.transform(tokens).filter(F.size("tokens") > 0)
-    lda = LDA(k=k, maxIter=20, seed=seed, optimizer="online", featuresCol="features")
+    docs = cv.transform(tokens)
+    lda = LDA(k=k, maxIter=20, seed=seed, optimizer="online", subsamplingRate=1.0, featuresCol="features")
     model = lda.fit(docs)
-    # The vocabulary is a model parameter bounded by vocabSize; it joins back as a small table.
+    # At most one entry per bucket; a bucket is named by its most frequent word.
     spark = silver.sparkSession
-    vocab = spark.createDataFrame(list(enumerate(cv.vocabulary)), "term_index INT, word STRING")
+    buckets = spark.createDataFrame(list(enumerate(cv.vocabulary)), "term_index INT, bucket STRING")
+    uses = tokens.select(F.explode("tokens").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    names = uses.groupBy(_word_bucket(F.col("word")).alias("bucket")).agg(F.max_by("word", F.struct("n", "word")).alias("word"))
+    vocab = buckets.join(names, "bucket").drop("bucket")
     terms = model.describeTopics(top_words).select(
         F.col("topic").cast("int").alias("topic"),
         F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("rank", "t"),

@@ -33,10 +33,12 @@ def page_count(text: Column) -> Column:
 def decode(pages: DataFrame) -> DataFrame:
     """Adds is_json, status, pages (absent means 1) and the results array to each attempt.
 
-    An empty or missing body, HTML and truncated JSON all give is_json false
+    An empty or missing body, HTML, truncated JSON and JSON followed by other text all give is_json false
     and null envelope fields.
     """
-    is_json = F.coalesce(F.get_json_object("body", "$").isNotNull(), F.lit(False))
+    # Parsers stop behind the first value; only inside brackets must it be the whole text.
+    inside = (F.concat(F.lit("["), "body", F.lit("]")), F.concat(F.lit('{"v":'), "body", F.lit("}")))
+    is_json = F.get_json_object(inside[0], "$").isNotNull() & F.get_json_object(inside[1], "$").isNotNull()
     env = F.from_json("body", ENVELOPE)
     decoded = pages.withColumn("is_json", is_json).withColumn("_env", F.when(is_json, env))
     return decoded.select(

@@ -27,7 +27,7 @@ def landed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_date(landing: str = "_landing"):
     """The date written after 'parquet-' in a landing folder name, or null."""
-    return F.to_date(F.regexp_extract(F.col(landing), r"^parquet-(\d{4}-\d{2}-\d{2})$", 1), "yyyy-MM-dd")
+    return F.try_to_date(F.regexp_extract(F.col(landing), r"^parquet-(\d{4}-\d{2}-\d{2})$", 1), "yyyy-MM-dd")
 
 
 def landed_between(df: DataFrame, lo: dt.date, hi: dt.date, landing: str = "_landing") -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-import pytest
 
 from inkwell.operators import history
 
@@ -44,9 +43,7 @@ def brute_force(bronze, current):
     return out
 
 
-@pytest.mark.parametrize("bound", [history.BROADCAST_RUNS, 0])
-def test_lifetimes_match_brute_force(spark, monkeypatch, bound):
-    monkeypatch.setattr(history, "BROADCAST_RUNS", bound)
+def test_lifetimes_match_brute_force(spark):
     bronze, current = made_up_feed()
     b = spark.createDataFrame(bronze, "id STRING, _run_id STRING, _ingested_at_utc TIMESTAMP")
     c = spark.createDataFrame(current, "id STRING, published_at TIMESTAMP")
