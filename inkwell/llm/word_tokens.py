@@ -56,6 +56,10 @@ class _Remembered(dict):
         return value
 
 
+class _MixedBlanks(Exception):
+    """A text holds blanks at which it can't be cut safely."""
+
+
 class WordTokens:
     """Encodes texts as token ids in little-endian bytes, `id_type` each."""
 
@@ -70,6 +74,8 @@ class WordTokens:
         self._pieces = _Remembered(self._encode_piece)
 
     def _encode_piece(self, piece: str) -> bytes:
+        if _OTHER_BLANK.search(piece):
+            raise _MixedBlanks
         blank = piece[0] == " "
         word = piece[blank:].rstrip(".,;:!?")
         if not word.isalpha():
@@ -89,9 +95,10 @@ class WordTokens:
         """The ids of a whole text, special tokens read as plain text. A null text is empty."""
         if not text:
             return b""
-        if _OTHER_BLANK.search(text):  # runs of mixed blanks can't be cut safely
+        try:
+            return b"".join(map(self._pieces.__getitem__, _PIECE.findall(text)))
+        except _MixedBlanks:
             return self._bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        return b"".join(map(self._pieces.__getitem__, _PIECE.findall(text)))
 
     def count(self, text: str | None) -> int:
         return len(self.encode(text)) // self.id_type.itemsize
