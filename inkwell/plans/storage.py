@@ -59,15 +59,16 @@ def write_table(
 ) -> None:
     """Writes a table as Parquet.
 
-    `partition_by` stores one folder per value; rows are range-partitioned on
-    that column and the cluster keys first, so a large day is split across
-    tasks and each task writes few folders. `cluster_by` sorts rows within
-    files so Parquet min/max statistics skip row groups on key lookups.
+    `partition_by` stores one folder per value; rows are gathered by that
+    column first, a large value split across tasks by its measured size, so
+    each task writes few folders and the input is read once. `cluster_by` sorts
+    rows within files so Parquet min/max statistics skip row groups on key lookups.
     `dynamic` overwrites only the partitions present in `df`.
     """
     keys = ([partition_by] if partition_by else []) + list(cluster_by or [])
     if keys:
-        df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        gathered = df.hint("rebalance", partition_by) if partition_by else df.repartitionByRange(*keys)
+        df = gathered.sortWithinPartitions(*keys)
     writer = df.write.mode(mode)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")

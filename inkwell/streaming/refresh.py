@@ -11,9 +11,10 @@ micro-batch is merged with `foreachBatch`:
   new days. The newest row per id wins whatever the arrival order, so an
   article that moves day leaves its old day, and a day left without rows is
   rewritten as a single null-id marker that readers skip;
-* the rewritten days are staged under the batch id first and then swapped in
-  with a dynamic partition overwrite, so a replayed batch recomputes the same
-  days from the same state;
+* the rewritten days are staged under the batch id and logged as staged before
+  any table changes. Silver, content and counts are then written from the
+  staged rows alone, so a batch stopped between or inside those writes is
+  replayed from the same rows, with the same touched days;
 * both dimensions are rebuilt from silver and the eight declared rules are
   evaluated and stored per batch.
 
@@ -36,7 +37,7 @@ from inkwell.operators.history import upsert
 from inkwell.operators.refine import bronze as to_bronze
 from inkwell.plans import storage
 from inkwell.plans.articles import ArticleTables
-from inkwell.plans.refresh import read_counts, upsert_counts_by_day
+from inkwell.plans.refresh import read_counts
 from inkwell.schemas import ARTICLE, CONTENT, DAILY_COUNTS, DIM_PILLAR, DIM_SECTION, LANDED
 
 
@@ -75,6 +76,10 @@ class ArticleStream:
     def commits(self) -> str:
         return f"{self.root}/_commits"
 
+    @property
+    def staged_log(self) -> str:
+        return f"{self.root}/staged_batches"
+
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
@@ -83,7 +88,8 @@ class ArticleStream:
 
         Appending nothing keeps what a previous run left, so a restart resumes.
         """
-        spark.createDataFrame([], "batch_id LONG").write.mode("append").parquet(self.commits)
+        for log in (self.commits, self.staged_log):
+            spark.createDataFrame([], "batch_id LONG").write.mode("append").parquet(log)
         for table, schema in (("tb_silver", ARTICLE), ("tb_content", CONTENT), ("tb_news_qty", DAILY_COUNTS)):
             full = schema if "published_day" in schema.fieldNames() else StructType(schema.fields + [DAY])
             spark.createDataFrame([], full).write.mode("append").partitionBy("published_day").parquet(self.path(table))
@@ -117,53 +123,52 @@ class ArticleStream:
     def reports(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(f"{self.root}/assertions/quality_report")
 
-    def _swap_days(self, df: DataFrame, table: str, batch_id: int, schema: StructType) -> DataFrame:
-        """Stages the rewritten days of a table under the batch id, swaps them in, returns the staged rows.
+    def _swap_days(self, df: DataFrame, table: str) -> None:
+        """Replaces the days present in `df`, which must not be computed from the table itself."""
+        cluster = ["id"] if "id" in df.columns else None
+        storage.write_table(df, self.path(table), "published_day", cluster, dynamic=True)
 
-        Everything computed from the table's old files is materialised in the
-        staging folder before the swap replaces those files.
-        """
-        spark = df.sparkSession
-        staged = f"{self.root}/_staging/{table}/batch_id={batch_id}"
-        storage.write_table(df, staged, partition_by="published_day", cluster_by=["id"] if "id" in df.columns else None)
-        full = schema if "published_day" in schema.fieldNames() else StructType(schema.fields + [DAY])
-        stored = storage.read_table(spark, staged, full)
-        storage.write_table(stored, self.path(table), partition_by="published_day", mode="overwrite", dynamic=True)
-        return stored
+    def _rewritten_days(self, added: DataFrame) -> DataFrame:
+        """All silver rows of the days that new sightings touch; a day left without rows is one null-id marker."""
+        stored = self.stored_silver(added.sparkSession)
+        touched_ids = added.select("id").distinct()
+        old_rows = stored.join(touched_ids, "id", "left_semi")
+        winners = upsert(old_rows.select(*ARTICLE.fieldNames()), added).withColumn("published_day", utc_day("published_at"))
+        touched_days = old_rows.select("published_day").unionByName(winners.select("published_day")).distinct()
+        kept = stored.join(touched_days, "published_day", "left_semi").join(touched_ids, "id", "left_anti")
+        rows = kept.unionByName(winners)
+        emptied = touched_days.join(rows.select("published_day").distinct(), "published_day", "left_anti")
+        markers = emptied.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in ARTICLE.fields], "published_day")
+        return rows.unionByName(markers)
+
+    def _stage(self, added: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's rewritten days as stored; a replayed batch gets those of its first complete staging."""
+        spark = added.sparkSession
+        path = f"{self.root}/_staging/tb_silver/batch_id={batch_id}"
+        if spark.read.schema("batch_id LONG").parquet(self.staged_log).filter(F.col("batch_id") == batch_id).isEmpty():
+            storage.write_table(self._rewritten_days(added), path, partition_by="published_day", cluster_by=["id"])
+            spark.createDataFrame([(batch_id,)], "batch_id LONG").write.mode("append").parquet(self.staged_log)
+        return storage.read_table(spark, path, StructType(ARTICLE.fields + [DAY]))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         bronze_path = f"{self.root}/tb_bronze/batch_id={batch_id}"
         storage.write_table(to_bronze(batch).withColumn("published_day", utc_day("published_at")), bronze_path,
                             partition_by="published_day", cluster_by=["id"])
-        added = storage.read_by_day(spark, bronze_path, ARTICLE)
+        staged = self._stage(storage.read_by_day(spark, bronze_path, ARTICLE), batch_id)
+        self._swap_days(staged, "tb_silver")
 
-        stored = self.stored_silver(spark)
-        touched_ids = added.select("id").distinct()
-        old_rows = stored.join(touched_ids, "id", "left_semi")
-        winners = upsert(old_rows.select(*ARTICLE.fieldNames()), added).withColumn("published_day", utc_day("published_at"))
-        touched_days = old_rows.select("published_day").unionByName(winners.select("published_day")).distinct()
-        kept = stored.join(touched_days, "published_day", "left_semi").join(touched_ids, "id", "left_anti")
-        days_rows = kept.unionByName(winners)
-        # A touched day left without rows is rewritten as one null-id marker.
-        emptied = touched_days.join(days_rows.select("published_day").distinct(), "published_day", "left_anti")
-        markers = emptied.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in ARTICLE.fields], "published_day")
-        staged = self._swap_days(days_rows.unionByName(markers), "tb_silver", batch_id, ARTICLE)
-        touched_days = staged.select("published_day").distinct()
-        rewritten = staged.filter(F.col("id").isNotNull())
+        rewritten = staged.filter(F.col("id").isNotNull()).drop("published_day")
         emptied = staged.filter(F.col("id").isNull()).select("published_day")
-
-        content = marts.content(rewritten.drop("published_day"))
         content_markers = emptied.select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in CONTENT.fields if f.name != "published_day"],
             "published_day",
         )
-        self._swap_days(content.unionByName(content_markers), "tb_content", batch_id, CONTENT)
+        self._swap_days(marts.content(rewritten).unionByName(content_markers), "tb_content")
 
-        old_counts = self.counts(spark).join(touched_days, "published_day", "left_semi")
-        new_counts = marts.daily_counts(rewritten.drop("published_day"))
-        storage.write_table(upsert_counts_by_day(old_counts, new_counts), self.path("tb_news_qty"),
-                            partition_by="published_day", mode="overwrite", dynamic=True)
+        counts = staged.select("published_day").distinct().join(marts.daily_counts(rewritten), "published_day", "left")
+        counts = counts.select(F.coalesce("qtd_news", F.lit(0)).cast("long").alias("qtd_news"), "published_day")
+        self._swap_days(counts, "tb_news_qty")
 
         current = self.silver(spark)
         tables = ArticleTables(raw=None, silver_override=current)

@@ -8,8 +8,10 @@ from conftest import assert_same, sf_dir
 from inkwell.jobs import articles, streams
 from inkwell.jobs import streams_sql as q
 from inkwell.plans import storage
+from inkwell.plans.articles import ArticleTables
+from inkwell.schemas import LANDED
 from inkwell.sources.tables import landed, write_landing_zone
-from inkwell.streaming.refresh import refresh
+from inkwell.streaming.refresh import ArticleStream, refresh
 
 CASES = [
     (streams.stream_refresh, q.STREAM_REFRESH_SQL),
@@ -51,6 +53,42 @@ def test_late_arrivals_and_a_restart_give_the_batch_tables(spark):
     assert _same(again.silver(spark), t.silver)
 
 
+def test_a_batch_stopped_after_any_write_is_replayed_whole(spark, monkeypatch):
+    """Articles a and b share a day; a then moves to the next one, and c leaves a day empty."""
+
+    def sightings(*rows):
+        full = [(i, "article", "news", "News", day, f"{i} {day}", None, None, False, "p", "P", seen, "r", "t", "parquet-2026-01-05")
+                for i, day, seen in rows]
+        return spark.createDataFrame(full, LANDED)
+
+    first = sightings(("a", "2026-01-01", "2026-01-03T00:00:00Z"), ("b", "2026-01-01", "2026-01-03T00:00:00Z"),
+                      ("c", "2026-01-04", "2026-01-04T00:00:00Z"))
+    second = sightings(("a", "2026-01-02", "2026-01-05T00:00:00Z"), ("c", "2026-01-02", "2026-01-05T00:00:00Z"))
+    state = ArticleStream(storage.new_workspace(spark, "stopped-batch"))
+    state.start_log(spark)
+    state.process(first, 0)
+
+    write = storage.write_table
+    for table in ("tb_bronze", "_staging", "tb_silver", "tb_content", "tb_news_qty", "tb_dim_section", "tb_dim_pillar"):
+
+        def stopping(df, path, *args, table=table, **options):
+            write(df, path, *args, **options)
+            if path.startswith(state.path(table)):
+                raise InterruptedError
+
+        monkeypatch.setattr(storage, "write_table", stopping)
+        with pytest.raises(InterruptedError):
+            state.process(second, 1)
+    monkeypatch.setattr(storage, "write_table", write)
+    state.process(second, 1)
+
+    expected = ArticleTables(first.unionByName(second))
+    assert _same(state.silver(spark), expected.silver)
+    assert _same(state.content(spark), expected.content)
+    assert _same(state.counts(spark), expected.daily_counts)
+    assert _same(state.dimension(spark, "dim_section"), expected.dim_section)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_streamed_pages_land_exactly_the_batch_records(spark, folder):
     from inkwell.jobs import searches
