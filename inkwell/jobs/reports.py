@@ -87,6 +87,11 @@ def title_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.title_words(tables(spark, data_dir).silver)
 
 
+def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten headline words of each week that rose most over the four weeks before."""
+    return analytics.trending_words(tables(spark, data_dir).silver)
+
+
 def title_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.title_duplicates(tables(spark, data_dir).silver)
 

@@ -107,6 +107,25 @@ WITH w AS (
   FROM ({SILVER_TZ_SQL}) s WHERE title IS NOT NULL)
 SELECT word, count(DISTINCT id) AS articles, count(*) AS occurrences FROM w GROUP BY word"""
 
+TRENDING_WORDS_SQL = f"""
+WITH t AS (
+  SELECT id, CAST(date_trunc('week', {_PDAY}) AS DATE) AS week_start, title
+  FROM ({SILVER_TZ_SQL}) s WHERE title IS NOT NULL),
+w AS (SELECT DISTINCT id, week_start, lower(unnest(regexp_extract_all(title, '[\\p{{L}}\\p{{Nd}}]+'))) AS word FROM t),
+c AS (SELECT week_start, word, count(*) AS n FROM w GROUP BY 1, 2),
+a AS (SELECT week_start, count(*) AS n FROM t GROUP BY 1),
+b AS (
+  SELECT a.week_start, any_value(a.n) AS n, sum(p.n) AS base
+  FROM a JOIN a p ON p.week_start BETWEEN a.week_start - 28 AND a.week_start - 7 GROUP BY 1),
+r AS (
+  SELECT c.week_start, c.word, c.n AS articles, c.n / b.n AS share,
+         coalesce((SELECT sum(p.n) FROM c p
+                   WHERE p.word = c.word AND p.week_start BETWEEN c.week_start - 28 AND c.week_start - 7), 0) / b.base AS base_share
+  FROM c JOIN b USING (week_start) WHERE c.n >= 3)
+SELECT week_start, CAST(row_number() OVER (PARTITION BY week_start ORDER BY round(share - base_share, 9) DESC, word) AS INT) AS rank,
+       word, articles, share, base_share
+FROM r WHERE round(share - base_share, 9) > 0 QUALIFY rank <= 10"""
+
 TITLE_DUPLICATES_SQL = f"""
 WITH n AS (
   SELECT id, {_TITLE} AS normalized_title

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from inkwell.functions.instants import hours_between, month_start, utc_day, week_start
-from inkwell.functions.text import normalize_term, normalize_title
+from inkwell.functions.text import normalize_term, normalize_title, words
 
 CONTENT_TYPES = ("article", "liveblog", "gallery", "video", "interactive")
 
@@ -164,8 +164,6 @@ def labelled_content(content: DataFrame, dim_section: DataFrame, dim_pillar: Dat
 
 def title_words(silver: DataFrame) -> DataFrame:
     """Per word: articles whose title holds it, and total occurrences."""
-    from inkwell.functions.text import words
-
     exploded = silver.filter(F.col("title").isNotNull()).select("id", F.explode(words("title")).alias("word"))
     per_article = exploded.groupBy("id", "word").agg(F.count(F.lit(1)).alias("n"))
     return per_article.groupBy("word").agg(F.count(F.lit(1)).alias("articles"), F.sum("n").alias("occurrences"))
@@ -251,3 +249,38 @@ def stratified_sample(df: DataFrame, fraction: float, seed: int, key: str = "id"
     buckets = 1_000_000
     h = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(buckets))
     return df.filter(h < F.lit(int(fraction * buckets)))
+
+
+def trending_words(silver: DataFrame, base_weeks: int = 4, least_articles: int = 3, best: int = 10) -> DataFrame:
+    """Per week (from Monday), the headline words whose share of articles rose most over the weeks before.
+
+    A week's counts are added to the base of each week that follows it, so
+    both shares come from one grouping. Weeks without articles in their base
+    are left out. Ties in the rise, rounded to nine decimals, go by word.
+    """
+    week = week_start(utc_day("published_at")).alias("week_start")
+    titled = silver.filter(F.col("title").isNotNull()).select(week, F.array_distinct(words("title")).alias("found"))
+
+    def with_base(counts: DataFrame, keys: list[str]) -> DataFrame:
+        later = F.explode(F.sequence(F.lit(0), F.lit(base_weeks))).alias("after")
+        own = F.sum(F.when(F.col("after") == 0, F.col("n")))
+        base = F.coalesce(F.sum(F.when(F.col("after") > 0, F.col("n"))), F.lit(0))
+        moved = counts.select("*", later).withColumn("week_start", F.date_add("week_start", F.col("after") * 7))
+        return moved.groupBy("week_start", *keys).agg(own.alias("own"), base.alias("base"))
+
+    count = F.count(F.lit(1)).alias("n")
+    weeks = with_base(titled.groupBy("week_start").agg(count), []).filter("own > 0 and base > 0")
+    per_word = titled.select("week_start", F.explode("found").alias("word")).groupBy("week_start", "word").agg(count)
+    risen = with_base(per_word, ["word"]).filter(F.col("own") >= least_articles).join(
+        weeks.select("week_start", F.col("own").alias("all_own"), F.col("base").alias("all_base")), "week_start"
+    )
+    shares = risen.select(
+        "week_start",
+        "word",
+        F.col("own").alias("articles"),
+        (F.col("own") / F.col("all_own")).alias("share"),
+        (F.col("base") / F.col("all_base")).alias("base_share"),
+    ).withColumn("rise", F.round(F.col("share") - F.col("base_share"), 9))
+    rank = F.row_number().over(Window.partitionBy("week_start").orderBy(F.desc("rise"), "word"))
+    ranked = shares.filter("rise > 0").withColumn("rank", rank).filter(F.col("rank") <= best)
+    return ranked.select("week_start", "rank", "word", "articles", "share", "base_share")

@@ -23,6 +23,7 @@ CASES = [
     (reports.ingestion_latency, q.INGESTION_LATENCY_SQL),
     (reports.content_with_labels, q.CONTENT_WITH_LABELS_SQL),
     (reports.title_word_counts, q.TITLE_WORD_COUNTS_SQL),
+    (reports.trending_words, q.TRENDING_WORDS_SQL),
     (reports.title_duplicates, q.TITLE_DUPLICATES_SQL),
     (reports.daily_count_anomalies, q.DAILY_COUNT_ANOMALIES_SQL),
     (reports.archive_search, q.ARCHIVE_SEARCH_SQL),
