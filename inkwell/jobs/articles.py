@@ -1,8 +1,8 @@
 """Refresh jobs of the article tables, each a function of (spark, data_dir).
 
 `data_dir` is the folder holding the feed's input tables. Jobs that replace a
-stored table write it under a fresh folder of the shared checkpoint area and
-return the table as read back from storage.
+stored table add its next version to the tables kept for that folder and
+return it as read back from storage.
 """
 
 from __future__ import annotations
@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from inkwell.operators import quality
-from inkwell.plans import articles, storage
+from inkwell.plans import articles
 from inkwell.plans.articles import ArticleTables
+from inkwell.plans.lasting import table_root
 from inkwell.sources.tables import landed
-from inkwell.schemas import CONTENT, DAILY_COUNTS, DIM_PILLAR, DIM_SECTION
 
 
 def tables(spark: SparkSession, data_dir: str) -> ArticleTables:
@@ -23,13 +23,13 @@ def tables(spark: SparkSession, data_dir: str) -> ArticleTables:
 
 def refresh_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replaces bronze, stored by UTC publication day: every valid landed sighting, typed."""
-    root = storage.new_workspace(spark, "refresh_bronze")
+    root = table_root(spark, data_dir)
     return articles.write_bronze(tables(spark, data_dir), root)
 
 
 def refresh_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replaces silver (newest valid sighting per id) and checks its two rules."""
-    root = storage.new_workspace(spark, "refresh_silver")
+    root = table_root(spark, data_dir)
     stored = articles.write_silver(tables(spark, data_dir), root)
     rules = [r for r in quality.ARTICLE_RULES if r.table == "tb_silver"]
     report = articles.write_report(quality.report({"tb_silver": stored}, rules), root)
@@ -45,9 +45,8 @@ def quality_error(failed: list[str]) -> Exception:
 
 def refresh_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replaces the daily news quantity table, stored by day, and checks its rules."""
-    root = storage.new_workspace(spark, "refresh_daily_counts")
-    t = tables(spark, data_dir)
-    stored = storage.store_by_day(t.daily_counts, f"{root}/tb_news_qty", DAILY_COUNTS, key=None)
+    root = table_root(spark, data_dir)
+    stored = articles.write_daily_counts(tables(spark, data_dir), root)
     rules = [r for r in quality.ARTICLE_RULES if r.table == "tb_news_qty"]
     report = articles.write_report(quality.report({"tb_news_qty": stored}, rules), root)
     failed = quality.failed_rules(report)
@@ -58,19 +57,13 @@ def refresh_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replaces the content fact table, stored by publication day."""
-    root = storage.new_workspace(spark, "refresh_content")
-    return storage.store_by_day(tables(spark, data_dir).content, f"{root}/tb_content", CONTENT)
+    return articles.write_content(tables(spark, data_dir), table_root(spark, data_dir))
 
 
 def _refresh_dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    root = storage.new_workspace(spark, f"refresh_{name}")
+    root = table_root(spark, data_dir)
     t = tables(spark, data_dir)
-    key, dim, schema = {
-        "dim_section": ("section_id", t.dim_section, DIM_SECTION),
-        "dim_pillar": ("pillar_id", t.dim_pillar, DIM_PILLAR),
-    }[name]
-    storage.write_table(dim, f"{root}/tb_{name}", cluster_by=[key])
-    stored = storage.read_table(spark, f"{root}/tb_{name}", schema)
+    stored = articles.write_dimension({"dim_section": t.dim_section, "dim_pillar": t.dim_pillar}[name], root, name)
     # Key failures are reported, not raised: conflicting labels are real upstream data.
     rules = [r for r in quality.ARTICLE_RULES if r.table == f"tb_{name}"]
     articles.write_report(quality.report({f"tb_{name}": stored}, rules), root)
@@ -89,5 +82,5 @@ def refresh_dim_pillar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight declared rules over the derived tables, written to the assertions namespace."""
-    root = storage.new_workspace(spark, "quality_report")
+    root = table_root(spark, data_dir)
     return articles.write_report(tables(spark, data_dir).quality_report(), root)

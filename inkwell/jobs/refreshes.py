@@ -5,12 +5,18 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from inkwell.jobs.articles import tables
 from inkwell.jobs.searches import writer_local_day
 from inkwell.operators import marts
-from inkwell.plans import refresh, storage
-from inkwell.schemas import DAILY_COUNTS
+from inkwell.operators import pages as P
+from inkwell.operators.archive import compact
+from inkwell.operators.withdrawals import withdrawn
+from inkwell.plans import articles, refresh, storage
+from inkwell.plans.lasting import exclusive, next_version, table_root
+from inkwell.schemas import DAILY_COUNTS, LANDED
+from inkwell.sources.search_api import Transport, fetch_pages, recorded
 from inkwell.sources.tables import landed, read_input
 
 BACKFILL_FROM = dt.date(2026, 2, 1)
@@ -23,7 +29,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     A failed rule is recorded in the run log as a failed run; the counts of
     the written tables are still returned so the failure can be inspected.
     """
-    root = storage.new_workspace(spark, "full_refresh")
+    root = table_root(spark, data_dir)
     result = refresh.run(
         spark,
         read_input(spark, data_dir, "searches"),
@@ -36,9 +42,71 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.counts
 
 
+def fetch_and_refresh(spark: SparkSession, data_dir: str, transport: Transport | None = None) -> DataFrame:
+    """Fetches all searches, lands what they return and rebuilds the tables; one row per search.
+
+    Without a transport to the live API (`search_api.live`), the responses in
+    `search_pages` are replayed. A search that fails lands nothing and stops
+    no other. `requests` counts the attempts a landed search took.
+    """
+    searches = read_input(spark, data_dir, "searches")
+    transport = transport or recorded(read_input(spark, data_dir, "search_pages"))
+    pages = fetch_pages(searches, transport, storage.new_workspace(spark, "fetched_pages"))
+    root = table_root(spark, data_dir)
+    earlier = landed(spark, data_dir)
+    batch = refresh.run(spark, searches, pages, earlier, root, writer_local_day(), fail_on_check=False).batch
+    landing = P.landing_plan(searches, P.last_success(pages)).select("search_id", F.lit(True).alias("landed"))
+    records = batch.groupBy("search_id").agg(F.count(F.lit(1)).alias("records"))
+    requests = pages.groupBy("search_id").agg(F.count(F.lit(1)).alias("requests"))
+    sent = P.lookback_window(searches).select("search_id", "from_date", "to_date")
+    for part in (landing, records, requests):
+        sent = sent.join(part, "search_id", "left")
+    return sent.select(
+        "search_id",
+        "from_date",
+        "to_date",
+        F.coalesce("landed", F.lit(False)).alias("landed"),
+        F.coalesce("records", F.lit(0)).alias("records"),
+        F.when(F.col("landed"), F.col("requests")).alias("requests"),
+    )
+
+
+def replay_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuilds lost tables from the landing archive, one refresh per landing month; row counts of each."""
+    log = storage.new_workspace(spark, "replay_refreshes")
+    return refresh.replay(landed(spark, data_dir), table_root(spark, data_dir), log)
+
+
+def remove_withdrawn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Takes articles withdrawn upstream out of silver and the tables built from it; returns those articles.
+
+    The landings stay as they are.
+    """
+    prior = read_input(spark, data_dir, "prior_silver")
+    root = storage.new_workspace(spark, "remove_withdrawn")
+    successes = storage.stored(P.last_success(read_input(spark, data_dir, "search_pages")), f"{root}/decoded_pages")
+    gone = storage.stored(withdrawn(prior, read_input(spark, data_dir, "searches"), successes), f"{root}/withdrawn")
+    tables_root = table_root(spark, data_dir)
+    with exclusive(spark, tables_root):
+        articles.write_gold(refresh.publish_silver(prior.join(gone, "id", "left_anti"), tables_root), tables_root)
+    return gone
+
+
+def compact_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adds a compacted version of the landing archive, one folder per landing, and returns it.
+
+    The landings themselves stay, so rows that arrive meanwhile wait there for
+    the next compaction.
+    """
+    path = next_version(spark, f"{table_root(spark, data_dir)}/landing_archive")
+    foldered = compact(landed(spark, data_dir)).withColumn("folder", F.col("_landing"))
+    storage.write_table(foldered, path, partition_by="folder", cluster_by=["id"])
+    return storage.read_table(spark, path, LANDED)
+
+
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges the valid landings into the prior current state and publishes a new silver version."""
-    root = storage.new_workspace(spark, "silver_upsert")
+    root = table_root(spark, data_dir)
     merged = refresh.merge_landings(read_input(spark, data_dir, "prior_silver"), landed(spark, data_dir))
     refresh.publish_silver(merged, root)
     return refresh.current_silver(spark, root)

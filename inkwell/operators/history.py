@@ -28,20 +28,24 @@ CONTENT_COLUMNS = [c for c in ARTICLE_COLUMNS if c not in ("id", "_run_id", "_se
 VERSION_COLUMNS = [c for c in CONTENT_COLUMNS if c != "section_name"] + ["section_name"]
 
 
-def with_previous(df: DataFrame, key: str, order: Column, payload: list[str], bucket_minutes: int = 60) -> DataFrame:
+def with_previous(
+    df: DataFrame, key: str, order: Column, payload: list[str], bucket_minutes: int = 60, backwards: bool = False
+) -> DataFrame:
     """Adds `_prev`, the payload struct of the previous row of the same key by `order`.
 
     `order` must be a total order within a key (a struct of distinct rows).
-    The first row of each key gets a null `_prev`.
+    The first row of each key gets a null `_prev`. `backwards` walks from the
+    last row to the first, so that `_prev` is the row that follows.
     """
+    walk, farthest = (F.desc, F.min) if backwards else (F.asc, F.max)
     rows = df.withColumn("_ord", order).withColumn("_bucket", floor_instant("_ingested_at_utc", bucket_minutes))
     rows = rows.withColumn("_payload", F.struct(*[F.col(c) for c in payload]))
-    in_bucket = Window.partitionBy(key, "_bucket").orderBy("_ord")
+    in_bucket = Window.partitionBy(key, "_bucket").orderBy(walk("_ord"))
     rows = rows.withColumn("_prev_in_bucket", F.lag("_payload").over(in_bucket)).withColumn(
         "_pos", F.row_number().over(in_bucket)
     )
-    summary = rows.groupBy(key, "_bucket").agg(F.max(F.struct("_ord", "_payload")).alias("_last"))
-    by_bucket = Window.partitionBy(key).orderBy("_bucket")
+    summary = rows.groupBy(key, "_bucket").agg(farthest(F.struct("_ord", "_payload")).alias("_last"))
+    by_bucket = Window.partitionBy(key).orderBy(walk("_bucket"))
     summary = summary.select(
         key, "_bucket", F.lag(F.col("_last._payload")).over(by_bucket).alias("_prev_bucket_last")
     )

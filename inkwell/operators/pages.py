@@ -30,17 +30,21 @@ def page_count(text: Column) -> Column:
     return F.when(text.rlike(r"^\d+$"), text.try_cast("int"))
 
 
+def is_json(body: str) -> Column:
+    """Whether a text is one JSON value and nothing else."""
+    # Parsers stop behind the first value; only inside brackets must it be the whole text.
+    inside = (F.concat(F.lit("["), body, F.lit("]")), F.concat(F.lit('{"v":'), body, F.lit("}")))
+    return F.get_json_object(inside[0], "$").isNotNull() & F.get_json_object(inside[1], "$").isNotNull()
+
+
 def decode(pages: DataFrame) -> DataFrame:
     """Adds is_json, status, pages (absent means 1) and the results array to each attempt.
 
     An empty or missing body, HTML, truncated JSON and JSON followed by other text all give is_json false
     and null envelope fields.
     """
-    # Parsers stop behind the first value; only inside brackets must it be the whole text.
-    inside = (F.concat(F.lit("["), "body", F.lit("]")), F.concat(F.lit('{"v":'), "body", F.lit("}")))
-    is_json = F.get_json_object(inside[0], "$").isNotNull() & F.get_json_object(inside[1], "$").isNotNull()
     env = F.from_json("body", ENVELOPE)
-    decoded = pages.withColumn("is_json", is_json).withColumn("_env", F.when(is_json, env))
+    decoded = pages.withColumn("is_json", is_json("body")).withColumn("_env", F.when(F.col("is_json"), env))
     return decoded.select(
         *pages.columns,
         "is_json",
@@ -62,12 +66,11 @@ def envelope_summary(pages: DataFrame) -> DataFrame:
 def last_success(pages: DataFrame) -> DataFrame:
     """Per (search, page): the last attempt with HTTP 200, decoded.
 
-    The choice is an aggregate over (search, page) keyed attempt numbers, so
-    only the winning body is carried into the decode.
+    Bodies of failed attempts are left at the scan, and only the winning body
+    is decoded. Jobs store this table and answer everything from it.
     """
-    ok = unique_attempts(pages).filter(F.col("http_status") == 200)
-    last = ok.groupBy("search_id", "page").agg(F.max("attempt").alias("attempt"))
-    return decode(ok.join(last, ["search_id", "page", "attempt"], "left_semi"))
+    ok = pages.filter(F.col("http_status") == 200).groupBy("search_id", "page")
+    return decode(ok.agg(F.max("attempt").alias("attempt"), F.max_by("body", "attempt").alias("body"))).drop("body")
 
 
 def first_pages(successes: DataFrame) -> DataFrame:
@@ -87,7 +90,7 @@ def verdicts(searches: DataFrame, successes: DataFrame) -> DataFrame:
     Pages are examined in fetch order: page 1 fails on a missing HTTP 200, a
     body that is not JSON, or a status other than 'ok'; pages 2..N fail on a
     missing HTTP 200 or a body that is not JSON. Every page question below is
-    answered from this table, so bodies are decoded once per job.
+    answered from this table, and `successes` is the stored table of decoded pages.
     """
     first = first_pages(successes)
     s = searches.select("search_id", "term", "page_size", "requested_at").join(first, "search_id", "left")
@@ -113,9 +116,9 @@ def verdicts(searches: DataFrame, successes: DataFrame) -> DataFrame:
     )
 
 
-def page_requests(searches: DataFrame, pages: DataFrame) -> DataFrame:
+def page_requests(searches: DataFrame, successes: DataFrame) -> DataFrame:
     """One request per page 1..N for each search whose first page succeeded."""
-    v = verdicts(searches, last_success(pages)).filter(F.col("p1_json") & (F.col("p1_status") == "ok"))
+    v = verdicts(searches, successes).filter(F.col("p1_json") & (F.col("p1_status") == "ok"))
     return v.select("search_id", F.explode(F.sequence(F.lit(1), F.col("n_pages"))).alias("page"), "page_size")
 
 
@@ -123,9 +126,9 @@ def failures_of(v: DataFrame) -> DataFrame:
     return v.filter(F.col("reason").isNotNull()).select("search_id", "term", "reason", "failed_page")
 
 
-def failed_searches(searches: DataFrame, pages: DataFrame) -> DataFrame:
+def failed_searches(searches: DataFrame, successes: DataFrame) -> DataFrame:
     """Searches that land nothing, with the first reason and page of failure."""
-    return failures_of(verdicts(searches, last_success(pages)))
+    return failures_of(verdicts(searches, successes))
 
 
 def plan_of(v: DataFrame) -> DataFrame:
@@ -133,8 +136,8 @@ def plan_of(v: DataFrame) -> DataFrame:
     return v.filter(F.col("reason").isNull()).select("search_id", "term", "page_size", "requested_at", "p1_pages", "n_pages")
 
 
-def landing_plan(searches: DataFrame, pages: DataFrame) -> DataFrame:
-    return plan_of(verdicts(searches, last_success(pages)))
+def landing_plan(searches: DataFrame, successes: DataFrame) -> DataFrame:
+    return plan_of(verdicts(searches, successes))
 
 
 def pages_of(plan: DataFrame, successes: DataFrame) -> DataFrame:
@@ -143,9 +146,8 @@ def pages_of(plan: DataFrame, successes: DataFrame) -> DataFrame:
     return decoded.join(plan, "search_id").filter(F.col("page") <= F.col("n_pages"))
 
 
-def landing_pages(searches: DataFrame, pages: DataFrame) -> DataFrame:
+def landing_pages(searches: DataFrame, successes: DataFrame) -> DataFrame:
     """Decoded pages 1..N of every search that lands, with the search's plan columns."""
-    successes = last_success(pages)
     return pages_of(plan_of(verdicts(searches, successes)), successes)
 
 
@@ -164,9 +166,9 @@ def items_of(landing: DataFrame) -> DataFrame:
     return items.withColumn("position", F.col("position").cast("int")).withColumn("ordinal", ordinal)
 
 
-def merged_items(searches: DataFrame, pages: DataFrame) -> DataFrame:
+def merged_items(searches: DataFrame, successes: DataFrame) -> DataFrame:
     """Result items of every landing search in page order, repeats kept."""
-    return items_of(landing_pages(searches, pages))
+    return items_of(landing_pages(searches, successes))
 
 
 def hosted_flag(text: Column) -> Column:
@@ -223,9 +225,8 @@ def flatten(items: DataFrame, searches: DataFrame, after: Column) -> DataFrame:
     )
 
 
-def fetch_summary(searches: DataFrame, pages: DataFrame) -> DataFrame:
+def fetch_summary(searches: DataFrame, successes: DataFrame) -> DataFrame:
     """One row per search: page 1's status and count, pages fetched and succeeded, rows landed."""
-    successes = last_success(pages)
     v = verdicts(searches, successes)
     status = F.when(F.col("p1_json"), F.col("p1_status"))
     ok = F.coalesce(status == "ok", F.lit(False))
@@ -279,9 +280,9 @@ def retry_stats(searches: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def short_pages(searches: DataFrame, pages: DataFrame) -> DataFrame:
+def short_pages(searches: DataFrame, successes: DataFrame) -> DataFrame:
     """Non-final pages of landing searches that returned fewer results than the page size."""
-    lp = landing_pages(searches, pages).filter(F.col("page") < F.col("n_pages"))
+    lp = landing_pages(searches, successes).filter(F.col("page") < F.col("n_pages"))
     got = F.when(F.col("status") == "ok", F.coalesce(F.size("results"), F.lit(0))).otherwise(F.lit(0))
     out = lp.select("search_id", "page", F.col("page_size").alias("expected"), got.cast("int").alias("got"))
     return out.filter(F.col("got") < F.col("expected"))
@@ -296,11 +297,11 @@ def lookback_window(searches: DataFrame) -> DataFrame:
     return out.select("search_id", "from_date", "to_date", valid.alias("valid"), days.cast("int").alias("days"))
 
 
-def coverage_gaps(searches: DataFrame, pages: DataFrame) -> DataFrame:
+def coverage_gaps(searches: DataFrame, successes: DataFrame) -> DataFrame:
     """Per normalised term, runs of days inside its covered period that no landing search covered."""
     from inkwell.functions.text import normalize_term
 
-    landed_ids = landing_plan(searches, pages).select("search_id")
+    landed_ids = landing_plan(searches, successes).select("search_id")
     ranges = lookback_window(searches).filter("valid").join(landed_ids, "search_id")
     ranges = ranges.join(searches.select("search_id", normalize_term("term").alias("term")), "search_id")
     covered = ranges.select("term", F.explode(F.sequence("from_date", "to_date")).alias("day")).distinct()

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from inkwell.operators import marts, quality, refine
 from inkwell.operators.refine import non_empty
 from inkwell.plans import storage
+from inkwell.plans.lasting import next_version
 from inkwell.schemas import ARTICLE, CONTENT, DAILY_COUNTS, DIM_PILLAR, DIM_SECTION
 
 
@@ -69,31 +70,46 @@ class ArticleTables:
 
 
 def write_bronze(tables: ArticleTables, root: str) -> DataFrame:
-    return storage.store_by_day(tables.bronze, f"{root}/tb_bronze", ARTICLE)
+    path = next_version(tables.bronze.sparkSession, f"{root}/tb_bronze")
+    return storage.store_by_day(tables.bronze, path, ARTICLE)
 
 
 def write_silver(tables: ArticleTables, root: str) -> DataFrame:
-    return storage.store_by_day(tables.silver, f"{root}/tb_silver", ARTICLE)
+    path = next_version(tables.silver.sparkSession, f"{root}/tb_silver")
+    return storage.store_by_day(tables.silver, path, ARTICLE)
+
+
+def write_content(tables: ArticleTables, root: str) -> DataFrame:
+    path = next_version(tables.content.sparkSession, f"{root}/tb_content")
+    return storage.store_by_day(tables.content, path, CONTENT)
+
+
+def write_daily_counts(tables: ArticleTables, root: str) -> DataFrame:
+    path = next_version(tables.daily_counts.sparkSession, f"{root}/tb_news_qty")
+    return storage.store_by_day(tables.daily_counts, path, DAILY_COUNTS, key=None)
+
+
+def write_dimension(dim: DataFrame, root: str, name: str) -> DataFrame:
+    """Replaces `dim_section` or `dim_pillar`, sorted by its key."""
+    key, schema = {"dim_section": ("section_id", DIM_SECTION), "dim_pillar": ("pillar_id", DIM_PILLAR)}[name]
+    path = next_version(dim.sparkSession, f"{root}/tb_{name}")
+    storage.write_table(dim, path, cluster_by=[key])
+    return storage.read_table(dim.sparkSession, path, schema)
 
 
 def write_gold(stored_silver: DataFrame, root: str) -> ArticleTables:
-    """Writes the four consumers of a stored silver table; returns them read back."""
-    spark = stored_silver.sparkSession
+    """Replaces the four consumers of a stored silver table; returns them read back."""
     src = ArticleTables(raw=None, silver_override=stored_silver)
-    counts = storage.store_by_day(src.daily_counts, f"{root}/tb_news_qty", DAILY_COUNTS, key=None)
-    content = storage.store_by_day(src.content, f"{root}/tb_content", CONTENT)
-    storage.write_table(src.dim_section, f"{root}/tb_dim_section", cluster_by=["section_id"])
-    storage.write_table(src.dim_pillar, f"{root}/tb_dim_pillar", cluster_by=["pillar_id"])
     out = ArticleTables(raw=None, silver_override=stored_silver)
-    out.__dict__["daily_counts"] = counts
-    out.__dict__["content"] = content
-    out.__dict__["dim_section"] = storage.read_table(spark, f"{root}/tb_dim_section", DIM_SECTION)
-    out.__dict__["dim_pillar"] = storage.read_table(spark, f"{root}/tb_dim_pillar", DIM_PILLAR)
+    out.__dict__["daily_counts"] = write_daily_counts(src, root)
+    out.__dict__["content"] = write_content(src, root)
+    out.__dict__["dim_section"] = write_dimension(src.dim_section, root, "dim_section")
+    out.__dict__["dim_pillar"] = write_dimension(src.dim_pillar, root, "dim_pillar")
     return out
 
 
 def write_report(report: DataFrame, root: str) -> DataFrame:
     """Stores a quality report in the tables' own assertions namespace."""
-    path = f"{root}/assertions/quality_report"
-    report.coalesce(1).write.mode("overwrite").parquet(path)
+    path = next_version(report.sparkSession, f"{root}/assertions/quality_report")
+    report.coalesce(1).write.parquet(path)
     return report.sparkSession.read.parquet(path)

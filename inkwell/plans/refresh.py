@@ -10,52 +10,29 @@ overwriting only the changed days can then also empty a day.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkwell.functions.instants import month_start
 from inkwell.operators import marts, quality
 from inkwell.operators.refine import bronze as to_bronze
 from inkwell.operators.refine import silver as to_silver
 from inkwell.plans import articles, storage
 from inkwell.plans.articles import ArticleTables
+from inkwell.plans.lasting import RefreshRunning, current_version, exclusive
 from inkwell.schemas import ARTICLE, DAILY_COUNTS, LANDED, RAW
+from inkwell.sources.tables import landing_date
 
-
-class RefreshRunning(RuntimeError):
-    """Another refresh holds the lock of the same table root."""
-
-
-@contextmanager
-def exclusive(root: str) -> Iterator[None]:
-    """Holds the refresh lock of a table root for the duration of a run.
-
-    On a locally mounted root the lock is a directory created atomically;
-    object stores rely on the scheduler running one refresh at a time.
-    """
-    local = root.startswith("file:") or "://" not in root
-    lock = root.removeprefix("file:") + "/_refresh.lock"
-    if local:
-        os.makedirs(os.path.dirname(lock), exist_ok=True)
-        try:
-            os.mkdir(lock)
-        except FileExistsError as exc:
-            raise RefreshRunning(f"a refresh of {root} is already running") from exc
-    try:
-        yield
-    finally:
-        if local:
-            os.rmdir(lock)
+REPLAYED = "landing_month DATE, table_name STRING, row_count LONG"
 
 
 @dataclass
 class RefreshResult:
+    batch: DataFrame
     counts: DataFrame
     report: DataFrame
     failed_rules: list[str]
@@ -72,12 +49,11 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def rebuild(raw: DataFrame, root: str) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Replaces the six derived tables under `root` from raw; returns them and the rule report."""
-    stored_bronze = storage.store_by_day(to_bronze(raw), f"{root}/tb_bronze", ARTICLE)
-    stored_silver = storage.store_by_day(to_silver(stored_bronze), f"{root}/tb_silver", ARTICLE)
+def rebuild(raw: DataFrame, root: str) -> tuple[dict[str, DataFrame], ArticleTables]:
+    """Replaces the six derived tables under `root` from raw; returns them by name and as a family."""
+    stored_bronze = articles.write_bronze(ArticleTables(raw), root)
+    stored_silver = articles.write_silver(ArticleTables(None, to_silver(stored_bronze)), root)
     gold = articles.write_gold(stored_silver, root)
-    report = articles.write_report(gold.quality_report(), root)
     tables = {
         "tb_bronze": stored_bronze,
         "tb_silver": stored_silver,
@@ -86,7 +62,27 @@ def rebuild(raw: DataFrame, root: str) -> tuple[dict[str, DataFrame], DataFrame]
         "tb_dim_section": gold.dim_section,
         "tb_dim_pillar": gold.dim_pillar,
     }
-    return tables, report
+    return tables, gold
+
+
+def replay(raw: DataFrame, root: str, log: str) -> DataFrame:
+    """Rebuilds the tables under `root` month by month, each time from all that had landed by then.
+
+    Rows without a readable landing date take part in every refresh. Row
+    counts are stored in `log` after each refresh and returned: one row per
+    landing month and table.
+    """
+    spark = raw.sparkSession
+    landed_on = landing_date()
+    months = [r.month for r in raw.select(month_start(landed_on).alias("month")).distinct().collect() if r.month]
+    spark.createDataFrame([], REPLAYED).write.parquet(log)
+    with exclusive(spark, root):
+        for month in sorted(months):
+            landed_by_then = F.coalesce(month_start(landed_on) <= F.lit(month), F.lit(True))
+            tables, _ = rebuild(raw.filter(landed_by_then), root)
+            counted = row_counts(tables).withColumn("landing_month", F.lit(month))
+            counted.select("landing_month", "table_name", "row_count").write.mode("append").parquet(log)
+    return spark.read.schema(REPLAYED).parquet(log)
 
 
 def run(
@@ -106,11 +102,12 @@ def run(
     """
     from inkwell.jobs.searches import ingest
 
-    with exclusive(root):
-        batch = ingest(spark, searches, pages, earlier, f"{root}/batch", day)
+    with exclusive(spark, root):
+        batch = ingest(spark, searches, pages, earlier, storage.new_workspace(spark, "batch"), day)
         landed_now = batch.select(*RAW.fieldNames()).withColumn("_landing", F.lit(f"parquet-{day.isoformat()}"))
         raw = earlier.select(*LANDED.fieldNames()).unionByName(landed_now)
-        tables, report = rebuild(raw, root)
+        tables, gold = rebuild(raw, root)
+        report = articles.write_report(gold.quality_report(), root)
         counts = row_counts({"tb_raw": raw, **tables})
         failed = quality.failed_rules(report)
         status = "failed" if failed else "succeeded"
@@ -121,7 +118,7 @@ def run(
         record.write.mode("append").parquet(f"{root}/runs")
     if failed and fail_on_check:
         raise quality.QualityFailure(failed)
-    return RefreshResult(counts, report, failed)
+    return RefreshResult(batch, counts, report, failed)
 
 
 def upsert_counts_by_day(old_counts: DataFrame, new_counts: DataFrame) -> DataFrame:
@@ -153,22 +150,14 @@ def merge_landings(prior_silver: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def publish_silver(df: DataFrame, root: str) -> DataFrame:
-    """Writes a new silver version under its own folder, then points readers at it.
-
-    Readers follow `<root>/tb_silver/_current`, a one-row table naming the
-    newest complete version, so no reader ever sees a half-written merge and
-    an article that moved day leaves nothing in its old day's folder.
-    """
-    spark = df.sparkSession
-    version = f"{root}/tb_silver/v-{uuid.uuid4().hex}"
-    stored = storage.store_by_day(df, version, ARTICLE)
-    spark.createDataFrame([(version,)], "path STRING").write.mode("overwrite").parquet(f"{root}/tb_silver/_current")
-    return stored
+    """Replaces silver as a whole, so an article that moved day leaves nothing in its old day's folder."""
+    return articles.write_silver(ArticleTables(None, df), root)
 
 
 def current_silver(spark: SparkSession, root: str) -> DataFrame:
-    path = spark.read.parquet(f"{root}/tb_silver/_current").first()["path"]
-    return storage.read_by_day(spark, path, ARTICLE)
+    """The newest complete silver table under `root`."""
+    path = current_version(spark, f"{root}/tb_silver")
+    return spark.createDataFrame([], ARTICLE) if path is None else storage.read_by_day(spark, path, ARTICLE)
 
 
 def backfill_days(silver: DataFrame, path: str, lo: dt.date, hi: dt.date) -> DataFrame:
@@ -185,6 +174,7 @@ def backfill_days(silver: DataFrame, path: str, lo: dt.date, hi: dt.date) -> Dat
 __all__ = [
     "ArticleTables",
     "RefreshResult",
+    "RefreshRunning",
     "backfill_days",
     "current_silver",
     "merge_landings",

@@ -49,6 +49,12 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Writes an intermediate result to a new folder and reads it back, so that later steps don't compute it again."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table(
     df: DataFrame,
     path: str,

@@ -104,7 +104,7 @@ class PageStream:
         if latest is not None:
             pages = self.pages(spark, latest)
             reported = self.failures(spark).select("search_id")
-            rest = P.failed_searches(self.searches, pages).join(reported, "search_id", "left_anti")
+            rest = P.failed_searches(self.searches, P.last_success(pages)).join(reported, "search_id", "left_anti")
             rest.write.mode("overwrite").parquet(f"{self.root}/failed/batch_id={latest + 1}")
         return self.failures(spark)
 
