@@ -75,6 +75,14 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS, crowded
     return pairs.distinct()
 
 
+def _linked(fingerprints: DataFrame, max_bits: int) -> DataFrame:
+    """Adds `component`, the smallest fingerprint reachable over links, to rows of distinct `fingerprint`."""
+    members = connected_components(fingerprint_links(fingerprints, max_bits)).withColumnRenamed("node", "fingerprint")
+    return fingerprints.join(members, "fingerprint", "left").withColumn(
+        "component", F.coalesce("component", "fingerprint")
+    )
+
+
 def near_copy_groups(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -94,30 +102,39 @@ def near_copy_groups(
         F.col(doc_id).alias("doc_id"), fingerprint_column(F.col(text), shingle_words).alias("fingerprint")
     ).checkpoint()
     distinct = stored.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    links = fingerprint_links(distinct, max_bits)
-    members = connected_components(links).withColumnRenamed("node", "fingerprint")
-    grouped = distinct.join(members, "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint")
-    )
+    grouped = _linked(distinct, max_bits)
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = grouped.join(smallest, "component").select("fingerprint", "component_id")
     return stored.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+def drop_near_copies(
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
+    max_bits: int = MAX_BITS,
+) -> DataFrame:
     """The documents without their near copies: one row of each group stays, that of the smallest id.
 
-    Where that id is repeated or null, one of its rows stays.
+    Groups follow from the texts alone. Rows are told apart by id and text
+    digest, so null and repeated ids cost no document that has no near copy.
     """
-    groups = near_copy_groups(docs, doc_id, text, **options)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = first.groupBy(F.col("doc_id").alias("_kept")).agg(F.count(F.lit(1)).alias("_rows")).checkpoint()
-    same = docs[doc_id].eqNullSafe(F.col("_kept"))
-    once = docs.join(kept.filter("_rows = 1"), same, "left_semi")
+    shared_dir(docs.sparkSession)
+    keyed = docs.withColumn("_digest", F.md5(F.col(text)))
+    fingerprint = fingerprint_column(F.col(text), shingle_words).alias("fingerprint")
+    stored = keyed.select(F.col(doc_id).alias("_id"), F.col("_digest").alias("_text"), fingerprint).checkpoint()
+    row = F.struct(F.col("_id").isNull().alias("unnamed"), "_id", "_text")  # null ids come last
+    firsts = stored.groupBy("fingerprint").agg(F.min(row).alias("first"))
+    chosen = _linked(firsts, max_bits).groupBy("component").agg(F.min("first").alias("first")).select("first.*")
+    same_row = stored["_id"].eqNullSafe(chosen["_id"]) & stored["_text"].eqNullSafe(chosen["_text"])
+    kept = stored.join(chosen, same_row, "left_semi").groupBy("_id", "_text").agg(F.count(F.lit(1)).alias("_rows")).checkpoint()
+    same = keyed[doc_id].eqNullSafe(F.col("_id")) & F.col("_digest").eqNullSafe(F.col("_text"))
+    once = keyed.join(kept.filter("_rows = 1"), same, "left_semi")
     repeated = kept.filter("_rows > 1")
-    if repeated.isEmpty():
-        return once
-    return once.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates([doc_id]))
+    if not repeated.isEmpty():
+        once = once.unionByName(keyed.join(repeated, same, "left_semi").dropDuplicates([doc_id, "_digest"]))
+    return once.drop("_digest")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
