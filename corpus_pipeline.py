@@ -32,7 +32,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document's place in a training batch."""
+    """Each document's tokens and their place in a training batch."""
     return pack_documents(docs)
 
 

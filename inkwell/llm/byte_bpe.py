@@ -13,9 +13,11 @@ import base64
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -81,17 +83,29 @@ def shared_bpe(ranks: bytes) -> ByteBpe:
     return ByteBpe(ranks)
 
 
-def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """`doc_id` and `ids` (array of int) of every document. Null and empty texts have no ids."""
+def encode_documents(
+    docs: DataFrame,
+    tokenizer_dir: str | None = None,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    ending: Sequence[int] = (),
+) -> DataFrame:
+    """`doc_id` and `ids` (array of int) of every document, `ending` last. Null and empty texts have no other ids."""
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_dir))
+    last = array("i", ending)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = shared_bpe(ranks.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                ids = pa.array([bpe.encode(t.as_py()) for t in part.column(1)], pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
+                ids, ends = array("i"), [0]  # one flat array, far faster to hand over than nested lists
+                for t in part.column(1):
+                    ids.fromlist(bpe.encode(t.as_py()))
+                    ids.extend(last)
+                    ends.append(len(ids))
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.asarray(ids, np.int32)))
+                yield pa.RecordBatch.from_arrays([part.column(0), lists], ["doc_id", "ids"])
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     return rows.mapInArrow(encode, "doc_id long, ids array<int>")

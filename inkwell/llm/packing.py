@@ -9,16 +9,16 @@ allows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkwell.llm.byte_bpe import read_ranks, shared_bpe
+from inkwell.llm.byte_bpe import encode_documents, read_ranks
 from inkwell.llm.numbering import with_slots
 from inkwell.llm.tables import read_corpus
+from inkwell.plans.storage import new_workspace, stored
 
 #: Longest sequence, in tokens; longer documents become several sequences.
 MAX_TOKENS = 4096
@@ -59,20 +59,6 @@ def best_boundaries(lengths: Sequence[int], counts: Sequence[int], buckets: int
     return boundaries[::-1]
 
 
-def token_counts(docs: DataFrame, tokenizer_dir: str | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """`doc_id` and `n_tokens` of every document, an end token included."""
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_dir))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = shared_bpe(ranks.value)
-        for batch in batches:
-            counts = pa.array([len(bpe.encode(t.as_py())) + 1 for t in batch.column(1)], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), counts], ["doc_id", "n_tokens"])
-
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    return rows.mapInArrow(count, "doc_id long, n_tokens long")
-
-
 def _boundary(length: Column, boundaries: Sequence[int]) -> Column:
     return F.array_min(F.filter(F.lit([int(b) for b in boundaries]), lambda b: b >= length))
 
@@ -108,11 +94,33 @@ def pack(
     )
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The sequences of all documents in their batches. Null and empty texts are sequences of one end token."""
-    return pack(token_counts(docs, tokenizer_dir))
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_dir: str | None = None,
+    max_tokens: int = MAX_TOKENS,
+    buckets: int = BUCKETS,
+    batch_tokens: int = BATCH_TOKENS,
+) -> DataFrame:
+    """The sequences of all documents in their batches: the columns of `pack` and `ids`, the sequence's tokens.
+
+    Every document ends with the id that follows the tokenizer's last one, so
+    null and empty texts are sequences of that id alone. `ids` holds no padding.
+    """
+    end = read_ranks(tokenizer_dir).count(b"\n")
+    # Ids may be null or repeated, so each document gets a number, fixed by storing it with the tokens.
+    encoded = encode_documents(docs, tokenizer_dir, ending=[end]).select(
+        F.monotonically_increasing_id().alias("number"), "doc_id", F.size("ids").alias("n_tokens"), "ids"
+    )
+    texts = stored(encoded, f"{new_workspace(docs.sparkSession, 'packing')}/tokens")
+    counts = texts.select(F.col("number").alias("doc_id"), "n_tokens")
+    plan = pack(counts, max_tokens, buckets, batch_tokens).withColumnRenamed("doc_id", "number")
+    ids = F.slice("ids", (F.col("start") + 1).cast("int"), F.col("n_tokens")).alias("ids")
+    # The plan is narrow: hashing it spares sorting all tokens.
+    return texts.drop("n_tokens").join(plan.hint("shuffle_hash"), "number").select(
+        "doc_id", "part", "start", "n_tokens", "bucket_tokens", "batch", "place", ids
+    )
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as padded training batches of 65,536 tokens."""
+    """The tokens of all documents in training batches of 65,536 tokens, padding included."""
     return pack_documents(read_corpus(spark, data_dir, "documents"))

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
-from inkwell.llm import neighbours, packing, sharding
+from inkwell.llm import byte_bpe, neighbours, packing, sharding
 
 
 def test_shards_are_gapless_and_grow_without_moves(spark):
@@ -68,6 +68,23 @@ def test_batches_hold_every_token_once(spark):
     assert packing.pack(frame.limit(0)).count() == 0
 
 
+def test_batches_carry_the_tokens_of_every_text(spark):
+    texts = ["the grey sea " * 50, None, "", "old mills", "quiet farms and a river", "old mills"]
+    docs = spark.createDataFrame(list(zip([1, 2, None, None, 3, 3], texts, strict=True)), "doc_id long, text string")
+    bpe = byte_bpe.ByteBpe(byte_bpe.read_ranks())
+    end = byte_bpe.read_ranks().count(b"\n")
+    read, batches = [], defaultdict(list)
+    for row in packing.pack_documents(docs, max_tokens=40, buckets=3, batch_tokens=80).collect():
+        assert len(row.ids) == row.n_tokens <= row.bucket_tokens
+        batches[row.bucket_tokens, row.batch].append(row.place)
+        read.append((row.doc_id, row.part, row.ids))
+    assert all(sorted(p) == list(range(len(p))) and len(p) * b <= 80 for (b, _), p in batches.items())
+    long = [i for _, _, ids in sorted(r for r in read if r[0] == 1) for i in ids]
+    assert long == [*bpe.encode(texts[0]), end]
+    short = sorted((str(i), [*bpe.encode(t), end]) for i, t in zip([2, None, None, 3, 3], texts[1:], strict=True))
+    assert sorted((str(i), ids) for i, _, ids in read if i != 1) == short
+
+
 def test_neighbours_reach_high_recall_and_exact_ties(spark):
     rng = np.random.default_rng(2)
     vectors = rng.standard_normal((3000, 16)).astype(np.float32)
