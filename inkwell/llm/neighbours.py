@@ -15,6 +15,7 @@ holds more than one shard and one block.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from inkwell.llm.tables import read_corpus
+from inkwell.plans import storage
 
 NEAREST = 10
 TREES = 48
@@ -91,15 +93,20 @@ def _search(group: pa.Table, nearest: int, trees: int, share: float) -> pa.Table
         ends = np.cumsum(np.bincount(member.ravel(), minlength=len(distinct)))
         # Of equal vectors only the smallest ids can be among the nearest; one more stands in for the query's own.
         copies = [ids[rows[by_vector[a:b]]][: nearest + 1] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+        # An id may have several vectors; more than this many always belong to more than `nearest` ids.
+        enough = nearest * int(np.unique(ids[rows], return_counts=True)[1].max())
         forest = PrefixForest(distinct, trees)
-        found = forest.candidates(vectors[queries], max(int(share * len(distinct)), 20 * nearest))
+        found = forest.candidates(vectors[queries], max(int(share * len(distinct)), trees * (enough + 1)))
         for query, near in zip(queries, found, strict=True):
             distance = np.sqrt(((distinct[near] - vectors[query]) ** 2).sum(axis=1))
-            if len(near) > nearest + 1:
-                near = near[keep := distance <= np.partition(distance, nearest)[nearest]]
+            if len(near) > enough + 1:
+                near = near[keep := distance <= np.partition(distance, enough)[enough]]
                 distance = distance[keep]
-            hits = [(d, i) for n, d in zip(near, distance, strict=True) for i in copies[n] if i != ids[query]]
-            out += [(ids[query], i, d) for d, i in sorted(hits)[:nearest]]
+            hits = sorted((d, i) for n, d in zip(near, distance, strict=True) for i in copies[n] if i != ids[query])
+            best = {}
+            for d, i in hits:
+                best.setdefault(i, d)
+            out += [(ids[query], i, d) for i, d in islice(best.items(), nearest)]
     columns = zip(*out, strict=True) if out else ((), (), ())
     types = (pa.int64(), pa.int64(), pa.float64())
     return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
@@ -125,14 +132,17 @@ def nearest_vectors(
     Returns `query_id`, `rank` from 1, `vec_id` and `score` (the distance).
     Ties go to the smaller id. Unusable vectors (see `usable`) and null ids
     take no part; vectors of different lengths never meet. Repeated rows count
-    as one candidate. With fewer candidates than `nearest`, all are returned.
+    as one candidate, and so does an id with several vectors, at its smallest
+    distance. With fewer candidates than `nearest`, all are returned.
     """
     rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).alias("vector"), is_query.alias("query"))
-    rows = rows.filter(F.col("vec_id").isNotNull() & usable(F.col("vector"))).withColumn("size", F.size("vector"))
+    rows = rows.filter(F.col("vec_id").isNotNull() & usable(F.col("vector")))
+    once = rows.groupBy("vec_id", "vector").agg(F.max("query").alias("query")).withColumn("size", F.size("vector"))
+    rows = storage.stored(once, f"{storage.new_workspace(vectors.sparkSession, 'neighbours')}/vectors")
     counts = rows.agg(F.count(F.lit(1)), F.count_if("query")).first()
     shards = max(LEAST_SHARDS, -(-counts[0] // SHARD_VECTORS))
     blocks = max(1, -(-counts[1] // BLOCK_QUERIES))
-    dealt = F.xxhash64("vec_id")
+    dealt = F.xxhash64("vec_id", "vector")
 
     def spread(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
@@ -145,7 +155,8 @@ def nearest_vectors(
 
     found = stored.unionByName(asked).groupBy("size", "shard", "block").applyInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    ranked = found.distinct().select("query_id", rank.alias("rank"), "vec_id", "score")
+    nearest_of_id = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+    ranked = nearest_of_id.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.filter(F.col("rank") <= nearest)
 
 

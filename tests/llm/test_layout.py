@@ -6,6 +6,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from inkwell.llm import byte_bpe, neighbours, packing, sharding
@@ -105,3 +106,19 @@ def test_neighbours_reach_high_recall_and_exact_ties(spark):
     assert hits / (10 * len(got)) >= 0.9
     assert [i for i, _ in got[1500]] == [7, *range(1000, 1009)]
     assert neighbours.nearest_vectors(frame.limit(0), F.lit(True)).count() == 0
+
+
+def test_repeated_rows_leave_room_for_other_neighbours(spark):
+    line = [(i, [1.0, float(i)]) for i in range(40)]
+    again = [(1, [1.0, 1.0])] * 20 + [(2, [1.0, 2.0 + i / 100]) for i in range(1, 30)]
+    frame = spark.createDataFrame(line + again, "vec_id long, embedding array<float>")
+    got = neighbours.nearest_vectors(frame, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id, r.score) for r in got] == [(i, i, float(i)) for i in range(1, 11)]
+
+
+def test_a_shard_finds_enough_ids_among_repeated_ones():
+    stored = [(1, [1.0, 1.0])] * 20 + [(2, [1.0, 2.0 + i / 100]) for i in range(30)] + [(i, [1.0, float(i)]) for i in range(3, 40)]
+    rows = [(0, [1.0, 0.0], True), *((i, v, False) for i, v in dict.fromkeys((i, tuple(v)) for i, v in stored))]
+    ids, vectors, asked = zip(*rows, strict=True)
+    found = neighbours._search(pa.table({"vec_id": ids, "vector": list(map(list, vectors)), "asked": asked}), 10, 48, 1.0)
+    assert found.column("vec_id").to_pylist() == list(range(1, 11))
