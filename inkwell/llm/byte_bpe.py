@@ -31,7 +31,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 PIECE_CHARS = 100_000
 LONG_BLANK = 2_000
 
-_LONG_BLANKS = re.compile(r"[ \t\n\r]{%d,}" % LONG_BLANK)
+#: What the split pattern takes for blanks: Python's are those and four control characters.
+_LONG_BLANKS = re.compile(r"[^\S\x1c-\x1f]{%d,}" % LONG_BLANK)
 _CUT = re.compile(r"(?<=\S)[ \t\n\r]")
 
 
@@ -54,8 +55,6 @@ class ByteBpe:
         text, ids, start = text or "", [], 0
         for run in _LONG_BLANKS.finditer(text) if len(text) >= LONG_BLANK else ():
             first, end = run.start(), run.end() - (run.end() < len(text))
-            if first and text[first - 1].isspace() or text[end : end + 2].isspace():
-                continue  # it is part of a longer run of mixed blanks
             ids += self._encode_words(text, start, first)
             ids += self._blanks.encode_ordinary(text[first:end])
             start = end

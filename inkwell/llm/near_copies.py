@@ -121,20 +121,24 @@ def drop_near_copies(
     digest, so null and repeated ids cost no document that has no near copy.
     """
     shared_dir(docs.sparkSession)
-    keyed = docs.withColumn("_digest", F.md5(F.col(text)))
-    fingerprint = fingerprint_column(F.col(text), shingle_words).alias("fingerprint")
-    stored = keyed.select(F.col(doc_id).alias("_id"), F.col("_digest").alias("_text"), fingerprint).checkpoint()
-    row = F.struct(F.col("_id").isNull().alias("unnamed"), "_id", "_text")  # null ids come last
-    firsts = stored.groupBy("fingerprint").agg(F.min(row).alias("first"))
-    chosen = _linked(firsts, max_bits).groupBy("component").agg(F.min("first").alias("first")).select("first.*")
-    same_row = stored["_id"].eqNullSafe(chosen["_id"]) & stored["_text"].eqNullSafe(chosen["_text"])
-    kept = stored.join(chosen, same_row, "left_semi").groupBy("_id", "_text").agg(F.count(F.lit(1)).alias("_rows")).checkpoint()
-    same = keyed[doc_id].eqNullSafe(F.col("_id")) & F.col("_digest").eqNullSafe(F.col("_text"))
-    once = keyed.join(kept.filter("_rows = 1"), same, "left_semi")
-    repeated = kept.filter("_rows > 1")
+    # The whole row is one column, so that its names can't clash with those used here.
+    row = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")
+    keyed = docs.select(row, F.col(doc_id).alias("id"), F.md5(F.col(text)).alias("digest"))
+    stored = docs.select(
+        F.col(doc_id).alias("id"), F.md5(F.col(text)).alias("digest"), fingerprint_column(F.col(text), shingle_words).alias("fingerprint")
+    ).checkpoint()
+    entry = F.struct(F.col("id").isNull().alias("unnamed"), "id", "digest")  # null ids come last
+    firsts = stored.groupBy("fingerprint").agg(F.min(entry).alias("first"))
+    chosen = _linked(firsts, max_bits).groupBy("component").agg(F.min("first").alias("first"))
+    chosen = chosen.select(F.col("first.id").alias("_id"), F.col("first.digest").alias("_digest"))
+    same = F.col("id").eqNullSafe(F.col("_id")) & F.col("digest").eqNullSafe(F.col("_digest"))
+    kept = stored.join(chosen, same, "left_semi").groupBy(F.col("id").alias("_id"), F.col("digest").alias("_digest"))
+    kept = kept.agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    once = keyed.join(kept.filter("n = 1"), same, "left_semi")
+    repeated = kept.filter("n > 1")
     if not repeated.isEmpty():
-        once = once.unionByName(keyed.join(repeated, same, "left_semi").dropDuplicates([doc_id, "_digest"]))
-    return once.drop("_digest")
+        once = once.unionByName(keyed.join(repeated, same, "left_semi").dropDuplicates(["id", "digest"]))
+    return once.select(*(F.col("row")[name].alias(name) for name in docs.columns))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,10 +33,8 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 #: How much likelier a token must be as a random string: e to this power.
 LEAST_RATIO = 12.0
-#: About so many documents serve as samples, chosen by a hash of their text.
-SAMPLE_DOCUMENTS = 1000
-#: Words taken from each of them.
-SAMPLE_WORDS = 200
+#: About so many different texts serve as samples, chosen by a hash.
+SAMPLE_TEXTS = 1000
 MARK = "[SECRET]"
 
 
@@ -47,7 +45,7 @@ class PairModels:
     ratios: tuple[float, ...]
 
     def ratio(self, token: Column) -> Column:
-        """The log-likelihood ratio of a token of characters of the alphabet."""
+        """The greatest log-likelihood ratio of any stretch of a token, so that a key at the end of a path counts in full."""
         # One text literal, folded to an array when the query is planned, instead of thousands of literals.
         table = F.split(F.lit(",".join(map(str, self.ratios))), ",").cast("array<double>")
         size = len(ALPHABET)
@@ -55,21 +53,26 @@ class PairModels:
 
         def step(state: Column, place: Column) -> Column:
             pair = F.when(state["last"] >= 0, F.get(table, state["last"] * size + place)).otherwise(0.0)
-            return F.struct(place.alias("last"), (state["sum"] + pair).alias("sum"))
+            total = F.greatest(state["sum"] + pair, F.lit(0.0))
+            return F.struct(place.alias("last"), total.alias("sum"), F.greatest(state["best"], total).alias("best"))
 
-        start = F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("sum"))
-        return F.aggregate(F.filter(places, lambda p: p >= 0), start, step, lambda state: state["sum"])
+        start = F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("best"))
+        return F.aggregate(F.filter(places, lambda p: p >= 0), start, step, lambda state: state["best"])
 
 
-def labelled_strings(docs: DataFrame, text: str = "text", documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """`value` and `random` (boolean) of sample strings from about `documents` of the texts."""
-    step = max(1, docs.count() // documents)
-    chosen = docs.select(F.col(text).alias("text")).filter(F.pmod(F.xxhash64("text"), F.lit(step)) == 0)
+def labelled_strings(docs: DataFrame, text: str = "text", texts: int = SAMPLE_TEXTS) -> DataFrame:
+    """`value` and `random` (boolean) of sample strings: a few per text, and all words, of about `texts` texts.
+
+    Copies of a text count once.
+    """
+    hashed = docs.select(F.col(text).alias("text"), F.xxhash64(F.col(text)).alias("key"))
+    step = max(1, hashed.select("key").distinct().count() // texts)
+    chosen = hashed.filter(F.pmod("key", F.lit(step)) == 0).groupBy("key").agg(F.first("text").alias("text"))
     digest = F.sha2("text", 512)
     base64 = F.base64(F.unhex(digest))
     upper = F.upper(F.regexp_replace(base64, "[+/=]", ""))
     random = chosen.select(F.explode(F.array(digest, base64, upper)).alias("value"), F.lit(True).alias("random"))
-    words = chosen.select(F.slice(F.regexp_extract_all("text", F.lit(r"[A-Za-z]{4,}"), F.lit(0)), 1, SAMPLE_WORDS).alias("words"))
+    words = chosen.select(F.regexp_extract_all("text", F.lit(r"[A-Za-z]{4,}"), F.lit(0)).alias("words"))
     joints = F.array(F.lit("_"), F.lit("-"), F.lit(""))
     names = F.transform("words", lambda w, i: F.concat(w, F.get(joints, i % 3), F.coalesce(F.get("words", i + 1), F.lit(""))))
     ordinary = words.select(F.explode(names).alias("value"), F.lit(False).alias("random"))

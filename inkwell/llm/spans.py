@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BEFORE_CHARS = 24
+#: Matches handled at once. Appending to one array for all would take time with the square of their number.
+TOGETHER = 256
 SPAN = "struct<start:int,end:int,value:string,before:string>"
 
 
@@ -19,13 +21,13 @@ def find_spans(text: Column, pattern: str) -> Column:
     """All leftmost non-overlapping matches of `pattern` in `text`, in order.
 
     The text between matches tells where each one starts, so the positions are
-    running sums of lengths. Texts without a match are only searched once.
+    running sums of lengths: first of whole pieces of the list of matches, then
+    inside each piece. Texts without a match are only searched once.
     """
     none = F.array().cast(f"array<{SPAN}>")
     parts = F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value")
     )
-    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
 
     def step(state: Column, part: Column) -> Column:
         first = state["at"] + F.length(part["gap"])
@@ -34,8 +36,27 @@ def find_spans(text: Column, pattern: str) -> Column:
         span = F.struct(first.alias("start"), end.alias("end"), part["value"].alias("value"), before.alias("before"))
         return F.struct(end.alias("at"), F.array_append(state["found"], span).alias("found"))
 
-    found = F.aggregate(parts, start, step, lambda state: F.filter(state["found"], lambda s: s["value"].isNotNull()))
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    def length(piece: Column) -> Column:
+        return F.aggregate(piece, F.lit(0), lambda n, p: n + F.length(p["gap"]) + F.coalesce(F.length(p["value"]), F.lit(0)))
+
+    def place(state: Column, piece: Column) -> Column:
+        begun = F.struct(state["at"].alias("at"), piece.alias("parts"))
+        return F.struct((state["at"] + length(piece)).alias("at"), F.array_append(state["pieces"], begun).alias("pieces"))
+
+    pieces = F.transform(
+        F.sequence(F.lit(1), F.size(parts), F.lit(TOGETHER)), lambda first: F.slice(parts, first, F.lit(TOGETHER))
+    )
+    nothing = F.array().cast("array<struct<at:int,parts:array<struct<gap:string,value:string>>>>")
+    begun = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), nothing.alias("pieces")), place, lambda s: s["pieces"])
+    spans = F.flatten(
+        F.transform(
+            begun,
+            lambda piece: F.aggregate(
+                piece["parts"], F.struct(piece["at"].alias("at"), none.alias("found")), step, lambda state: state["found"]
+            ),
+        )
+    )
+    return F.when(text.rlike(pattern), F.filter(spans, lambda s: s["value"].isNotNull())).otherwise(none)
 
 
 def of_kind(spans: Column, kind: str, order: int) -> Column:
@@ -61,6 +82,28 @@ def overlaps(span: Column, others: Column) -> Column:
     return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
 
 
+def _up_to(values: Column, most: Column) -> Column:
+    """How many of the sorted `values` don't exceed `most`, found by halving."""
+    steps = F.lit([1 << k for k in range(30, -1, -1)])
+
+    def step(count: Column, more: Column) -> Column:
+        inside = (count + more <= F.size(values)) & (F.get(values, count + more - 1) <= most)
+        return F.when(inside, count + more).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), step)
+
+
+def edges(spans: Column) -> Column:
+    """The sorted starts and ends of spans, for `touches`."""
+    starts, ends = F.transform(spans, lambda s: s["start"]), F.transform(spans, lambda s: s["end"])
+    return F.struct(F.array_sort(starts).alias("starts"), F.array_sort(ends).alias("ends"))
+
+
+def touches(span: Column, others: Column) -> Column:
+    """Whether a span overlaps any of those whose `edges` are given: more of them start before its end than end before it."""
+    return _up_to(others["starts"], span["end"] - 1) > _up_to(others["ends"], span["start"])
+
+
 def counted(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
 
