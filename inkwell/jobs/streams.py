@@ -82,4 +82,4 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     searches = read_input(spark, data_dir, "searches")
     after = newest_stamp(landed(spark, data_dir), searches)
     state = ingest_stream(spark, searches, f"{root}/responses", after, f"{root}/state", max_files=2)
-    return state.records(spark).drop("batch_id")
+    return state.records(spark)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from inkwell.functions.instants import utc_iso_text
-from inkwell.operators.ranking import global_ordinal
-from inkwell.schemas import ENVELOPE, ITEM_FIELDS
+from inkwell.operators.ranking import earlier_total
+from inkwell.schemas import BATCH_RECORD, ENVELOPE, ITEM_FIELDS
 
 PAGE_KEY = ["search_id", "page", "attempt"]
 
@@ -186,32 +186,11 @@ def run_id(search_id: Column, requested_at: Column) -> Column:
     )
 
 
-# Width of one search's slot of ingestion stamps, in microseconds: a search may
-# land up to this many items, spaced one microsecond apart.
-SLOT_MICROS = 1_000_000
-
-
-def flatten(items: DataFrame, searches: DataFrame, after: Column) -> DataFrame:
-    """Flat raw records with lineage from merged items.
-
-    `after` is an instant every stamp must exceed (the newest stamp already
-    landed). Stamps increase with (requested_at, page, position): every search
-    of `searches` owns a slot after `after` by its request order, and items
-    sit one microsecond apart by ordinal inside it. Slots depend only on the
-    searches table, so a batch and a stream over the same pages agree.
-    """
-    # One ordinal per search, numbered across range partitions of the searches table.
-    slots = global_ordinal(searches.select("search_id", "requested_at"), ["requested_at", "search_id"], "_slot")
-    slots = slots.select("search_id", "_slot")
-    base = F.unix_micros(after) + F.lit(1_000_000)
-    stamped = items.join(slots, "search_id")
-    ordinal = F.when(
-        F.col("ordinal") < SLOT_MICROS, F.col("ordinal")
-    ).otherwise(F.raise_error(F.lit("a search holds more items than its stamp slot")).cast("long"))
-    stamp = F.timestamp_micros(base + (F.col("_slot") - 1) * F.lit(SLOT_MICROS) + ordinal)
+def records_of(items: DataFrame) -> DataFrame:
+    """Flat raw records from merged items, with their run id and search term but no ingestion stamp yet."""
     fields = {raw: F.col(f"item.{api}") for api, raw in ITEM_FIELDS.items()}
     fields["is_hosted"] = hosted_flag(F.col("item.isHosted"))
-    return stamped.select(
+    return items.select(
         "search_id",
         "page",
         "position",
@@ -219,12 +198,35 @@ def flatten(items: DataFrame, searches: DataFrame, after: Column) -> DataFrame:
             "id", "type", "section_id", "section_name", "published_at", "title", "web_url", "api_url",
             "is_hosted", "pillar_id", "pillar_name",
         )],
-        utc_iso_text(stamp).alias("_ingested_at_utc"),
         run_id(F.col("search_id"), F.col("requested_at")).alias("_run_id"),
         F.col("term").alias("_search_term"),
     )
 
 
+def room_of(landing: DataFrame) -> DataFrame:
+    """Per landing search: its pages, and the most item places that any of them takes."""
+    places = F.greatest(F.col("page_size"), F.coalesce(F.size("results"), F.lit(0)), F.lit(1)).cast("long")
+    return landing.groupBy("search_id").agg(F.max(places).alias("places"), F.max("n_pages").alias("n_pages"))
+
+
+def stamped(records: DataFrame, searches: DataFrame, room: DataFrame, after: Column) -> DataFrame:
+    """Adds ingestion stamps to records, increasing with (requested_at, page, position).
+
+    `after` is an instant every stamp must exceed (the newest stamp already
+    landed). Searches take their turns after it by request order. Each gets as
+    many whole seconds as its item places (`room_of`) need at one microsecond
+    each, so no number of items is too large.
+    """
+    turns = searches.select("search_id", "requested_at").join(room, "search_id", "left")
+    micros = F.coalesce(F.col("places") * F.col("n_pages"), F.lit(1))
+    seconds = F.floor((micros + 999_999) / F.lit(1_000_000)).cast("long")
+    starts = earlier_total(turns, ["requested_at", "search_id"], seconds, "_start").select("search_id", "_start", "places")
+    place = (F.col("page").cast("long") - 1) * F.col("places") + F.col("position")
+    stamp = F.timestamp_micros(F.unix_micros(after) + (F.col("_start") + 1) * F.lit(1_000_000) + place)
+    timed = records.join(starts, "search_id").withColumn("_ingested_at_utc", utc_iso_text(stamp))
+    return timed.select(*BATCH_RECORD.fieldNames())
+
+
 def fetch_summary(searches: DataFrame, successes: DataFrame) -> DataFrame:
     """One row per search: page 1's status and count, pages fetched and succeeded, rows landed."""
     v = verdicts(searches, successes)

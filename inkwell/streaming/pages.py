@@ -1,38 +1,40 @@
 """Landing search results continuously as page responses arrive.
 
 Fetched page rows are read as a stream; the searches table is static. Every
-micro-batch stores its page rows under its batch id (a replay overwrites
-them), then decides searches against all pages received so far:
+micro-batch stores its decoded answers, then decides the searches that it has
+answers for, from all answers so far:
 
 * a search lands once page 1 and every page 1..N it requires have an HTTP 200
-  attempt with a valid JSON body; its records are emitted once, in the batch
-  that completed it, with the same stamps and run ids as a batch ingestion;
-* a failure is reported as soon as it is certain (page 1 not 'ok', or a
-  malformed body); pages that never arrive are reported as HTTP errors when
-  the stream is drained.
-
-A search's records are written with the batch that decided it, so restarting
-from the checkpoint neither loses nor repeats a search.
+  attempt with a valid JSON body;
+* a later answer may change or withdraw what landed, so each search's newest
+  decision counts and the records stored with it are its records;
+* while pages can still arrive no failure is certain, so failed searches are
+  reported when the stream is drained.
+
+All that a batch stores carries its id. A batch that is replayed after a stop
+writes the same folders again, so no search is lost or landed twice.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.operators import pages as P
-from inkwell.schemas import BATCH_RECORD, SEARCH_PAGES
-
-FAILURE = "search_id LONG, term STRING, reason STRING, failed_page INT"
+from inkwell.schemas import BATCH_RECORD, ENVELOPE, SEARCH_PAGES
 from inkwell.streaming.refresh import drain, start
 
+#: Answers are stored by a hash of their search, so a batch reads only the parts that hold its searches.
+PARTS = 16
 
-def _ddl(struct_text: str) -> str:
-    """'struct<a:bigint,b:string>' as 'a bigint, b string'."""
-    inner = struct_text[len("struct<"):-1]
-    return ", ".join(f.replace(":", " ", 1) for f in inner.split(","))
+RESULTS = ENVELOPE["response"].dataType["results"].dataType.simpleString()
+STATE = {
+    "answers": f"search_id LONG, page INT, attempt INT, is_json BOOLEAN, status STRING, pages INT, results {RESULTS}, part INT",
+    "decisions": "search_id LONG, reason STRING, failed_page INT, places LONG, n_pages INT",
+    "records": ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in BATCH_RECORD if f.name != "_ingested_at_utc"),
+}
 
 
 def read_page_stream(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
@@ -48,69 +50,70 @@ class PageStream:
 
     root: str
     searches: DataFrame
-    after: object
+    after: Column
 
-    def _table(self, spark: SparkSession, name: str, ddl: str) -> DataFrame:
-        """A state table stored by batch id, read with its declared schema."""
-        return spark.read.schema(f"{ddl}, batch_id LONG").parquet(f"{self.root}/{name}")
+    def _stored(self, spark: SparkSession, name: str) -> DataFrame:
+        """A state table with the id of the batch that wrote each row."""
+        return spark.read.schema(f"{STATE[name]}, batch_id LONG").parquet(f"{self.root}/{name}")
 
     def init(self, spark: SparkSession) -> None:
         """Creates the state folders unless a previous run left them (appending nothing keeps them)."""
-        for name, ddl in (
-            ("records", _ddl(BATCH_RECORD.simpleString())),
-            ("failed", FAILURE),
-            ("pages", _ddl(SEARCH_PAGES.simpleString())),
-        ):
+        for name, ddl in STATE.items():
             spark.createDataFrame([], ddl).write.mode("append").parquet(f"{self.root}/{name}")
 
-    def records(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        df = self._table(spark, "records", _ddl(BATCH_RECORD.simpleString()))
-        if before is not None:
-            df = df.filter(F.col("batch_id") < before)
-        return df
-
-    def failures(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        df = self._table(spark, "failed", FAILURE)
-        if before is not None:
-            df = df.filter(F.col("batch_id") < before)
-        return df
-
-    def pages(self, spark: SparkSession, through: int) -> DataFrame:
-        stored = self._table(spark, "pages", _ddl(SEARCH_PAGES.simpleString()))
-        return stored.filter(F.col("batch_id") <= through).drop("batch_id")
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{self.root}/pages/batch_id={batch_id}")
-        pages = self.pages(spark, batch_id)
-
-        successes = P.last_success(pages)
-        v = P.verdicts(self.searches, successes)
-        done = self.records(spark, before=batch_id).select("search_id").distinct()
-        plan = P.plan_of(v).join(done, "search_id", "left_anti")
-        items = P.items_of(P.pages_of(plan, successes))
-        records = P.flatten(items, self.searches, self.after).select(*BATCH_RECORD.fieldNames())
-        records.write.mode("overwrite").parquet(f"{self.root}/records/batch_id={batch_id}")
-
-        reported = self.failures(spark, before=batch_id).select("search_id")
-        certain = P.failures_of(v).filter(F.col("reason") != "http_error")
-        certain.join(reported, "search_id", "left_anti").write.mode("overwrite").parquet(
-            f"{self.root}/failed/batch_id={batch_id}"
+
+        def write(df: DataFrame, name: str, *by: str) -> None:
+            df.write.mode("overwrite").partitionBy(*by).parquet(f"{self.root}/{name}/batch_id={batch_id}")
+
+        part = F.pmod(F.xxhash64("search_id"), F.lit(PARTS)).cast("int")
+        write(P.last_success(batch).withColumn("part", part).repartition("part"), "answers", "part")
+        answers = self._stored(spark, "answers").filter(F.col("batch_id") <= batch_id)
+        new = answers.filter(F.col("batch_id") == batch_id).select("search_id", "part").distinct()
+        touched = [r.part for r in new.select("part").distinct().collect()]  # at most PARTS
+        known = answers.filter(F.col("part").isin(touched)).join(new.select("search_id"), "search_id", "left_semi")
+        # Of a page's answers the last attempt counts, whichever batch brought it.
+        answer = F.struct("attempt", "is_json", "status", "pages", "results")
+        newest = known.groupBy("search_id", "page").agg(F.max_by(answer, "attempt").alias("a")).select("search_id", "page", "a.*")
+
+        asked = self.searches.join(new.select("search_id"), "search_id", "left_semi")
+        verdicts = P.verdicts(asked, newest)
+        landing = P.pages_of(P.plan_of(verdicts), newest)
+        write(P.records_of(P.items_of(landing)), "records")
+        decided = verdicts.select("search_id", "reason", "failed_page").join(P.room_of(landing), "search_id", "left")
+        write(decided, "decisions")
+
+    def _decisions(self, spark: SparkSession) -> DataFrame:
+        """Each search's newest decision; searches without any answer have none."""
+        decision = F.struct("batch_id", "reason", "failed_page", "places", "n_pages")
+        return self._stored(spark, "decisions").groupBy("search_id").agg(F.max_by(decision, "batch_id").alias("d")).select("search_id", "d.*")
+
+    def records(self, spark: SparkSession) -> DataFrame:
+        """The records of all searches that land by the answers so far, stamped as one batch would stamp them."""
+        landed = self._decisions(spark).filter(F.col("reason").isNull())
+        records = self._stored(spark, "records").join(landed.select("search_id", "batch_id"), ["search_id", "batch_id"], "left_semi")
+        return P.stamped(records, self.searches, landed.select("search_id", "places", "n_pages"), self.after)
+
+    def failures(self, spark: SparkSession) -> DataFrame:
+        """Searches that don't land by the answers so far, with the first reason and page."""
+        decided = self.searches.select("search_id", "term").join(self._decisions(spark), "search_id", "left")
+        unanswered = F.col("batch_id").isNull()
+        return decided.filter(unanswered | F.col("reason").isNotNull()).select(
+            "search_id",
+            "term",
+            F.when(unanswered, F.lit("http_error")).otherwise(F.col("reason")).alias("reason"),
+            F.when(unanswered, F.lit(1)).otherwise(F.col("failed_page")).cast("int").alias("failed_page"),
         )
 
     def finish(self, spark: SparkSession) -> DataFrame:
-        """Reports the searches still undecided after all input as failed; returns every failure."""
-        latest = self._table(spark, "pages", _ddl(SEARCH_PAGES.simpleString())).agg(F.max("batch_id")).first()[0]
-        if latest is not None:
-            pages = self.pages(spark, latest)
-            reported = self.failures(spark).select("search_id")
-            rest = P.failed_searches(self.searches, P.last_success(pages)).join(reported, "search_id", "left_anti")
-            rest.write.mode("overwrite").parquet(f"{self.root}/failed/batch_id={latest + 1}")
-        return self.failures(spark)
+        """Reports, after all input, every search that failed."""
+        self.failures(spark).write.mode("overwrite").parquet(f"{self.root}/failed_searches")
+        return spark.read.parquet(f"{self.root}/failed_searches")
 
 
 def ingest_stream(
-    spark: SparkSession, searches: DataFrame, pages_base: str, after, root: str, once: bool = True,
+    spark: SparkSession, searches: DataFrame, pages_base: str, after: Column, root: str, once: bool = True,
     max_files: int | None = None,
 ) -> PageStream:
     state = PageStream(root, searches, after)
