@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from inkwell.jobs.articles import tables
-from inkwell.operators import learning, series
+from inkwell.operators import learning, related, series
 from inkwell.operators.similarity import near_duplicates
+from inkwell.plans.storage import shared_dir
 
 CLASSIFIER_CUTOFF = dt.date(2026, 6, 1)
 FORECAST_TRAIN = (dt.date(2026, 1, 1), dt.date(2026, 5, 31))
@@ -35,3 +37,9 @@ def daily_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topics of the current headlines, with their top words and the articles each dominates."""
     return learning.title_topics(tables(spark, data_dir).silver)
+
+
+def related_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five related articles for every current one, by their headlines."""
+    shared_dir(spark)
+    return related.related_articles(tables(spark, data_dir).current.filter(F.col("title").isNotNull()).select("id", "title"))
