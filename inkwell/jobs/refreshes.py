@@ -7,25 +7,29 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkwell.functions.instants import month_start
 from inkwell.jobs.articles import tables
-from inkwell.jobs.searches import writer_local_day
+from inkwell.jobs.searches import ingest, writer_local_day
 from inkwell.operators import marts
 from inkwell.operators import pages as P
 from inkwell.operators.archive import compact
 from inkwell.operators.withdrawals import withdrawn
 from inkwell.plans import articles, refresh, storage
+from inkwell.plans.incremental import REPORT, IncrementalTables
 from inkwell.plans.lasting import exclusive, next_version, table_root
 from inkwell.schemas import DAILY_COUNTS, LANDED
 from inkwell.sources.search_api import Transport, fetch_pages, recorded
-from inkwell.sources.tables import landed, read_input
+from inkwell.sources.tables import landed, landing_date, read_input, write_landing_zone
 
 BACKFILL_FROM = dt.date(2026, 2, 1)
 BACKFILL_TO = dt.date(2026, 2, 28)
 
 
-def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_refresh(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Lands the fetched batch, rebuilds the six tables and checks them; row count per table.
 
+    Give every run the same landing zone `base`, and what earlier runs fetched stays in the tables.
+
     A failed rule is recorded in the run log as a failed run; the counts of
     the written tables are still returned so the failure can be inspected.
     """
@@ -38,23 +42,27 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         root,
         writer_local_day(),
         fail_on_check=False,
+        base=base,
     )
     return result.counts
 
 
-def fetch_and_refresh(spark: SparkSession, data_dir: str, transport: Transport | None = None) -> DataFrame:
+def fetch_and_refresh(
+    spark: SparkSession, data_dir: str, transport: Transport | None = None, base: str | None = None
+) -> DataFrame:
     """Fetches all searches, lands what they return and rebuilds the tables; one row per search.
 
     Without a transport to the live API (`search_api.live`), the responses in
     `search_pages` are replayed. A search that fails lands nothing and stops
-    no other. `requests` counts the attempts a landed search took.
+    no other. `requests` counts the attempts a landed search took. `base` is the
+    landing zone, as in `full_refresh`.
     """
     searches = read_input(spark, data_dir, "searches")
     transport = transport or recorded(read_input(spark, data_dir, "search_pages"))
     pages = fetch_pages(searches, transport, storage.new_workspace(spark, "fetched_pages"))
     root = table_root(spark, data_dir)
     earlier = landed(spark, data_dir)
-    batch = refresh.run(spark, searches, pages, earlier, root, writer_local_day(), fail_on_check=False).batch
+    batch = refresh.run(spark, searches, pages, earlier, root, writer_local_day(), fail_on_check=False, base=base).batch
     landing = P.landing_plan(searches, P.last_success(pages)).select("search_id", F.lit(True).alias("landed"))
     records = batch.groupBy("search_id").agg(F.count(F.lit(1)).alias("records"))
     requests = pages.groupBy("search_id").agg(F.count(F.lit(1)).alias("requests"))
@@ -71,6 +79,25 @@ def fetch_and_refresh(spark: SparkSession, data_dir: str, transport: Transport |
     )
 
 
+def incremental_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refreshes tables run by run, one for each landing month and one for the fetched batch; what each run took and changed.
+
+    Rows without a readable landing date come with the first run.
+    """
+    tables = IncrementalTables(storage.new_workspace(spark, "incremental_refreshes"))
+    archive, month = landed(spark, data_dir), month_start(landing_date())
+    months = sorted({r.month or dt.date.min for r in archive.select(month.alias("month")).distinct().collect()})
+    if len(months) > 1 and months[0] == dt.date.min:
+        months.pop(0)
+    for number, start in enumerate(months):
+        write_landing_zone(archive.filter(F.coalesce(month == F.lit(start), F.lit(number == 0))), tables.landing)
+        tables.refresh(spark)
+    searches, pages = read_input(spark, data_dir, "searches"), read_input(spark, data_dir, "search_pages")
+    ingest(spark, searches, pages, archive, storage.new_workspace(spark, "batch"), writer_local_day(), tables.landing)
+    tables.refresh(spark)
+    return tables.runs(spark).select(*REPORT)
+
+
 def replay_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuilds lost tables from the landing archive, one refresh per landing month; row counts of each."""
     log = storage.new_workspace(spark, "replay_refreshes")

@@ -38,7 +38,7 @@ def _path(spark: SparkSession, path: str):
     return place, place.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def _entries(spark: SparkSession, folder: str) -> dict[str, int]:
+def entries(spark: SparkSession, folder: str) -> dict[str, int]:
     """Names in a folder with their modification times in milliseconds; none if it doesn't exist."""
     place, files = _path(spark, folder)
     if not files.exists(place):
@@ -47,7 +47,7 @@ def _entries(spark: SparkSession, folder: str) -> dict[str, int]:
 
 
 def _versions(spark: SparkSession, table: str) -> list[str]:
-    return sorted(name for name in _entries(spark, table) if re.fullmatch(r"v\d{8}-[0-9a-f]{8}", name))
+    return sorted(name for name in entries(spark, table) if re.fullmatch(r"v\d{8}-[0-9a-f]{8}", name))
 
 
 def next_version(spark: SparkSession, table: str) -> str:
@@ -75,7 +75,7 @@ def exclusive(spark: SparkSession, root: str, expiry: dt.timedelta = dt.timedelt
     longest refresh.
     """
     folder = f"{root}/_claims"
-    found = _entries(spark, folder)
+    found = entries(spark, folder)
     last = max((name[:8] for name in found), default="00000000")
     now = dt.datetime.now(dt.timezone.utc).timestamp() * 1000
     if last in found and f"{last}.ended" not in found and now - found[last] < expiry.total_seconds() * 1000:

@@ -24,8 +24,8 @@ from inkwell.operators.refine import silver as to_silver
 from inkwell.plans import articles, storage
 from inkwell.plans.articles import ArticleTables
 from inkwell.plans.lasting import RefreshRunning, current_version, exclusive
-from inkwell.schemas import ARTICLE, DAILY_COUNTS, LANDED, RAW
-from inkwell.sources.tables import landing_date
+from inkwell.schemas import ARTICLE, DAILY_COUNTS, LANDED
+from inkwell.sources.tables import landing_date, scan_landings
 
 REPLAYED = "landing_month DATE, table_name STRING, row_count LONG"
 
@@ -93,9 +93,14 @@ def run(
     root: str,
     day: dt.date,
     fail_on_check: bool = True,
+    base: str | None = None,
 ) -> RefreshResult:
     """One scheduled refresh: land the fetched batch, rebuild all six tables, check them.
 
+    The batch is appended to the landing zone `base`, and the tables are built
+    from all that ever landed there, besides the `earlier` landings. Without a
+    base, nothing but this batch is added to those.
+
     Everything is written before the checks decide the run's fate; a failed
     rule never blocks a table. The run is recorded in `<root>/runs` as
     succeeded or failed, and with `fail_on_check` a failed rule also raises.
@@ -103,9 +108,11 @@ def run(
     from inkwell.jobs.searches import ingest
 
     with exclusive(spark, root):
-        batch = ingest(spark, searches, pages, earlier, storage.new_workspace(spark, "batch"), day)
-        landed_now = batch.select(*RAW.fieldNames()).withColumn("_landing", F.lit(f"parquet-{day.isoformat()}"))
-        raw = earlier.select(*LANDED.fieldNames()).unionByName(landed_now)
+        work = storage.new_workspace(spark, "batch")
+        zone = base or f"{work}/landing"
+        before = earlier.select(*LANDED.fieldNames()).unionByName(scan_landings(spark, zone))
+        batch = ingest(spark, searches, pages, before, work, day, zone)
+        raw = earlier.select(*LANDED.fieldNames()).unionByName(scan_landings(spark, zone))
         tables, gold = rebuild(raw, root)
         report = articles.write_report(gold.quality_report(), root)
         counts = row_counts({"tb_raw": raw, **tables})

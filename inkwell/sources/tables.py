@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkwell.plans.storage import write_table
 from inkwell.schemas import LANDED, RAW, TABLES
 
 
@@ -76,7 +77,7 @@ def scan_landings(
 def write_landing_zone(df: DataFrame, base: str) -> str:
     """Lays landed rows out as one `_landing=<folder>/` directory per landing, as a stream reads them.
 
-    Each landing folder is written by one task, so it holds one file per write.
+    A large landing is written by several tasks, each into a file of its own.
     """
-    df.repartition("_landing").write.mode("append").partitionBy("_landing").parquet(base)
+    write_table(df, base, partition_by="_landing", mode="append")
     return base
