@@ -64,6 +64,21 @@ def _chunk(number: int, ids: list, held: list, sizes: list, codes: array, words:
     return pa.RecordBatch.from_arrays([pa.array([value], kind) for kind, value in values], names)
 
 
+def _narrow(values: np.ndarray) -> bytes:
+    """Non-negative numbers in as few bytes each as the largest needs."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0)))).tobytes()
+
+
+def _lists(lists: list[bytes]) -> list[np.ndarray]:
+    """A request's lists: for each length of n-grams the hashes and, as many, the counts and numbers of longer ones."""
+    arrays = []
+    for place, raw in enumerate(lists):
+        hashes = place % 3 == 0
+        width = (4 if place else 8) if hashes else len(raw) // max(1, len(arrays[place - place % 3]))
+        arrays.append(np.frombuffer(raw, f"<u{width or 1}"))
+    return arrays
+
+
 def _chunks(batches: Iterator[pa.RecordBatch], chunk_tokens: int) -> Iterator[pa.RecordBatch]:
     """Texts as numbered words, with the words' hashes and counts in training texts; every text ends with an empty word."""
     number = TaskContext.get().partitionId() << 32
@@ -179,10 +194,11 @@ class ChunkNgrams:
 
     def requests(self) -> Iterator[tuple[int, list[bytes]]]:
         """For each shard its number and the lists that it gets."""
-        kinds = [["<i8", "<u4", "<u4"], *[["<u4", "<u4", "<u4"]] * len(self.levels[1:])]
-        lists = [[a.astype(k) for a, k in zip(arrays, kind, strict=False)] for arrays, kind in zip(self.levels, kinds, strict=True)]
         for shard in np.flatnonzero(np.diff(self.bounds[0])).tolist():
-            parts = [a[b[shard] : b[shard + 1]].tobytes() for arrays, b in zip(lists, self.bounds, strict=True) for a in arrays]
+            parts = []
+            for n, (arrays, bounds) in enumerate(zip(self.levels, self.bounds, strict=True)):
+                hashes, *numbers = (a[bounds[shard] : bounds[shard + 1]] for a in arrays)
+                parts += [hashes.astype("<u4" if n else "<u8").tobytes(), *map(_narrow, numbers)]
             yield shard, parts
 
     def answers(self, rows: list[dict]) -> list[np.ndarray]:
@@ -191,7 +207,7 @@ class ChunkNgrams:
         for row in rows:
             for n, (values, raw) in enumerate(zip(whole, row["lists"], strict=True)):
                 start, end = self.bounds[n][row["shard"] : row["shard"] + 2]
-                values[start:end] = np.frombuffer(raw, "<i8" if n == 0 else "<u2")
+                values[start:end] = np.frombuffer(raw, f"<u{len(raw) // (end - start)}") if end > start else 0
         counts = np.zeros(len(self.hashes), np.int64)
         counts[self.words[self.own]] = whole[0][self.own]
         return [counts, *whole[1:]]
@@ -199,21 +215,21 @@ class ChunkNgrams:
 
 def _answer(requests: pa.Table, corpus: Corpus, prior: float) -> pa.Table:
     """Builds one shard's part of the trie from all chunks' counts and looks up their requests in it."""
-    rows = requests.column("lists").to_pylist()
+    rows = [_lists(lists) for lists in requests.column("lists").to_pylist()]
 
-    def gathered(place: int, kind: str) -> np.ndarray:
-        return np.concatenate([np.frombuffer(lists[place], kind) for lists in rows]).astype(np.int64)
+    def gathered(place: int) -> np.ndarray:
+        return np.concatenate([lists[place].astype(np.int64) for lists in rows])
 
-    words, inverse = np.unique(gathered(0, "<i8"), return_inverse=True)
-    counts = np.bincount(inverse, gathered(1, "<u4"), len(words)).astype(np.int64)
+    words, inverse = np.unique(gathered(0), return_inverse=True)
+    counts = np.bincount(inverse, gathered(1), len(words)).astype(np.int64)
     held, place = corpus.frequent_places(words)
     counts[held] = corpus.counts[place]
     inverses, asked, longer, known = [inverse], [], [], counts > 0
     kept = [words[known], counts[known]]
     for children in range(2, len(rows[0]), 3):
-        above = np.repeat(inverse, gathered(children, "<u4"))
-        keys, inverse = np.unique(above << 32 | gathered(children + 1, "<u4"), return_inverse=True)
-        times = np.bincount(inverse, gathered(children + 2, "<u4"), len(keys)).astype(np.int64)
+        above = np.repeat(inverse, gathered(children))
+        keys, inverse = np.unique(above << 32 | gathered(children + 1), return_inverse=True)
+        times = np.bincount(inverse, gathered(children + 2), len(keys)).astype(np.int64)
         parents, last = keys >> 32, keys & 0xFFFFFFFF
         numbers, known = np.cumsum(known) - 1, times > 0
         longer.append((numbers[parents[known]], last[known], times[known]))
@@ -230,8 +246,9 @@ def _answer(requests: pa.Table, corpus: Corpus, prior: float) -> pa.Table:
     for row in rows:
         parts = []
         for n, (every, back) in enumerate(zip(values, inverses, strict=True)):
-            end = starts[n] + len(row[max(0, 3 * n)]) // (4 if n else 8)
-            parts.append(every[back[starts[n] : end]].tobytes())
+            end = starts[n] + len(row[3 * n])
+            answer = every[back[starts[n] : end]]
+            parts.append(answer.tobytes() if n else _narrow(answer))
             starts[n] = end
         lists.append(parts)
     return pa.table([requests.column("chunk"), requests.column("shard"), pa.array(lists, pa.list_(pa.binary()))], ["chunk", "shard", "lists"])
