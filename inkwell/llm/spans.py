@@ -43,20 +43,20 @@ def find_spans(text: Column, pattern: str) -> Column:
         begun = F.struct(state["at"].alias("at"), piece.alias("parts"))
         return F.struct((state["at"] + length(piece)).alias("at"), F.array_append(state["pieces"], begun).alias("pieces"))
 
-    pieces = F.transform(
-        F.sequence(F.lit(1), F.size(parts), F.lit(TOGETHER)), lambda first: F.slice(parts, first, F.lit(TOGETHER))
-    )
     nothing = F.array().cast("array<struct<at:int,parts:array<struct<gap:string,value:string>>>>")
-    begun = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), nothing.alias("pieces")), place, lambda s: s["pieces"])
-    spans = F.flatten(
-        F.transform(
-            begun,
-            lambda piece: F.aggregate(
-                piece["parts"], F.struct(piece["at"].alias("at"), none.alias("found")), step, lambda state: state["found"]
-            ),
+
+    def spans(parts: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(parts), F.lit(TOGETHER))
+        pieces = F.transform(firsts, lambda first: F.slice(parts, first, F.lit(TOGETHER)))
+        begun = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), nothing.alias("pieces")), place, lambda s: s["pieces"])
+        start = none.alias("found")
+        return F.flatten(
+            F.transform(begun, lambda p: F.aggregate(p["parts"], F.struct(p["at"].alias("at"), start), step, lambda s: s["found"]))
         )
-    )
-    return F.when(text.rlike(pattern), F.filter(spans, lambda s: s["value"].isNotNull())).otherwise(none)
+
+    # As the only element of an array, the list of matches is computed once, however often it is used.
+    found = F.flatten(F.transform(F.array(parts), spans))
+    return F.when(text.rlike(pattern), F.filter(found, lambda s: s["value"].isNotNull())).otherwise(none)
 
 
 def of_kind(spans: Column, kind: str, order: int) -> Column:
