@@ -36,7 +36,7 @@ def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily counts maintained from the landing stream, rewriting only the days each batch touched."""
+    """Daily counts maintained from the landing stream, changed by what each batch adds to and takes from its days."""
     state, _ = _refreshed(spark, data_dir, "stream_daily_counts")
     return state.counts(spark)
 
@@ -44,10 +44,10 @@ def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Section and pillar dimensions maintained from the landing stream."""
     state, _ = _refreshed(spark, data_dir, "stream_dims")
-    sec = state.dimension(spark, "dim_section").select(
+    sec = state.dimension(spark, "section").select(
         F.lit("section").alias("dimension"), F.col("section_id").alias("key_id"), F.col("section_name").alias("label")
     )
-    pil = state.dimension(spark, "dim_pillar").select(
+    pil = state.dimension(spark, "pillar").select(
         F.lit("pillar").alias("dimension"), F.col("pillar_id").alias("key_id"), F.col("pillar_name").alias("label")
     )
     return sec.unionByName(pil)

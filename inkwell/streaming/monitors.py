@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from inkwell.functions.instants import floor_instant, parse_instant, utc_day
 from inkwell.operators.landings import is_valid
 from inkwell.operators.refine import bronze as to_bronze
+from inkwell.plans.lasting import entries
 from inkwell.sources.tables import landing_date
 from inkwell.streaming.refresh import drain, read_landing_stream, start
 
 WINDOW_MINUTES = 30
+PARTIALS = "window_start TIMESTAMP, id STRING, _run_id STRING, n LONG"
+LATE = "landing_date DATE, late_rows LONG, max_lag_days INT, total_rows LONG"
 
 
 def run_window_partials(batch: DataFrame) -> DataFrame:
@@ -50,7 +53,8 @@ def run_windows(spark: SparkSession, landing_base: str, root: str, once: bool =
     query = start(read_landing_stream(spark, landing_base, max_files), f"{root}/_checkpoint_windows", handle, once)
     if once:
         drain(query)
-    return run_windows_from(spark.read.parquet(partials))
+    found = spark.read.schema(PARTIALS).parquet(partials) if entries(spark, partials) else spark.createDataFrame([], PARTIALS)
+    return run_windows_from(found)
 
 
 def late_landings(spark: SparkSession, landing_base: str, root: str, once: bool = True,
@@ -74,4 +78,5 @@ def late_landings(spark: SparkSession, landing_base: str, root: str, once: bool
     query = start(agg, f"{root}/_checkpoint_late", handle, once, mode="complete")
     if once:
         drain(query)
-    return spark.read.parquet(result).filter(F.col("late_rows") > 0)
+    found = spark.read.schema(LATE).parquet(result) if entries(spark, result) else spark.createDataFrame([], LATE)
+    return found.filter(F.col("late_rows") > 0)

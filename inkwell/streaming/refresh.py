@@ -1,22 +1,23 @@
 """Structured Streaming refreshes of the article tables from the landing zone.
 
 New landing files are read as a stream with the declared raw schema and each
-micro-batch is merged with `foreachBatch`:
-
-* bronze gets the batch's valid rows in a folder named by batch id, so a
-  replayed batch overwrites itself instead of adding rows;
-* silver, content and daily counts are stored by publication day, and a
-  batch rewrites only the days it touches: the old days of the ids it
-  carries (found from the two-column id/day projection of silver) and their
-  new days. The newest row per id wins whatever the arrival order, so an
-  article that moves day leaves its old day, and a day left without rows is
-  rewritten as a single null-id marker that readers skip;
-* the rewritten days are staged under the batch id and logged as staged before
-  any table changes. Silver, content and counts are then written from the
-  staged rows alone, so a batch stopped between or inside those writes is
-  replayed from the same rows, with the same touched days;
-* both dimensions are rebuilt from silver and the eight declared rules are
-  evaluated and stored per batch.
+micro-batch is merged with `foreachBatch`. What a batch costs follows the
+batch, not the tables:
+
+* an index in buckets of ids knows each current article's publication day. A
+  batch reads the buckets of its own ids, and from them learns which days hold
+  older rows of its articles;
+* silver and content are stored by publication day. Only those days and the
+  days of the new sightings are read and written again. The newest row per id
+  wins whatever the arrival order, so an article that moves day leaves its old
+  one;
+* daily counts, dimensions and the rules on silver change by differences: what
+  the rewritten days added before is taken away, what they add now is added.
+
+Every batch writes to folders of its own. The state, which names the folder
+that holds each day and bucket, is written last. A batch stopped anywhere
+before has changed nothing and is replayed whole; one replayed after it is
+passed over.
 
 No watermark is used: the feed declares no lateness bound, and a late
 sighting must still be merged. Progress lives in the stream checkpoint, so a
@@ -25,11 +26,12 @@ restart resumes after the last committed batch.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
 from inkwell.functions.instants import utc_day
 from inkwell.operators import marts, quality
@@ -37,8 +39,14 @@ from inkwell.operators.history import upsert
 from inkwell.operators.refine import bronze as to_bronze
 from inkwell.plans import storage
 from inkwell.plans.articles import ArticleTables
-from inkwell.plans.refresh import read_counts
-from inkwell.schemas import ARTICLE, CONTENT, DAILY_COUNTS, DIM_PILLAR, DIM_SECTION, LANDED
+from inkwell.plans.incremental import DIMENSIONS, TALLY, tally
+from inkwell.plans.lasting import current_version, entries, next_version
+from inkwell.schemas import ARTICLE, CONTENT, LANDED
+
+#: The newest batch, and the folder that holds each publication day and each bucket of the index.
+STATE = "batch_id LONG, folder STRING, days MAP<STRING, STRING>, buckets MAP<STRING, STRING>"
+ID_DAYS = "id STRING, day STRING"
+SILVER_RULES = [r for r in quality.ARTICLE_RULES if r.table == "tb_silver"]
 
 
 def read_landing_stream(spark: SparkSession, landing_base: str, max_files: int | None = None) -> DataFrame:
@@ -63,7 +71,13 @@ def drain(query) -> None:
         raise RuntimeError(f"stream failed: {query.exception()}")
 
 
-DAY = StructField("published_day", DateType(), True)
+def violations(articles: DataFrame, places: DataFrame, sign: int) -> DataFrame:
+    """Rows that break silver's two rules, as tally rows. `places` has one row per article, whatever its day."""
+    without_value, repeated = (rule.name for rule in SILVER_RULES)
+    found = [(without_value, quality.non_null(articles, SILVER_RULES[0].args)), (repeated, quality.unique_key(places, SILVER_RULES[1].args))]
+    nulls = [F.lit(None).cast("date").alias("day"), *(F.lit(None).cast("string").alias(c) for c in ("key", "label"))]
+    parts = [rows.select(F.lit(name).alias("kind"), *nulls, F.lit(sign).cast("long").alias("n")) for name, rows in found]
+    return parts[0].unionByName(parts[1])
 
 
 @dataclass
@@ -71,125 +85,117 @@ class ArticleStream:
     """State and tables of a streaming article refresh rooted at `root`."""
 
     root: str
+    #: Buckets of the index from ids to days.
+    buckets: int = 64
+
+    def state(self, spark: SparkSession) -> Row:
+        """The state after the newest finished batch."""
+        path = current_version(spark, f"{self.root}/state")
+        return spark.read.schema(STATE).parquet(path).first() if path else Row(batch_id=-1, folder=None, days={}, buckets={})
+
+    def _parts(self, spark: SparkSession, table: str, key: str, schema, held: dict[str, str], only: Iterable[str] | None = None) -> DataFrame:
+        """The stored rows of a table for the given values of its folder column, or for all."""
+        values = held if only is None else [v for v in only if v in held]
+        paths = [f"{self.root}/{table}/{held[v]}/{key}={v}" for v in values]
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+    def _write_parts(self, df: DataFrame, table: str, key: str, folder: str, held: dict[str, str], replaced: Iterable[str]) -> dict[str, str]:
+        """Writes rows by their folder column; returns what holds each value now. A replaced value without rows is gone."""
+        path = f"{self.root}/{table}/{folder}"
+        storage.write_table(df, path, partition_by=key, cluster_by=["id"])
+        written = [name.partition("=")[2] for name in entries(df.sparkSession, path) if name.startswith(f"{key}=")]
+        return {v: f for v, f in held.items() if v not in replaced} | dict.fromkeys(written, folder)
 
-    @property
-    def commits(self) -> str:
-        return f"{self.root}/_commits"
-
-    @property
-    def staged_log(self) -> str:
-        return f"{self.root}/staged_batches"
+    def silver(self, spark: SparkSession) -> DataFrame:
+        return self._parts(spark, "tb_silver", "published_day", ARTICLE, self.state(spark).days)
 
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+    def content(self, spark: SparkSession) -> DataFrame:
+        days = self.state(spark).days
+        undated = [f.name for f in CONTENT.fields if f.name != "published_day"]
+        if not days:
+            return spark.createDataFrame([], CONTENT)
+        day = F.regexp_extract("_metadata.file_path", r"published_day=([^/]+)/", 1).cast("date").alias("published_day")
+        stored = self._parts(spark, "tb_content", "published_day", CONTENT, days)
+        return stored.select(*undated, day).select(*CONTENT.fieldNames())
 
-    def start_log(self, spark: SparkSession) -> None:
-        """Creates the state tables if this root has none yet.
+    def _tally(self, spark: SparkSession, state: Row) -> DataFrame:
+        return spark.read.schema(TALLY).parquet(f"{self.root}/tally/{state.folder}") if state.folder else spark.createDataFrame([], TALLY)
 
-        Appending nothing keeps what a previous run left, so a restart resumes.
-        """
-        for log in (self.commits, self.staged_log):
-            spark.createDataFrame([], "batch_id LONG").write.mode("append").parquet(log)
-        for table, schema in (("tb_silver", ARTICLE), ("tb_content", CONTENT), ("tb_news_qty", DAILY_COUNTS)):
-            full = schema if "published_day" in schema.fieldNames() else StructType(schema.fields + [DAY])
-            spark.createDataFrame([], full).write.mode("append").partitionBy("published_day").parquet(self.path(table))
+    def counts(self, spark: SparkSession) -> DataFrame:
+        return _counts(self._tally(spark, self.state(spark)))
 
-    def last_committed(self, spark: SparkSession) -> int | None:
-        """The newest batch that finished (one scalar)."""
-        log = spark.read.schema("batch_id LONG").parquet(self.commits)
-        return log.agg(F.max("batch_id")).first()[0]
+    def dimension(self, spark: SparkSession, kind: str) -> DataFrame:
+        """The (key, label) pairs of `section` or `pillar`."""
+        return _dimension(self._tally(spark, self.state(spark)), kind)
 
-    def stored_silver(self, spark: SparkSession) -> DataFrame:
-        """Silver with its day column, markers of emptied days removed."""
-        full = StructType(ARTICLE.fields + [DAY])
-        return storage.read_table(spark, self.path("tb_silver"), full).filter(F.col("id").isNotNull())
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark, last = batch.sparkSession, self.state(batch.sparkSession)
+        if batch_id <= last.batch_id:
+            return
+        folder = f"batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
+        day = utc_day("published_at")
+        bucket = F.pmod(F.xxhash64("id"), F.lit(self.buckets)).cast("string").alias("bucket")
+
+        bronze = f"{self.root}/tb_bronze/{folder}"
+        storage.write_table(to_bronze(batch).withColumn("published_day", day), bronze, "published_day", ["id"])
+        new = storage.read_by_day(spark, bronze, ARTICLE)
+        ids = new.select("id").distinct()
+
+        touched = [r.bucket for r in ids.select(bucket).distinct().collect()]
+        places = self._parts(spark, "id_days", "bucket", ID_DAYS, last.buckets, touched)
+        old_days = places.join(ids, "id", "left_semi").select("day")
+        days = {r.day for r in old_days.union(new.select(day.cast("string"))).distinct().collect()}
+
+        before = self._parts(spark, "tb_silver", "published_day", ARTICLE, last.days, days)
+        merged = upsert(before, new).withColumn("published_day", day)
+        held_days = self._write_parts(merged, "tb_silver", "published_day", folder, last.days, days)
+        after = self._parts(spark, "tb_silver", "published_day", ARTICLE, held_days, days)
+        self._write_parts(marts.content(after), "tb_content", "published_day", folder, last.days, days)
+
+        moved = after.join(ids, "id", "left_semi").select("id", day.cast("string").alias("day"))
+        index = places.join(ids, "id", "left_anti").unionByName(moved).withColumn("bucket", bucket)
+        held_buckets = self._write_parts(index, "id_days", "bucket", folder, last.buckets, touched)
+        placed = self._parts(spark, "id_days", "bucket", ID_DAYS, held_buckets, touched)
+
+        sums = self._tally(spark, last)
+        for rows, where, sign in ((after, placed, 1), (before, places, -1)):
+            sums = sums.unionByName(tally(rows, sign)).unionByName(violations(rows, where, sign))
+        sums = sums.groupBy("kind", "day", "key", "label").agg(F.sum("n").alias("n")).filter("n <> 0")
+        storage.write_table(sums.coalesce(1), f"{self.root}/tally/{folder}")
+        report = _report(spark.read.schema(TALLY).parquet(f"{self.root}/tally/{folder}"))
+        storage.write_table(report.coalesce(1), f"{self.root}/assertions/quality_report/batch_id={batch_id}")
+
+        state = spark.createDataFrame([(batch_id, folder, held_days, held_buckets)], STATE)
+        storage.write_table(state.coalesce(1), next_version(spark, f"{self.root}/state"))
 
-    def silver(self, spark: SparkSession) -> DataFrame:
-        return self.stored_silver(spark).select(*ARTICLE.fieldNames())
+    def reports(self, spark: SparkSession) -> DataFrame:
+        """The reports of all batches, by `batch_id`."""
+        return spark.read.parquet(f"{self.root}/assertions/quality_report")
 
-    def content(self, spark: SparkSession) -> DataFrame:
-        return storage.read_table(spark, self.path("tb_content"), CONTENT).filter(F.col("id").isNotNull())
+    def final_report(self, spark: SparkSession) -> DataFrame:
+        """The report of the newest batch, in the batch report's columns."""
+        last = self.state(spark)
+        if last.folder is None:
+            return ArticleTables(None, spark.createDataFrame([], ARTICLE)).quality_report()
+        return self.reports(spark).filter(F.col("batch_id") == last.batch_id).select("table_name", "rule", "violations", "passed")
 
-    def counts(self, spark: SparkSession) -> DataFrame:
-        return read_counts(spark, self.path("tb_news_qty"))
 
-    def dimension(self, spark: SparkSession, name: str) -> DataFrame:
-        last = self.last_committed(spark)
-        schema = {"dim_section": DIM_SECTION, "dim_pillar": DIM_PILLAR}[name]
-        if last is None:
-            return spark.createDataFrame([], schema)
-        return storage.read_table(spark, f"{self.root}/tb_{name}/batch_id={last}", schema)
+def _counts(sums: DataFrame) -> DataFrame:
+    return sums.filter("kind = 'day'").select(F.col("n").alias("qtd_news"), F.col("day").alias("published_day"))
 
-    def reports(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.root}/assertions/quality_report")
 
-    def _swap_days(self, df: DataFrame, table: str) -> None:
-        """Replaces the days present in `df`, which must not be computed from the table itself."""
-        cluster = ["id"] if "id" in df.columns else None
-        storage.write_table(df, self.path(table), "published_day", cluster, dynamic=True)
-
-    def _rewritten_days(self, added: DataFrame) -> DataFrame:
-        """All silver rows of the days that new sightings touch; a day left without rows is one null-id marker."""
-        stored = self.stored_silver(added.sparkSession)
-        touched_ids = added.select("id").distinct()
-        old_rows = stored.join(touched_ids, "id", "left_semi")
-        winners = upsert(old_rows.select(*ARTICLE.fieldNames()), added).withColumn("published_day", utc_day("published_at"))
-        touched_days = old_rows.select("published_day").unionByName(winners.select("published_day")).distinct()
-        kept = stored.join(touched_days, "published_day", "left_semi").join(touched_ids, "id", "left_anti")
-        rows = kept.unionByName(winners)
-        emptied = touched_days.join(rows.select("published_day").distinct(), "published_day", "left_anti")
-        markers = emptied.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in ARTICLE.fields], "published_day")
-        return rows.unionByName(markers)
-
-    def _stage(self, added: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's rewritten days as stored; a replayed batch gets those of its first complete staging."""
-        spark = added.sparkSession
-        path = f"{self.root}/_staging/tb_silver/batch_id={batch_id}"
-        if spark.read.schema("batch_id LONG").parquet(self.staged_log).filter(F.col("batch_id") == batch_id).isEmpty():
-            storage.write_table(self._rewritten_days(added), path, partition_by="published_day", cluster_by=["id"])
-            spark.createDataFrame([(batch_id,)], "batch_id LONG").write.mode("append").parquet(self.staged_log)
-        return storage.read_table(spark, path, StructType(ARTICLE.fields + [DAY]))
+def _dimension(sums: DataFrame, kind: str) -> DataFrame:
+    key, label = DIMENSIONS[kind]
+    return sums.filter(F.col("kind") == kind).select(F.col("key").alias(key), F.col("label").alias(label))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        bronze_path = f"{self.root}/tb_bronze/batch_id={batch_id}"
-        storage.write_table(to_bronze(batch).withColumn("published_day", utc_day("published_at")), bronze_path,
-                            partition_by="published_day", cluster_by=["id"])
-        staged = self._stage(storage.read_by_day(spark, bronze_path, ARTICLE), batch_id)
-        self._swap_days(staged, "tb_silver")
-
-        rewritten = staged.filter(F.col("id").isNotNull()).drop("published_day")
-        emptied = staged.filter(F.col("id").isNull()).select("published_day")
-        content_markers = emptied.select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in CONTENT.fields if f.name != "published_day"],
-            "published_day",
-        )
-        self._swap_days(marts.content(rewritten).unionByName(content_markers), "tb_content")
-
-        counts = staged.select("published_day").distinct().join(marts.daily_counts(rewritten), "published_day", "left")
-        counts = counts.select(F.coalesce("qtd_news", F.lit(0)).cast("long").alias("qtd_news"), "published_day")
-        self._swap_days(counts, "tb_news_qty")
-
-        current = self.silver(spark)
-        tables = ArticleTables(raw=None, silver_override=current)
-        storage.write_table(tables.dim_section, f"{self.root}/tb_dim_section/batch_id={batch_id}", cluster_by=["section_id"])
-        storage.write_table(tables.dim_pillar, f"{self.root}/tb_dim_pillar/batch_id={batch_id}", cluster_by=["pillar_id"])
-        checked = {
-            "tb_silver": current,
-            "tb_news_qty": self.counts(spark),
-            "tb_dim_section": storage.read_table(spark, f"{self.root}/tb_dim_section/batch_id={batch_id}", DIM_SECTION),
-            "tb_dim_pillar": storage.read_table(spark, f"{self.root}/tb_dim_pillar/batch_id={batch_id}", DIM_PILLAR),
-        }
-        report = quality.report(checked)
-        report.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/assertions/quality_report/batch_id={batch_id}")
-
-        spark.createDataFrame([(batch_id,)], "batch_id LONG").write.mode("append").parquet(self.commits)
 
-    def final_report(self, spark: SparkSession) -> DataFrame:
-        """The report of the newest batch, in the batch report's columns."""
-        reports = self.reports(spark)
-        last = reports.agg(F.max("batch_id")).scalar()
-        return reports.filter(F.col("batch_id") == last).select("table_name", "rule", "violations", "passed")
+def _report(sums: DataFrame) -> DataFrame:
+    """The eight rules from the sums alone: silver's are counted there, the small tables are checked as they stand."""
+    silver = sums.agg(*(F.coalesce(F.sum(F.when(F.col("kind") == r.name, F.col("n"))), F.lit(0)).alias(r.name) for r in SILVER_RULES))
+    counted = silver.unpivot([], [F.col(f"`{r.name}`") for r in SILVER_RULES], "rule", "violations")
+    counted = counted.select(F.lit("tb_silver").alias("table_name"), "rule", "violations", (F.col("violations") == 0).alias("passed"))
+    small = {"tb_news_qty": _counts(sums), "tb_dim_section": _dimension(sums, "section"), "tb_dim_pillar": _dimension(sums, "pillar")}
+    return counted.unionByName(quality.report(small, [r for r in quality.ARTICLE_RULES if r.table in small]))
 
 
 def refresh(
@@ -205,7 +211,6 @@ def refresh(
     running on a 30-minute trigger (the returned state can be read meanwhile).
     """
     state = ArticleStream(root)
-    state.start_log(spark)
     stream = read_landing_stream(spark, landing_base, max_files)
     query = start(stream, f"{root}/_checkpoint", state.process, once=once)
     if once:

@@ -11,6 +11,7 @@ from inkwell.plans import storage
 from inkwell.plans.articles import ArticleTables
 from inkwell.schemas import LANDED
 from inkwell.sources.tables import landed, write_landing_zone
+from inkwell.streaming import monitors
 from inkwell.streaming.refresh import ArticleStream, refresh
 
 CASES = [
@@ -65,28 +66,72 @@ def test_a_batch_stopped_after_any_write_is_replayed_whole(spark, monkeypatch):
                       ("c", "2026-01-04", "2026-01-04T00:00:00Z"))
     second = sightings(("a", "2026-01-02", "2026-01-05T00:00:00Z"), ("c", "2026-01-02", "2026-01-05T00:00:00Z"))
     state = ArticleStream(storage.new_workspace(spark, "stopped-batch"))
-    state.start_log(spark)
     state.process(first, 0)
 
     write = storage.write_table
-    for table in ("tb_bronze", "_staging", "tb_silver", "tb_content", "tb_news_qty", "tb_dim_section", "tb_dim_pillar"):
+    for table in ("tb_bronze", "tb_silver", "tb_content", "id_days", "tally", "assertions"):
 
         def stopping(df, path, *args, table=table, **options):
             write(df, path, *args, **options)
-            if path.startswith(state.path(table)):
+            if path.startswith(f"{state.root}/{table}/"):
                 raise InterruptedError
 
         monkeypatch.setattr(storage, "write_table", stopping)
         with pytest.raises(InterruptedError):
             state.process(second, 1)
+        assert _same(state.silver(spark), ArticleTables(first).silver)
     monkeypatch.setattr(storage, "write_table", write)
     state.process(second, 1)
+    state.process(second, 1)
+
+    expected = ArticleTables(first.unionByName(second))
+    assert _same(state.silver(spark), expected.silver)
+    assert _same(state.content(spark), expected.content)
+    assert _same(state.counts(spark), expected.daily_counts)
+    assert _same(state.dimension(spark, "section"), expected.dim_section)
+    assert _same(state.final_report(spark), expected.quality_report())
+    assert state.reports(spark).select("batch_id").distinct().count() == 2
+
+
+def test_a_batch_reads_only_the_days_and_ids_it_touches(spark, monkeypatch):
+    """One article among 300 on 30 days moves to a day that was empty."""
+
+    def sightings(*rows):
+        full = [(i, "article", "news", "News", day, i, None, None, False, "p", "P", seen, "r", "t", "parquet-2026-02-05") for i, day, seen in rows]
+        return spark.createDataFrame(full, LANDED)
+
+    first = sightings(*((f"a{i}", f"2026-01-{i % 30 + 1:02d}", "2026-02-01T00:00:00Z") for i in range(300)))
+    second = sightings(("a7", "2026-01-31", "2026-02-02T00:00:00Z"))
+    state = ArticleStream(storage.new_workspace(spark, "touched-days"))
+    state.process(first, 0)
+
+    opened = []
+    parts = ArticleStream._parts
 
+    def noting(self, spark, table, *args):
+        rows = parts(self, spark, table, *args)
+        opened.extend((table, f.rpartition("/")[0].rpartition("/")[2]) for f in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(ArticleStream, "_parts", noting)
+    state.process(second, 1)
+    monkeypatch.setattr(ArticleStream, "_parts", parts)
+    assert {day for table, day in opened if table == "tb_silver"} == {"published_day=2026-01-08", "published_day=2026-01-31"}
+    assert len({bucket for table, bucket in opened if table == "id_days"}) == 1
     expected = ArticleTables(first.unionByName(second))
     assert _same(state.silver(spark), expected.silver)
     assert _same(state.content(spark), expected.content)
     assert _same(state.counts(spark), expected.daily_counts)
-    assert _same(state.dimension(spark, "dim_section"), expected.dim_section)
+
+
+def test_streams_without_landings_end_empty(spark):
+    root = storage.new_workspace(spark, "no-landings")
+    zone = write_landing_zone(spark.createDataFrame([], LANDED), f"{root}/landing")
+    state = refresh(spark, zone, f"{root}/tables")
+    assert state.silver(spark).isEmpty() and state.content(spark).isEmpty() and state.counts(spark).isEmpty()
+    assert state.final_report(spark).count() == 8
+    assert monitors.run_windows(spark, zone, root).isEmpty()
+    assert monitors.late_landings(spark, zone, root).isEmpty()
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
