@@ -7,10 +7,10 @@ batch, not the tables:
 * an index in buckets of ids knows each current article's publication day. A
   batch reads the buckets of its own ids, and from them learns which days hold
   older rows of its articles;
-* silver and content are stored by publication day. Only those days and the
-  days of the new sightings are read and written again. The newest row per id
-  wins whatever the arrival order, so an article that moves day leaves its old
-  one;
+* silver is stored by publication day, and content is read from the same files.
+  Only those days and the days of the new sightings are read and written
+  again. The newest row per id wins whatever the arrival order, so an article
+  that moves day leaves its old one;
 * daily counts, dimensions and the rules on silver change by differences: what
   the rewritten days added before is taken away, what they add now is added.
 
@@ -41,7 +41,7 @@ from inkwell.plans import storage
 from inkwell.plans.articles import ArticleTables
 from inkwell.plans.incremental import DIMENSIONS, TALLY, tally
 from inkwell.plans.lasting import current_version, entries, next_version
-from inkwell.schemas import ARTICLE, CONTENT, LANDED
+from inkwell.schemas import ARTICLE, LANDED
 
 #: The newest batch, and the folder that holds each publication day and each bucket of the index.
 STATE = "batch_id LONG, folder STRING, days MAP<STRING, STRING>, buckets MAP<STRING, STRING>"
@@ -110,13 +110,8 @@ class ArticleStream:
         return self._parts(spark, "tb_silver", "published_day", ARTICLE, self.state(spark).days)
 
     def content(self, spark: SparkSession) -> DataFrame:
-        days = self.state(spark).days
-        undated = [f.name for f in CONTENT.fields if f.name != "published_day"]
-        if not days:
-            return spark.createDataFrame([], CONTENT)
-        day = F.regexp_extract("_metadata.file_path", r"published_day=([^/]+)/", 1).cast("date").alias("published_day")
-        stored = self._parts(spark, "tb_content", "published_day", CONTENT, days)
-        return stored.select(*undated, day).select(*CONTENT.fieldNames())
+        """The fact table. It has no columns that silver lacks, so it is read from silver's files and never behind them."""
+        return marts.content(self.silver(spark))
 
     def _tally(self, spark: SparkSession, state: Row) -> DataFrame:
         return spark.read.schema(TALLY).parquet(f"{self.root}/tally/{state.folder}") if state.folder else spark.createDataFrame([], TALLY)
@@ -137,8 +132,8 @@ class ArticleStream:
         bucket = F.pmod(F.xxhash64("id"), F.lit(self.buckets)).cast("string").alias("bucket")
 
         bronze = f"{self.root}/tb_bronze/{folder}"
-        storage.write_table(to_bronze(batch).withColumn("published_day", day), bronze, "published_day", ["id"])
-        new = storage.read_by_day(spark, bronze, ARTICLE)
+        storage.write_table(to_bronze(batch).sortWithinPartitions("published_at", "id"), bronze)
+        new = storage.read_table(spark, bronze, ARTICLE)
         ids = new.select("id").distinct()
 
         touched = [r.bucket for r in ids.select(bucket).distinct().collect()]
@@ -150,7 +145,6 @@ class ArticleStream:
         merged = upsert(before, new).withColumn("published_day", day)
         held_days = self._write_parts(merged, "tb_silver", "published_day", folder, last.days, days)
         after = self._parts(spark, "tb_silver", "published_day", ARTICLE, held_days, days)
-        self._write_parts(marts.content(after), "tb_content", "published_day", folder, last.days, days)
 
         moved = after.join(ids, "id", "left_semi").select("id", day.cast("string").alias("day"))
         index = places.join(ids, "id", "left_anti").unionByName(moved).withColumn("bucket", bucket)

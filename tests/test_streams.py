@@ -69,7 +69,7 @@ def test_a_batch_stopped_after_any_write_is_replayed_whole(spark, monkeypatch):
     state.process(first, 0)
 
     write = storage.write_table
-    for table in ("tb_bronze", "tb_silver", "tb_content", "id_days", "tally", "assertions"):
+    for table in ("tb_bronze", "tb_silver", "id_days", "tally", "assertions"):
 
         def stopping(df, path, *args, table=table, **options):
             write(df, path, *args, **options)
