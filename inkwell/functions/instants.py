@@ -40,22 +40,12 @@ def parse_instant(c: Column | str) -> Column:
     return normalized.try_cast("timestamp")
 
 
-def is_instant(c: Column | str) -> Column:
-    """True where the text parses as a strict instant; never null."""
-    return parse_instant(c).isNotNull()
-
-
 def utc_day(ts: Column | str) -> Column:
     """UTC calendar day of an instant, independent of the session time zone."""
     micros = F.unix_micros(_col(ts))
     return F.date_from_unix_date(F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def utc_midnight(day: Column | str) -> Column:
-    """The instant at which a UTC calendar day starts."""
-    return F.timestamp_micros(F.unix_date(_col(day)).cast("long") * F.lit(MICROS_PER_DAY))
-
-
 def hours_between(later: Column | str, earlier: Column | str) -> Column:
     """Exact difference of two instants in hours, as a double."""
     diff = F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))

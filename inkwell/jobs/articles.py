@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from inkwell.operators import quality
 from inkwell.plans import articles
 from inkwell.plans.articles import ArticleTables
-from inkwell.plans.lasting import table_root
+from inkwell.plans.lasting import exclusive, table_root
 from inkwell.sources.tables import landed
 
 
@@ -24,15 +24,17 @@ def tables(spark: SparkSession, data_dir: str) -> ArticleTables:
 def refresh_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replaces bronze, stored by UTC publication day: every valid landed sighting, typed."""
     root = table_root(spark, data_dir)
-    return articles.write_bronze(tables(spark, data_dir), root)
+    with exclusive(spark, root):
+        return articles.write_bronze(tables(spark, data_dir), root)
 
 
 def refresh_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replaces silver (newest valid sighting per id) and checks its two rules."""
     root = table_root(spark, data_dir)
-    stored = articles.write_silver(tables(spark, data_dir), root)
     rules = [r for r in quality.ARTICLE_RULES if r.table == "tb_silver"]
-    report = articles.write_report(quality.report({"tb_silver": stored}, rules), root)
+    with exclusive(spark, root):
+        stored = articles.write_silver(tables(spark, data_dir), root)
+        report = articles.write_report(quality.report({"tb_silver": stored}, rules), root)
     failed = quality.failed_rules(report)
     if failed:
         raise quality_error(failed)
@@ -46,9 +48,10 @@ def quality_error(failed: list[str]) -> Exception:
 def refresh_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replaces the daily news quantity table, stored by day, and checks its rules."""
     root = table_root(spark, data_dir)
-    stored = articles.write_daily_counts(tables(spark, data_dir), root)
     rules = [r for r in quality.ARTICLE_RULES if r.table == "tb_news_qty"]
-    report = articles.write_report(quality.report({"tb_news_qty": stored}, rules), root)
+    with exclusive(spark, root):
+        stored = articles.write_daily_counts(tables(spark, data_dir), root)
+        report = articles.write_report(quality.report({"tb_news_qty": stored}, rules), root)
     failed = quality.failed_rules(report)
     if failed:
         raise quality_error(failed)
@@ -57,16 +60,19 @@ def refresh_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replaces the content fact table, stored by publication day."""
-    return articles.write_content(tables(spark, data_dir), table_root(spark, data_dir))
+    root = table_root(spark, data_dir)
+    with exclusive(spark, root):
+        return articles.write_content(tables(spark, data_dir), root)
 
 
 def _refresh_dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     root = table_root(spark, data_dir)
     t = tables(spark, data_dir)
-    stored = articles.write_dimension({"dim_section": t.dim_section, "dim_pillar": t.dim_pillar}[name], root, name)
-    # Key failures are reported, not raised: conflicting labels are real upstream data.
     rules = [r for r in quality.ARTICLE_RULES if r.table == f"tb_{name}"]
-    articles.write_report(quality.report({f"tb_{name}": stored}, rules), root)
+    with exclusive(spark, root):
+        stored = articles.write_dimension({"dim_section": t.dim_section, "dim_pillar": t.dim_pillar}[name], root, name)
+        # Key failures are reported, not raised: conflicting labels are real upstream data.
+        articles.write_report(quality.report({f"tb_{name}": stored}, rules), root)
     return stored
 
 
@@ -83,4 +89,5 @@ def refresh_dim_pillar(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight declared rules over the derived tables, written to the assertions namespace."""
     root = table_root(spark, data_dir)
-    return articles.write_report(tables(spark, data_dir).quality_report(), root)
+    with exclusive(spark, root):
+        return articles.write_report(tables(spark, data_dir).quality_report(), root)

@@ -125,9 +125,11 @@ def compact_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     The landings themselves stay, so rows that arrive meanwhile wait there for
     the next compaction.
     """
-    path = next_version(spark, f"{table_root(spark, data_dir)}/landing_archive")
+    root = table_root(spark, data_dir)
     foldered = compact(landed(spark, data_dir)).withColumn("folder", F.col("_landing"))
-    storage.write_table(foldered, path, partition_by="folder", cluster_by=["id"])
+    with exclusive(spark, root):
+        path = next_version(spark, f"{root}/landing_archive")
+        storage.write_table(foldered, path, partition_by="folder", cluster_by=["id"])
     return storage.read_table(spark, path, LANDED)
 
 
@@ -135,8 +137,8 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges the valid landings into the prior current state and publishes a new silver version."""
     root = table_root(spark, data_dir)
     merged = refresh.merge_landings(read_input(spark, data_dir, "prior_silver"), landed(spark, data_dir))
-    refresh.publish_silver(merged, root)
-    return refresh.current_silver(spark, root)
+    with exclusive(spark, root):
+        return refresh.publish_silver(merged, root)
 
 
 def upsert_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:

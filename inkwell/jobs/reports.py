@@ -70,12 +70,12 @@ def top_sections_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingestion_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
-    return analytics.latency_by_day(t.current, t.bronze)
+    return analytics.latency_by_day(t.bronze)
 
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
-    return analytics.latency_quantiles(t.current, t.bronze)
+    return analytics.latency_quantiles(t.bronze)
 
 
 def content_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from inkwell.functions.instants import hours_between, month_start, utc_day, week_start
 from inkwell.functions.text import normalize_term, normalize_title, words
+from inkwell.operators.refine import non_empty, rank_key
 
 CONTENT_TYPES = ("article", "liveblog", "gallery", "video", "interactive")
 
@@ -110,19 +111,17 @@ def top_sections_monthly(current: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("month", F.col("rank").cast("int").alias("rank"), "section_id", "articles")
 
 
-def first_seen(bronze: DataFrame) -> DataFrame:
-    """Earliest valid stamp per id, one row per id."""
-    return bronze.groupBy("id").agg(F.min("_ingested_at_utc").alias("first_seen"))
-
-
-def latencies(current: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Hours from stated publication to first sighting, per current article."""
-    joined = current.select("id", "published_at").join(first_seen(bronze), "id")
-    return joined.select("id", "published_at", hours_between("first_seen", "published_at").alias("latency"))
+def latencies(bronze: DataFrame) -> DataFrame:
+    """Hours from stated publication to first sighting, per current article; one grouping finds both."""
+    per_id = non_empty(bronze, "id").groupBy("id").agg(
+        F.max(rank_key()).alias("newest"), F.min("_ingested_at_utc").alias("first_seen")
+    )
+    published = per_id.select("id", F.col("newest.published_at").alias("published_at"), "first_seen")
+    return published.select("id", "published_at", hours_between("first_seen", "published_at").alias("latency"))
 
 
-def latency_by_day(current: DataFrame, bronze: DataFrame) -> DataFrame:
-    lat = latencies(current, bronze)
+def latency_by_day(bronze: DataFrame) -> DataFrame:
+    lat = latencies(bronze)
     return lat.groupBy(utc_day("published_at").alias("published_day")).agg(
         F.count(F.lit(1)).alias("articles"),
         F.avg("latency").alias("avg_latency_hours"),
@@ -131,9 +130,9 @@ def latency_by_day(current: DataFrame, bronze: DataFrame) -> DataFrame:
     )
 
 
-def latency_quantiles(current: DataFrame, bronze: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def latency_quantiles(bronze: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50/p90/p99 latency per publication month (rank error about 1/accuracy)."""
-    lat = latencies(current, bronze)
+    lat = latencies(bronze)
     q = F.percentile_approx("latency", [0.5, 0.9, 0.99], accuracy)
     per = lat.groupBy(month_start(utc_day("published_at")).alias("month")).agg(
         F.count(F.lit(1)).alias("articles"), q.alias("q")

@@ -25,7 +25,6 @@ from inkwell.schemas import ARTICLE_COLUMNS
 
 # Columns describing an article's content (everything but identity and lineage).
 CONTENT_COLUMNS = [c for c in ARTICLE_COLUMNS if c not in ("id", "_run_id", "_search_term", "_ingested_at_utc")]
-VERSION_COLUMNS = [c for c in CONTENT_COLUMNS if c != "section_name"] + ["section_name"]
 
 
 def with_previous(
@@ -88,7 +87,7 @@ def change_feed(bronze: DataFrame) -> DataFrame:
 
 
 def revision_summary(bronze: DataFrame) -> DataFrame:
-    version = F.struct(*[F.col(c) for c in VERSION_COLUMNS])
+    version = F.struct(*[F.col(c) for c in CONTENT_COLUMNS])
     return bronze.groupBy("id").agg(
         F.count(F.lit(1)).alias("sightings"),
         F.count_distinct(version).alias("versions"),

@@ -34,7 +34,7 @@ def test_latency_quantiles_within_one_percent_rank(spark):
 
     data = sf_dir("sf0.1")
     t = articles.tables(spark, data)
-    lat = latencies(t.current, t.bronze).select(month_start(utc_day("published_at")).alias("m"), "latency")
+    lat = latencies(t.bronze).select(month_start(utc_day("published_at")).alias("m"), "latency")
     per_month: dict = {}
     for r in lat.collect():
         per_month.setdefault(r.m, []).append(r.latency)
