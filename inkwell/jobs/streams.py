@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.plans import storage
-from inkwell.sources.tables import landed, write_landing_zone
+from inkwell.sources.search_api import Transport, recorded
+from inkwell.sources.tables import landed, read_input, write_landing_zone
 from inkwell.streaming import monitors
 from inkwell.streaming.refresh import ArticleStream, refresh
+from inkwell.streaming.searches import SearchStream, follow_searches
 
 # Landing files per micro-batch; small enough that a refresh spans several batches.
 FILES_PER_BATCH = 100
@@ -72,7 +74,6 @@ def stream_late_landings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lands search results as page responses arrive; ends equal to the batch ingestion."""
     from inkwell.jobs.searches import newest_stamp
-    from inkwell.sources.tables import read_input
     from inkwell.streaming.pages import ingest_stream
 
     root = storage.new_workspace(spark, "stream_ingest_pages")
@@ -83,3 +84,18 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     after = newest_stamp(landed(spark, data_dir), searches)
     state = ingest_stream(spark, searches, f"{root}/responses", after, f"{root}/state", max_files=2)
     return state.records(spark)
+
+
+def stream_searches(spark: SparkSession, data_dir: str, transport: Transport | None = None) -> DataFrame:
+    """Fetches all pages of each newly requested search; the pages of those that land, with the requests they took.
+
+    Without a transport to the live API (`search_api.live`), the responses in `search_pages` are replayed.
+    """
+    root = storage.new_workspace(spark, "stream_searches")
+    # Requests arrive as a few files.
+    read_input(spark, data_dir, "searches").repartition(4, "search_id").write.parquet(f"{root}/requested")
+    if transport:
+        state = SearchStream(f"{root}/state", transport)
+    else:
+        state = SearchStream(f"{root}/state", recorded(read_input(spark, data_dir, "search_pages")), round_pages=None)
+    return follow_searches(spark, f"{root}/requested", state, max_files=2).pages(spark)

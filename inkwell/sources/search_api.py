@@ -4,7 +4,7 @@ A transport answers a table of page requests (search_id, term, from_date,
 to_date, page_size, page) with one row per attempt, in the fetched-pages
 schema that every page job reads. Page 1 of all searches is asked for first;
 it tells how many pages follow, and those are then spread over the tasks,
-whichever search they belong to.
+whichever search they belong to. All attempts at a page come from one task.
 
 Statuses 429, 500, 502, 503 and 504 are retried, three times at most; any
 other status ends the page.
@@ -13,6 +13,7 @@ other status ends the page.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import os
 import time
 import urllib.error
@@ -42,10 +43,11 @@ def recorded(pages: DataFrame) -> Transport:
         last = F.coalesce(
             *[F.when(s.isNull() | ~s.isin(*TRANSIENT), F.lit(k)) for k, s in enumerate(status, 1)], F.lit(ATTEMPTS)
         )
-        made = pages.groupBy("search_id", "page").agg(last.alias("_last"))
+        ends = pages.groupBy("search_id", "page").agg(last.alias("_last"))
         responses = P.unique_attempts(pages).select("search_id", "page", "attempt", "http_status", "fetched_at", "body")
-        answered = requests.join(made, ["search_id", "page"]).join(responses, ["search_id", "page"])
-        return answered.filter(F.col("attempt").between(1, F.col("_last"))).select(*SEARCH_PAGES.fieldNames())
+        answered = requests.join(ends, ["search_id", "page"]).join(responses, ["search_id", "page"])
+        made = answered.filter(F.col("attempt").between(1, F.col("_last"))).select(*SEARCH_PAGES.fieldNames())
+        return made.repartition("search_id", "page")
 
     return answer
 
@@ -67,7 +69,7 @@ def http_get(endpoint: str, api_key: str, timeout: float) -> Callable[[dict], tu
                 return response.status, response.read().decode("utf-8", "replace")
         except urllib.error.HTTPError as error:
             return error.code, error.read().decode("utf-8", "replace")
-        except (urllib.error.URLError, TimeoutError):
+        except (OSError, http.client.HTTPException):  # unreachable, too slow, or cut off within the answer
             return 504, ""
 
     return get
@@ -92,6 +94,8 @@ def live(
 
     Each executor reads the key from its own environment.
     """
+    if not endpoint.startswith(("https://", "http://")):
+        raise ValueError(f"the endpoint must be an http address: {endpoint}")  # later, the message would hold the key
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         get = http_get(endpoint, os.environ.get(api_key_env, ""), timeout)
@@ -102,15 +106,24 @@ def live(
     return lambda requests: requests.repartition(tasks, "search_id", "page").mapInPandas(fetch, SEARCH_PAGES)
 
 
+def first_requests(searches: DataFrame) -> DataFrame:
+    """A request for page 1 of each search, over its effective date range."""
+    window = P.lookback_window(searches).select("search_id", "from_date", "to_date")
+    return searches.select("search_id", "term", "page_size").join(window, "search_id").withColumn("page", F.lit(1))
+
+
+def later_requests(first: DataFrame, answers: DataFrame) -> DataFrame:
+    """Requests for pages 2..N, N as page 1 tells; none past a first page that isn't 'ok'."""
+    opened = P.last_success(answers).filter(F.col("is_json") & (F.col("status") == "ok"))
+    page = F.explode(F.sequence(F.lit(1), F.greatest("pages", F.lit(1)))).alias("page")
+    return first.drop("page").join(opened.select("search_id", page), "search_id").filter(F.col("page") > 1)
+
+
 def fetch_pages(searches: DataFrame, transport: Transport, root: str) -> DataFrame:
-    """Every attempt at pages 1..N of the searches, N as page 1 tells; none past a first page that isn't 'ok'.
+    """Every attempt at every page of the searches.
 
     Responses are stored under `root` as they come, so no later step asks again.
     """
-    window = P.lookback_window(searches).select("search_id", "from_date", "to_date")
-    asked = searches.select("search_id", "term", "page_size").join(window, "search_id")
-    first = stored(transport(asked.withColumn("page", F.lit(1))), f"{root}/first_pages")
-    opened = P.last_success(first).filter(F.col("is_json") & (F.col("status") == "ok"))
-    page = F.explode(F.sequence(F.lit(1), F.greatest("pages", F.lit(1)))).alias("page")
-    following = asked.join(opened.select("search_id", page), "search_id").filter(F.col("page") > 1)
-    return first.unionByName(stored(transport(following), f"{root}/later_pages"))
+    asked = first_requests(searches)
+    first = stored(transport(asked), f"{root}/first_pages")
+    return first.unionByName(stored(transport(later_requests(asked, first)), f"{root}/later_pages"))
