@@ -8,6 +8,7 @@ return it as read back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from inkwell.operators import quality
 from inkwell.plans import articles
@@ -65,6 +66,23 @@ def refresh_content(spark: SparkSession, data_dir: str) -> DataFrame:
         return articles.write_content(tables(spark, data_dir), root)
 
 
+def clustered_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replaces the content fact table and its copy for readers of single days or sections.
+
+    Returns what each file of the copy holds. A day's or section's readers need the files whose range covers it.
+    """
+    root = table_root(spark, data_dir)
+    with exclusive(spark, root):
+        copy = articles.write_clustered_content(articles.write_content(tables(spark, data_dir), root), root)
+    return copy.groupBy(F.col("_metadata.file_name").alias("file")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("published_day").alias("first_day"),
+        F.max("published_day").alias("last_day"),
+        F.min("section_id").alias("first_section"),
+        F.max("section_id").alias("last_section"),
+    )
+
+
 def _refresh_dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     root = table_root(spark, data_dir)
     t = tables(spark, data_dir)

@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from inkwell.operators import marts, quality, refine
+from inkwell.operators.layout import write_tiled
 from inkwell.operators.refine import non_empty
 from inkwell.plans import storage
 from inkwell.plans.lasting import next_version
@@ -84,6 +85,13 @@ def write_content(tables: ArticleTables, root: str) -> DataFrame:
     return storage.store_by_day(tables.content, path, CONTENT)
 
 
+def write_clustered_content(content: DataFrame, root: str) -> DataFrame:
+    """Adds a copy of the stored facts whose files readers can skip by day and by section alike."""
+    path = next_version(content.sparkSession, f"{root}/tb_content_clustered")
+    write_tiled(content, path, "published_day", "section_id", spread_by="id")
+    return storage.read_table(content.sparkSession, path, CONTENT)
+
+
 def write_daily_counts(tables: ArticleTables, root: str) -> DataFrame:
     path = next_version(tables.daily_counts.sparkSession, f"{root}/tb_news_qty")
     return storage.store_by_day(tables.daily_counts, path, DAILY_COUNTS, key=None)
