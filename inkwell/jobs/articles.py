@@ -31,11 +31,11 @@ def refresh_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replaces silver (newest valid sighting per id) and checks its two rules."""
-    root = table_root(spark, data_dir)
+    root, counted = table_root(spark, data_dir), {}
     rules = [r for r in quality.ARTICLE_RULES if r.table == "tb_silver"]
     with exclusive(spark, root):
-        stored = articles.write_silver(tables(spark, data_dir), root)
-        report = articles.write_report(quality.report({"tb_silver": stored}, rules), root)
+        stored = articles.write_silver(tables(spark, data_dir), root, counted)
+        report = articles.write_report(quality.report({"tb_silver": stored}, rules, counted), root)
     failed = quality.failed_rules(report)
     if failed:
         raise quality_error(failed)
@@ -48,11 +48,11 @@ def quality_error(failed: list[str]) -> Exception:
 
 def refresh_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replaces the daily news quantity table, stored by day, and checks its rules."""
-    root = table_root(spark, data_dir)
+    root, counted = table_root(spark, data_dir), {}
     rules = [r for r in quality.ARTICLE_RULES if r.table == "tb_news_qty"]
     with exclusive(spark, root):
-        stored = articles.write_daily_counts(tables(spark, data_dir), root)
-        report = articles.write_report(quality.report({"tb_news_qty": stored}, rules), root)
+        stored = articles.write_daily_counts(tables(spark, data_dir), root, counted)
+        report = articles.write_report(quality.report({"tb_news_qty": stored}, rules, counted), root)
     failed = quality.failed_rules(report)
     if failed:
         raise quality_error(failed)
@@ -84,13 +84,13 @@ def clustered_content(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _refresh_dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    root = table_root(spark, data_dir)
+    root, counted = table_root(spark, data_dir), {}
     t = tables(spark, data_dir)
     rules = [r for r in quality.ARTICLE_RULES if r.table == f"tb_{name}"]
     with exclusive(spark, root):
-        stored = articles.write_dimension({"dim_section": t.dim_section, "dim_pillar": t.dim_pillar}[name], root, name)
+        stored = articles.write_dimension({"dim_section": t.dim_section, "dim_pillar": t.dim_pillar}[name], root, name, counted)
         # Key failures are reported, not raised: conflicting labels are real upstream data.
-        articles.write_report(quality.report({f"tb_{name}": stored}, rules), root)
+        articles.write_report(quality.report({f"tb_{name}": stored}, rules, counted), root)
     return stored
 
 

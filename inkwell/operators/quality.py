@@ -3,15 +3,19 @@
 A rule returns its violating rows (empty means pass); `report` turns a set of
 rules into one (table_name, rule, violations, passed) row each. Each table is
 scanned once for all its row rules; each key rule is one partial aggregate.
+
+Row rules of a table that is being written need no scan at all: `counting` has
+Spark count their violations as the rows pass on their way to storage.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -63,37 +67,63 @@ ARTICLE_RULES = (
 )
 
 
-def _row_rule_counts(table: str, df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _violations(rule: Rule) -> Column:
+    """The number of rows that break a row rule."""
+    broken = null_condition(rule.args) if rule.kind == "non_null" else ~F.coalesce(F.expr(rule.args[0]), F.lit(True))
+    return F.count_if(broken).alias(rule.name)
+
+
+def _row_rule_counts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """All row rules of one table in a single pass."""
-    aggs = []
-    for i, r in enumerate(rules):
-        if r.kind == "non_null":
-            bad = null_condition(r.args)
-        else:
-            bad = ~F.coalesce(F.expr(r.args[0]), F.lit(True))
-        aggs.append(F.count_if(bad).alias(f"v{i}"))
-    wide = df.agg(*aggs)
+    wide = df.agg(*map(_violations, rules))
     stacked = [
-        F.struct(F.lit(r.table).alias("table_name"), F.lit(r.name).alias("rule"), F.col(f"v{i}").alias("violations"))
-        for i, r in enumerate(rules)
+        F.struct(F.lit(r.table).alias("table_name"), F.lit(r.name).alias("rule"), F.col(f"`{r.name}`").alias("violations"))
+        for r in rules
     ]
     return wide.select(F.explode(F.array(*stacked)).alias("r")).select("r.*")
 
 
+@contextmanager
+def counting(
+    table: str, counted: dict[Rule, int] | None, rules: Sequence[Rule] = ARTICLE_RULES
+) -> Iterator[Callable[[DataFrame], DataFrame] | None]:
+    """Gives a function to put around the rows of `table` as they are written; adds the row rules' violations to `counted`.
+
+    The function must be the last step before the write, behind every shuffle:
+    there each row counts once, even if a task runs again.
+    """
+    row_rules = [r for r in rules if r.table == table and r.kind != "unique_key"]
+    if counted is None or not row_rules:
+        yield None
+        return
+    seen = Observation()
+    yield lambda df: df.observe(seen, *map(_violations, row_rules))
+    counted.update({r: seen.get.get(r.name, 0) for r in row_rules})
+
+
 def _key_rule_count(df: DataFrame, rule: Rule) -> DataFrame:
     dups = unique_key(df, rule.args).agg(F.count(F.lit(1)).alias("violations"))
     return dups.select(F.lit(rule.table).alias("table_name"), F.lit(rule.name).alias("rule"), "violations")
 
 
-def report(tables: Mapping[str, DataFrame], rules: Sequence[Rule] = ARTICLE_RULES) -> DataFrame:
-    """One row per rule, in declaration order: violations and whether it passed."""
+def report(
+    tables: Mapping[str, DataFrame], rules: Sequence[Rule] = ARTICLE_RULES, counted: Mapping[Rule, int] | None = None
+) -> DataFrame:
+    """One row per rule, in declaration order: violations and whether it passed.
+
+    Violations in `counted` are taken as they are; the other rules are evaluated.
+    """
+    counted = counted or {}
     parts = []
     order = {r.name + "@" + r.table: i for i, r in enumerate(rules)}
     for table in dict.fromkeys(r.table for r in rules):
         df = tables[table]
-        row_rules = [r for r in rules if r.table == table and r.kind != "unique_key"]
+        known = [(r.table, r.name, counted[r]) for r in rules if r.table == table and r in counted]
+        if known:
+            parts.append(df.sparkSession.createDataFrame(known, "table_name STRING, rule STRING, violations LONG"))
+        row_rules = [r for r in rules if r.table == table and r.kind != "unique_key" and r not in counted]
         if row_rules:
-            parts.append(_row_rule_counts(table, df, row_rules))
+            parts.append(_row_rule_counts(df, row_rules))
         for r in rules:
             if r.table == table and r.kind == "unique_key":
                 parts.append(_key_rule_count(df, r))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from inkwell.operators import marts, quality, refine
 from inkwell.operators.layout import write_tiled
+from inkwell.operators.quality import Rule, counting
 from inkwell.operators.refine import non_empty
 from inkwell.plans import storage
 from inkwell.plans.lasting import next_version
@@ -26,6 +27,8 @@ from inkwell.schemas import ARTICLE, CONTENT, DAILY_COUNTS, DIM_PILLAR, DIM_SECT
 class ArticleTables:
     raw: DataFrame | None
     silver_override: DataFrame | None = field(default=None)
+    #: Violations of row rules that were counted while the tables were written.
+    counted: dict[Rule, int] = field(default_factory=dict)
 
     @cached_property
     def bronze(self) -> DataFrame:
@@ -67,7 +70,10 @@ class ArticleTables:
         }
 
     def quality_report(self) -> DataFrame:
-        return quality.report(self.checked())
+        return quality.report(self.checked(), counted=self.counted)
+
+
+# Given a `counted` mapping, the functions below add to it how many of the written rows break each row rule.
 
 
 def write_bronze(tables: ArticleTables, root: str) -> DataFrame:
@@ -75,9 +81,10 @@ def write_bronze(tables: ArticleTables, root: str) -> DataFrame:
     return storage.store_by_day(tables.bronze, path, ARTICLE)
 
 
-def write_silver(tables: ArticleTables, root: str) -> DataFrame:
+def write_silver(tables: ArticleTables, root: str, counted: dict[Rule, int] | None = None) -> DataFrame:
     path = next_version(tables.silver.sparkSession, f"{root}/tb_silver")
-    return storage.store_by_day(tables.silver, path, ARTICLE)
+    with counting("tb_silver", counted) as watch:
+        return storage.store_by_day(tables.silver, path, ARTICLE, watch=watch)
 
 
 def write_content(tables: ArticleTables, root: str) -> DataFrame:
@@ -92,27 +99,32 @@ def write_clustered_content(content: DataFrame, root: str) -> DataFrame:
     return storage.read_table(content.sparkSession, path, CONTENT)
 
 
-def write_daily_counts(tables: ArticleTables, root: str) -> DataFrame:
+def write_daily_counts(tables: ArticleTables, root: str, counted: dict[Rule, int] | None = None) -> DataFrame:
     path = next_version(tables.daily_counts.sparkSession, f"{root}/tb_news_qty")
-    return storage.store_by_day(tables.daily_counts, path, DAILY_COUNTS, key=None)
+    with counting("tb_news_qty", counted) as watch:
+        return storage.store_by_day(tables.daily_counts, path, DAILY_COUNTS, key=None, watch=watch)
 
 
-def write_dimension(dim: DataFrame, root: str, name: str) -> DataFrame:
+def write_dimension(dim: DataFrame, root: str, name: str, counted: dict[Rule, int] | None = None) -> DataFrame:
     """Replaces `dim_section` or `dim_pillar`, sorted by its key."""
     key, schema = {"dim_section": ("section_id", DIM_SECTION), "dim_pillar": ("pillar_id", DIM_PILLAR)}[name]
     path = next_version(dim.sparkSession, f"{root}/tb_{name}")
-    storage.write_table(dim, path, cluster_by=[key])
+    with counting(f"tb_{name}", counted) as watch:
+        storage.write_table(dim, path, cluster_by=[key], watch=watch)
     return storage.read_table(dim.sparkSession, path, schema)
 
 
-def write_gold(stored_silver: DataFrame, root: str) -> ArticleTables:
-    """Replaces the four consumers of a stored silver table; returns them read back."""
+def write_gold(stored_silver: DataFrame, root: str, counted: dict[Rule, int] | None = None) -> ArticleTables:
+    """Replaces the four consumers of a stored silver table; returns them read back, with their rules' counts.
+
+    `counted` holds what was counted as silver was written.
+    """
     src = ArticleTables(raw=None, silver_override=stored_silver)
-    out = ArticleTables(raw=None, silver_override=stored_silver)
-    out.__dict__["daily_counts"] = write_daily_counts(src, root)
+    out = ArticleTables(raw=None, silver_override=stored_silver, counted=dict(counted or {}))
+    out.__dict__["daily_counts"] = write_daily_counts(src, root, out.counted)
     out.__dict__["content"] = write_content(src, root)
-    out.__dict__["dim_section"] = write_dimension(src.dim_section, root, "dim_section")
-    out.__dict__["dim_pillar"] = write_dimension(src.dim_pillar, root, "dim_pillar")
+    out.__dict__["dim_section"] = write_dimension(src.dim_section, root, "dim_section", out.counted)
+    out.__dict__["dim_pillar"] = write_dimension(src.dim_pillar, root, "dim_pillar", out.counted)
     return out
 
 

@@ -52,8 +52,9 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def rebuild(raw: DataFrame, root: str) -> tuple[dict[str, DataFrame], ArticleTables]:
     """Replaces the six derived tables under `root` from raw; returns them by name and as a family."""
     stored_bronze = articles.write_bronze(ArticleTables(raw), root)
-    stored_silver = articles.write_silver(ArticleTables(None, to_silver(stored_bronze)), root)
-    gold = articles.write_gold(stored_silver, root)
+    counted: dict[quality.Rule, int] = {}
+    stored_silver = articles.write_silver(ArticleTables(None, to_silver(stored_bronze)), root, counted)
+    gold = articles.write_gold(stored_silver, root, counted)
     tables = {
         "tb_bronze": stored_bronze,
         "tb_silver": stored_silver,

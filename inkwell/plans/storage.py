@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
@@ -62,6 +62,7 @@ def write_table(
     cluster_by: Sequence[str] | None = None,
     mode: str = "overwrite",
     dynamic: bool = False,
+    watch: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Writes a table as Parquet.
 
@@ -69,13 +70,14 @@ def write_table(
     column first, a large value split across tasks by its measured size, so
     each task writes few folders and the input is read once. `cluster_by` sorts
     rows within files so Parquet min/max statistics skip row groups on key lookups.
-    `dynamic` overwrites only the partitions present in `df`.
+    `dynamic` overwrites only the partitions present in `df`. `watch` is applied last, to measure the rows as they are
+    written.
     """
     keys = ([partition_by] if partition_by else []) + list(cluster_by or [])
     if keys:
         gathered = df.hint("rebalance", partition_by) if partition_by else df.repartitionByRange(*keys)
         df = gathered.sortWithinPartitions(*keys)
-    writer = df.write.mode(mode)
+    writer = (watch(df) if watch else df).write.mode(mode)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
@@ -84,7 +86,12 @@ def write_table(
 
 
 def store_by_day(
-    df: DataFrame, path: str, schema: StructType, ts: str = "published_at", key: str | None = "id"
+    df: DataFrame,
+    path: str,
+    schema: StructType,
+    ts: str = "published_at",
+    key: str | None = "id",
+    watch: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Stores a table partitioned by UTC publication day and returns it read back.
 
@@ -94,9 +101,10 @@ def store_by_day(
     spark = df.sparkSession
     cluster = [key] if key else None
     if "published_day" in schema.fieldNames():
-        write_table(df, path, partition_by="published_day", cluster_by=cluster)
+        write_table(df, path, partition_by="published_day", cluster_by=cluster, watch=watch)
         return read_table(spark, path, schema)
-    write_table(df.withColumn("published_day", utc_day(ts)), path, partition_by="published_day", cluster_by=cluster)
+    dated = df.withColumn("published_day", utc_day(ts))
+    write_table(dated, path, partition_by="published_day", cluster_by=cluster, watch=watch)
     return read_by_day(spark, path, schema)
 
 
