@@ -13,6 +13,8 @@ from inkwell.jobs.searches import ingest, writer_local_day
 from inkwell.operators import marts
 from inkwell.operators import pages as P
 from inkwell.operators.archive import compact
+from inkwell.operators.completion import completed, lost_values
+from inkwell.operators.refine import silver as to_silver
 from inkwell.operators.withdrawals import withdrawn
 from inkwell.plans import articles, refresh, storage
 from inkwell.plans.incremental import REPORT, IncrementalTables
@@ -119,6 +121,20 @@ def remove_withdrawn(spark: SparkSession, data_dir: str) -> DataFrame:
     return gone
 
 
+def restore_lost_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completes silver, and the tables built from it, with values that earlier sightings had; returns those values.
+
+    The landings stay as they are.
+    """
+    t, root = tables(spark, data_dir), table_root(spark, data_dir)
+    with exclusive(spark, root):
+        bronze = articles.write_bronze(t, root)
+        silver = storage.stored(to_silver(bronze), f"{storage.new_workspace(spark, 'restore_lost_values')}/silver")
+        values = storage.stored(lost_values(silver, bronze), f"{storage.new_workspace(spark, 'restore_lost_values')}/values")
+        articles.write_gold(refresh.publish_silver(completed(silver, values), root), root)
+    return values
+
+
 def compact_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adds a compacted version of the landing archive, one folder per landing, and returns it.
 

@@ -13,13 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.jobs.articles import tables
-from inkwell.operators import analytics, history, series
+from inkwell.operators import analytics, history, restated, series, term_order
+from inkwell.operators.landings import is_valid
 from inkwell.operators.refine import bronze as to_bronze
-from inkwell.operators.refine import newer_than
+from inkwell.operators.refine import newer_than, safe_cast
 from inkwell.functions.instants import utc_day
 from inkwell.plans import storage
+from inkwell.plans.articles import write_silver
+from inkwell.plans.lasting import exclusive, table_root
+from inkwell.plans.title_index import search_titles, write_title_index
 from inkwell.schemas import ARTICLE
-from inkwell.sources.tables import landed, read_input
+from inkwell.sources.tables import landed, landing_date, read_input
 
 UTC = dt.timezone.utc
 
@@ -113,8 +117,12 @@ def sample_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    silver = tables(spark, data_dir).silver
-    return analytics.archive_search(silver, "Rivers", dt.date(2026, 3, 1), dt.date(2026, 3, 31))
+    """Current articles of March 2026 with 'Rivers' in the headline, found through the index of the stored ones."""
+    root = table_root(spark, data_dir)
+    with exclusive(spark, root):
+        write_silver(tables(spark, data_dir), root)
+        write_title_index(spark, root)
+    return search_titles(spark, root, "Rivers", dt.date(2026, 3, 1), dt.date(2026, 3, 31))
 
 
 def url_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,6 +224,23 @@ def incremental_bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.read_by_day(spark, path, ARTICLE)
 
 
+def restated_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which published daily counts each landing date changed, from what to what."""
+    valid = landed(spark, data_dir).withColumn("landing_date", landing_date()).filter(is_valid())
+    return restated.restated_counts(safe_cast(valid))
+
+
+def compare_builds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver as rebuilt from all landings against the one in use, column by column."""
+    return restated.compare_builds(read_input(spark, data_dir, "prior_silver"), tables(spark, data_dir).silver)
+
+
+def search_term_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search terms in the order in which each adds the most articles, to see which could be dropped."""
+    storage.shared_dir(spark)
+    return term_order.search_term_order(tables(spark, data_dir).bronze)
+
+
 def label_components(spark: SparkSession, data_dir: str) -> DataFrame:
     from inkwell.operators.clusters import label_components as components
 

@@ -11,6 +11,7 @@ from inkwell.jobs.articles_sql import (
     TYPED_SQL,
     utc_day_sql,
 )
+from inkwell.schemas import ARTICLE_COLUMNS
 
 _CURRENT = f"(SELECT * FROM ({SILVER_TZ_SQL}) s WHERE length(id) > 0)"
 _PDAY = utc_day_sql("published_at")
@@ -337,3 +338,36 @@ SELECT node AS id, component AS cluster, size FROM (
     ),
     nodes=f"SELECT '0' || id AS node FROM ({_STORY_ROWS}) s",
 )}) x WHERE size >= 2"""
+
+_LANDING_DATE = "TRY_CAST(regexp_extract(_landing, '^parquet-(\\d{4}-\\d{2}-\\d{2})$', 1) AS DATE)"
+
+# The counts of every landing date are built anew from all rows landed by then.
+RESTATED_COUNTS_SQL = f"""
+WITH l AS (
+  SELECT *, coalesce({_LANDING_DATE}, DATE '0001-01-01') AS landed_on FROM ({TYPED_SQL}) t
+  WHERE length(id) > 0 AND published_at IS NOT NULL AND _ingested_at_utc IS NOT NULL AND is_hosted IS NOT NULL),
+d AS (SELECT DATE '0001-01-01' AS landing_date UNION SELECT landed_on FROM l),
+s AS (
+  SELECT landing_date, {_PDAY} AS published_day FROM l JOIN d ON landed_on <= landing_date
+  QUALIFY row_number() OVER (PARTITION BY landing_date, id ORDER BY {TIE_ORDER_DESC}) = 1),
+c AS (SELECT landing_date, published_day, count(*) AS n FROM s GROUP BY 1, 2),
+g AS (
+  SELECT d.landing_date, p.published_day, coalesce(n, 0) AS n
+  FROM d CROSS JOIN (SELECT DISTINCT published_day FROM c) p LEFT JOIN c USING (landing_date, published_day)),
+b AS (SELECT *, lag(n) OVER (PARTITION BY published_day ORDER BY landing_date) AS old FROM g)
+SELECT landing_date, published_day, old AS before_count, n AS after_count FROM b WHERE old <> n"""
+
+
+def _compared_sql(column: str) -> str:
+    same = f"a.{column} IS NOT DISTINCT FROM b.{column}"
+    lost, gained = (f"{x}.{column} IS NOT NULL AND {y}.{column} IS NULL" for x, y in ("ab", "ba"))
+    return f"""
+SELECT '{column}' AS column_name, count(*) FILTER ({same}) AS same, count(*) FILTER (a.{column} <> b.{column}) AS changed,
+       count(*) FILTER ({lost}) AS lost, count(*) FILTER ({gained}) AS gained FROM o a JOIN n b ON a.id = b.id"""
+
+
+COMPARE_BUILDS_SQL = f"""
+WITH n AS ({SILVER_TZ_SQL}), o AS (SELECT * FROM prior_silver)
+SELECT 'id' AS column_name, count(*) FILTER (a.id = b.id) AS same, 0 AS changed, count(*) FILTER (b.id IS NULL) AS lost,
+       count(*) FILTER (a.id IS NULL) AS gained FROM o a FULL JOIN n b ON a.id = b.id
+UNION ALL """ + " UNION ALL ".join(_compared_sql(c) for c in ARTICLE_COLUMNS if c != "id")

@@ -44,6 +44,8 @@ CASES = [
     (reports.section_label_validity, q.SECTION_LABEL_VALIDITY_SQL),
     (reports.high_water_mark, q.HIGH_WATER_MARK_SQL),
     (reports.incremental_bronze_append, q.INCREMENTAL_BRONZE_APPEND_SQL),
+    (reports.restated_counts, q.RESTATED_COUNTS_SQL),
+    (reports.compare_builds, q.COMPARE_BUILDS_SQL),
     (reports.label_components, q.LABEL_COMPONENTS_SQL),
     (reports.duplicate_story_clusters, q.DUPLICATE_STORY_CLUSTERS_SQL),
 ]
