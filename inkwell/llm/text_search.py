@@ -47,8 +47,9 @@ SHARD_WORDS = 4_000_000
 BLOCK = 16
 #: Words in more than this share of a shard's documents count as frequent.
 FREQUENT = 1 / 16
-#: Queries sent to the tasks at a time.
+#: Queries sent to the tasks at a time, and about how many words they have together, but for a longer one among them.
 QUERY_BLOCK = 4096
+BLOCK_WORDS = 1 << 20
 #: Shards that a query meets in the first round, and how many times more it has met after each further one.
 FIRST_SHARDS = 3
 ROUND_GROWTH = 16
@@ -284,12 +285,13 @@ def search(docs: DataFrame, queries: DataFrame, k: int = BEST) -> DataFrame:
     shards, documents, words = index.agg(F.count(F.lit(1)), F.sum(F.octet_length("doc_ids") / 8), F.sum("words")).first()
     asked = queries.select(F.col("query_id").cast("long"), F.col("text").cast("string")).filter("query_id is not null")
     weighed = weighed_queries(asked, index, int(documents or 0)).checkpoint()
-    blocks = -(-weighed.count() // QUERY_BLOCK)
+    number, size = weighed.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("terms")), F.lit(0))).first()
+    blocks = max(-(-number // QUERY_BLOCK), -(-size // BLOCK_WORDS))
     if not blocks:
         return docs.sparkSession.createDataFrame([], "query_id long, rank int, doc_id long, score double")
     found = []
-    for number in range(blocks):
-        block = weighed.filter(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == number).toArrow()
+    for part in range(blocks):
+        block = weighed.filter(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == part).toArrow()
         if block.num_rows:
             found.append(_search_block(index, shards, QueryBlock.of(block), words / documents, k))
     return _ranked(reduce(DataFrame.unionByName, found), k)
