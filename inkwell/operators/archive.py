@@ -8,8 +8,8 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkwell.operators.history import CONTENT_COLUMNS, with_previous
-from inkwell.operators.refine import rank_key, safe_cast, validity_rules
+from inkwell.operators.history import CONTENT_COLUMNS, with_bucket, with_neighbours
+from inkwell.operators.refine import RANK_COLUMNS, safe_cast, validity_rules
 from inkwell.schemas import ARTICLE_COLUMNS, LANDED
 
 _TEXTS = ["_landing", "published_at", "_ingested_at_utc"]
@@ -26,13 +26,13 @@ def compact(landed: DataFrame) -> DataFrame:
     broken = F.coalesce(reduce(or_, validity_rules().values()), F.lit(True))
     rejected = landed.filter(broken).distinct()
     texts = F.struct(*[F.col(c).alias(f"text{i}") for i, c in enumerate(_TEXTS)]).alias("_texts")
-    typed = safe_cast(landed.filter(~broken).select("*", texts))
-    seen = typed.groupBy(*ARTICLE_COLUMNS).agg(F.min("_texts").alias("_texts"))
+    typed = with_bucket(safe_cast(landed.filter(~broken).select("*", texts)).select(*ARTICLE_COLUMNS, "_texts"), "id")
+    # Gathered once, by article. Grouping equal rows and walking each article need no further shuffle.
+    gathered = typed.repartition("id", "_bucket")
+    seen = gathered.groupBy("id", "_bucket", *RANK_COLUMNS).agg(F.min("_texts").alias("_texts"))
 
     content = F.struct(*[F.col(c) for c in CONTENT_COLUMNS])
-    differs = F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(content)
-    first = with_previous(seen, "id", rank_key(), CONTENT_COLUMNS).withColumn("_first", differs)
-    first = first.select(*ARTICLE_COLUMNS, "_texts", "_first")
-    both = with_previous(first, "id", rank_key(), CONTENT_COLUMNS, backwards=True).filter(F.col("_first") | differs)
-    kept = both.withColumns({c: F.col(f"_texts.text{i}") for i, c in enumerate(_TEXTS)})
+    inside = F.col("_prev").eqNullSafe(content) & F.col("_next").eqNullSafe(content)
+    ends = with_neighbours(seen, "id", RANK_COLUMNS, CONTENT_COLUMNS).filter(~inside)
+    kept = ends.withColumns({c: F.col(f"_texts.text{i}") for i, c in enumerate(_TEXTS)})
     return kept.select(*LANDED.fieldNames()).unionByName(rejected.select(*LANDED.fieldNames()))

@@ -2,11 +2,11 @@
 
 Sequential questions ("what changed since the previous sighting?") need an
 order within each id. A window partitioned by id alone would put every
-sighting of a heavily sighted article into one task, so rows are ordered
-within (id, ingestion hour) buckets instead, and each bucket's first row is
-linked to the last row of the id's previous bucket through a per-bucket
-summary. A bucket summary is one row per (id, hour), so the hot path never
-holds more than one hour of one article in a task.
+sighting of a heavily sighted article into one task. The few ids with very many
+sightings are therefore ordered within (id, ingestion hour) buckets, and each
+bucket's first and last rows are linked to the buckets beside it through a
+per-bucket summary. All other ids are one bucket each and need no summary, so
+the sightings are shuffled once.
 """
 
 from __future__ import annotations
@@ -20,46 +20,55 @@ from pyspark.sql.window import Window
 from inkwell.functions.instants import floor_instant, hours_between, utc_day
 from inkwell.functions.text import strip_space
 from inkwell.operators.ranking import global_ordinal
-from inkwell.operators.refine import latest_per_key, rank_key, silver
+from inkwell.operators.refine import RANK_COLUMNS, latest_per_key, rank_key, silver
 from inkwell.schemas import ARTICLE_COLUMNS
 
 # Columns describing an article's content (everything but identity and lineage).
 CONTENT_COLUMNS = [c for c in ARTICLE_COLUMNS if c not in ("id", "_run_id", "_search_term", "_ingested_at_utc")]
 
 
-def with_previous(
-    df: DataFrame, key: str, order: Column, payload: list[str], bucket_minutes: int = 60, backwards: bool = False
-) -> DataFrame:
-    """Adds `_prev`, the payload struct of the previous row of the same key by `order`.
+#: Rows of a key up to which they are ordered in one piece.
+ONE_BUCKET = 100_000
 
-    `order` must be a total order within a key (a struct of distinct rows).
-    The first row of each key gets a null `_prev`. `backwards` walks from the
-    last row to the first, so that `_prev` is the row that follows.
-    """
-    walk, farthest = (F.desc, F.min) if backwards else (F.asc, F.max)
-    rows = df.withColumn("_ord", order).withColumn("_bucket", floor_instant("_ingested_at_utc", bucket_minutes))
-    rows = rows.withColumn("_payload", F.struct(*[F.col(c) for c in payload]))
-    in_bucket = Window.partitionBy(key, "_bucket").orderBy(walk("_ord"))
-    rows = rows.withColumn("_prev_in_bucket", F.lag("_payload").over(in_bucket)).withColumn(
-        "_pos", F.row_number().over(in_bucket)
-    )
-    summary = rows.groupBy(key, "_bucket").agg(farthest(F.struct("_ord", "_payload")).alias("_last"))
-    by_bucket = Window.partitionBy(key).orderBy(walk("_bucket"))
-    summary = summary.select(
-        key, "_bucket", F.lag(F.col("_last._payload")).over(by_bucket).alias("_prev_bucket_last")
-    )
-    joined = rows.join(summary, [key, "_bucket"], "left")
-    prev = F.when(F.col("_pos") == 1, F.col("_prev_bucket_last")).otherwise(F.col("_prev_in_bucket"))
-    return joined.withColumn("_prev", prev).drop("_prev_in_bucket", "_prev_bucket_last", "_payload")
+
+def with_bucket(df: DataFrame, key: str, minutes: int = 60) -> DataFrame:
+    """Adds `_bucket`: the start of the row's time bucket for a key of very many rows, null for any other key."""
+    # Keys are counted by their hash. Where two share one, a key gets buckets that it doesn't need.
+    hashed = F.xxhash64(key)
+    busy = df.groupBy(hashed.alias("_busy")).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > ONE_BUCKET).select("_busy")
+    bucket = F.when(F.col("_busy").isNotNull(), floor_instant("_ingested_at_utc", minutes))
+    return df.join(F.broadcast(busy), hashed == F.col("_busy"), "left").withColumn("_bucket", bucket).drop("_busy")
 
 
-def _distinct_valid(bronze: DataFrame) -> DataFrame:
-    return bronze.select(*ARTICLE_COLUMNS).distinct()
+def with_neighbours(df: DataFrame, key: str, order: list[str], payload: list[str]) -> DataFrame:
+    """Adds `_prev` and `_next`, the payload structs of the rows before and after in the same key by the columns `order`.
+
+    `df` has the `_bucket` of `with_bucket`. `order` must be a total order
+    within a key, save for rows that are equal throughout, and begin with the
+    ingestion time. At a key's ends the structs are null. `_pos` is the row's place in its bucket, from 1.
+    """
+    in_bucket = Window.partitionBy(key, "_bucket").orderBy(*order)
+
+    def beside(step: int) -> Column:
+        there = F.lag(F.lit(True), step).over(in_bucket)
+        return F.when(there, F.struct(*[F.lag(c, step).over(in_bucket).alias(c) for c in payload]))
+
+    rows = df.withColumns({"_pos": F.row_number().over(in_bucket), "_prev": beside(1), "_next": beside(-1)})
+    values, place = F.struct(*payload), F.struct(*order)
+    ends = df.filter(F.col("_bucket").isNotNull()).groupBy(key, "_bucket")
+    ends = ends.agg(F.min_by(values, place).alias("_first"), F.max_by(values, place).alias("_last"))
+    by_bucket = Window.partitionBy(key).orderBy("_bucket")
+    links = ends.select(
+        key, "_bucket", F.lag("_last").over(by_bucket).alias("_before"), F.lead("_first").over(by_bucket).alias("_after")
+    )
+    linked = rows.join(links, [key, "_bucket"], "left")
+    both = {"_prev": F.coalesce("_prev", "_before"), "_next": F.coalesce("_next", "_after")}
+    return linked.withColumns(both).drop("_before", "_after")
 
 
 def title_revisions(bronze: DataFrame) -> DataFrame:
     """Every headline change of every article, ordered as silver orders sightings."""
-    rows = with_previous(_distinct_valid(bronze), "id", rank_key(), ["title"])
+    rows = with_neighbours(with_bucket(bronze.select(*ARTICLE_COLUMNS), "id"), "id", RANK_COLUMNS, ["title"])
     changed = F.col("_prev").isNotNull() & ~F.col("_prev.title").eqNullSafe(F.col("title"))
     return rows.filter(changed).select(
         "id", F.col("_ingested_at_utc").alias("changed_at"), F.col("_prev.title").alias("old_title"),
@@ -69,21 +78,22 @@ def title_revisions(bronze: DataFrame) -> DataFrame:
 
 def change_feed(bronze: DataFrame) -> DataFrame:
     """Insert and content-update events per article, numbered in ingestion order."""
-    rows = with_previous(_distinct_valid(bronze), "id", rank_key(), CONTENT_COLUMNS)
+    # Exact repeats follow one another and change nothing.
+    rows = with_neighbours(with_bucket(bronze.select(*ARTICLE_COLUMNS), "id"), "id", RANK_COLUMNS, CONTENT_COLUMNS)
     current = F.struct(*[F.col(c) for c in CONTENT_COLUMNS])
     is_first = F.col("_prev").isNull()
     events = rows.filter(is_first | ~F.col("_prev").eqNullSafe(current)).select(
-        "id", "_bucket", "_ord", F.when(is_first, F.lit("insert")).otherwise(F.lit("update")).alias("op"),
+        "id", "_bucket", "_pos", F.when(is_first, F.lit("insert")).otherwise(F.lit("update")).alias("op"),
         F.col("_ingested_at_utc").alias("changed_at"), "title", "section_id", "published_at",
     )
     # Number events per id: rank within the bucket plus all events of earlier buckets.
-    per_bucket = events.groupBy("id", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    per_bucket = events.filter(F.col("_bucket").isNotNull()).groupBy("id", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = events.join(per_bucket, ["id", "_bucket"]).withColumn(
-        "seq", (F.col("_offset") + F.row_number().over(Window.partitionBy("id", "_bucket").orderBy("_ord"))).cast("int")
-    )
-    return numbered.select("id", "seq", "op", "changed_at", "title", "section_id", "published_at")
+    offsets = per_bucket.select("id", "_bucket", F.sum("_n").over(earlier).alias("_offset"))
+    rank = F.row_number().over(Window.partitionBy("id", "_bucket").orderBy("_pos"))
+    numbered = events.withColumn("_rank", rank).join(offsets, ["id", "_bucket"], "left")
+    seq = (F.coalesce("_offset", F.lit(0)) + F.col("_rank")).cast("int")
+    return numbered.select("id", seq.alias("seq"), "op", "changed_at", "title", "section_id", "published_at")
 
 
 def revision_summary(bronze: DataFrame) -> DataFrame:
@@ -206,7 +216,7 @@ def label_validity(bronze: DataFrame, key: str = "section_id", label: str = "sec
     for the current label). A label that comes back after another gets a new
     run. `version` numbers a key's runs from 1.
 
-    Ordering uses `with_previous` (time buckets, so a hot key never sorts in
+    Ordering uses `with_neighbours` (time buckets, so a hot key never sorts in
     one task), and each run start is linked to the next one through global
     ordinals rather than a window over the whole key.
     """
@@ -217,7 +227,7 @@ def label_validity(bronze: DataFrame, key: str = "section_id", label: str = "sec
     )
     # Ten-minute buckets: a key holding a third of all sightings still sorts
     # only ten minutes of them per task, and its chain of buckets stays short.
-    linked = with_previous(rows, key, F.struct("_ingested_at_utc", label), [label], bucket_minutes=10)
+    linked = with_neighbours(with_bucket(rows, key, minutes=10), key, ["_ingested_at_utc", label], [label])
     starts = linked.filter(F.col("_prev").isNull() | (F.col(f"_prev.{label}") != F.col(label))).select(
         key, label, F.col("_ingested_at_utc").alias("valid_from")
     )
