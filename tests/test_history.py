@@ -26,7 +26,7 @@ def test_buckets_compact_to_the_same_landings(spark, monkeypatch):
     assert sorted(map(repr, archive.compact(raw).collect())) == sorted(map(repr, whole))
 
 
-@pytest.mark.parametrize("job", ["compact"])
+@pytest.mark.parametrize("job", ["change_feed", "compact"])
 def test_sightings_are_shuffled_once(spark, capsys, job):
     raw = landed(spark, sf_dir("sf0.01"))
     result = history.change_feed(refine.bronze(raw)) if job == "change_feed" else archive.compact(raw)
