@@ -3,10 +3,10 @@
 Loose patterns propose every stretch that might be an e-mail address, an IP
 address, a card or a phone number, one candidate per kind, so candidates
 overlap. Gradient-boosted trees judge each from its format (digits, groups,
-signs) and from the words in front of it. They learn from the fixed forms,
-plain and disguised ("name at host dot com", a phone number without its plus).
-Each kind has its own threshold, the lowest at which nearly all chosen
-candidates of a calibration sample were right. Fixed forms are always kept.
+signs) and from the words in front of it. They learn from the fixed forms of
+all texts, plain and disguised ("name at host dot com", a phone number without
+its plus). Each kind has its own threshold, the lowest at which nearly all
+chosen candidates of the texts held out from learning were right. Fixed forms are always kept.
 Everything runs as SQL functions and Spark's own tree learner.
 """
 
@@ -46,8 +46,6 @@ LOOSE_EMAIL = (
 #: Words that announce personal data.
 CUES = r"(?i)(mail|contact|write|phone|tel|call|fax|mobile|card|visa|credit|addr|host|server|\bip)\W*$"
 
-#: About so many documents are read to fit and calibrate the trees, chosen by a hash of their text.
-SAMPLE_DOCUMENTS = 10_000
 PRECISION = 0.98
 MARK = "[PERSONAL]"
 
@@ -133,11 +131,9 @@ class SpanJudge:
         return self.margin(features(span["value"], span["before"], span["order"])) - least
 
 
-def labelled_candidates(docs: DataFrame, text: str = "text", documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """Candidates of about `documents` texts: `order`, `features`, `label` (of fixed form) and `held` (for calibration)."""
-    step = max(1, docs.count() // documents)
-    chosen = docs.select(F.col(text).alias("text")).filter(F.pmod(F.xxhash64("text"), F.lit(step)) == 0)
-    found = chosen.select(F.xxhash64("text").alias("key"), candidates(F.col("text")).alias("spans"), "text")
+def labelled_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Candidates of all texts: `order`, `features`, `label` (of fixed form) and `held` (a quarter of the texts, for calibration)."""
+    found = docs.select(F.col(text).alias("text")).select(F.xxhash64("text").alias("key"), candidates(F.col("text")).alias("spans"), "text")
     found = found.filter(F.size("spans") > 0).select("key", "spans", base_spans(F.col("text")).alias("base"))
     rows = found.select("key", "base", F.explode("spans").alias("span"))
     known = F.exists("base", lambda b: (b["order"] == F.col("span.order")) & overlaps(F.col("span"), F.array(b)))
@@ -146,9 +142,10 @@ def labelled_candidates(docs: DataFrame, text: str = "text", documents: int = SA
         F.col("order") == 0, F.replace(F.replace("value", F.lit("@"), F.lit(" at ")), F.lit("."), F.lit(" dot "))
     ).otherwise(F.regexp_replace("value", r"^\+[0-9]{1,3}[\x20.-]?", ""))
     # Card numbers and IP addresses have no disguise that keeps them recognisable.
-    more = rows.filter("label = 1 and order in (0, 3)").withColumn("value", disguised)
+    forms = F.when(F.expr("label = 1 and order in (0, 3)"), F.array("value", disguised)).otherwise(F.array("value"))
+    rows = rows.withColumn("value", F.explode(forms))
     seen = features(F.col("value"), F.col("before"), F.col("order"))
-    return rows.unionByName(more).select("order", seen.alias("features"), "label", (F.pmod("key", F.lit(4)) == 0).alias("held"))
+    return rows.select("order", seen.alias("features"), "label", (F.pmod("key", F.lit(4)) == 0).alias("held"))
 
 
 def learn_judge(samples: DataFrame) -> SpanJudge:
