@@ -21,7 +21,7 @@ from inkwell.plans.incremental import REPORT, IncrementalTables
 from inkwell.plans.lasting import exclusive, next_version, table_root
 from inkwell.schemas import DAILY_COUNTS, LANDED
 from inkwell.sources.search_api import Transport, fetch_pages, recorded
-from inkwell.sources.tables import landed, landing_date, read_input, write_landing_zone
+from inkwell.sources.tables import landed, landing_date, read_input
 
 BACKFILL_FROM = dt.date(2026, 2, 1)
 BACKFILL_TO = dt.date(2026, 2, 28)
@@ -92,7 +92,9 @@ def incremental_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
     if len(months) > 1 and months[0] == dt.date.min:
         months.pop(0)
     for number, start in enumerate(months):
-        write_landing_zone(archive.filter(F.coalesce(month == F.lit(start), F.lit(number == 0))), tables.landing)
+        # An archive is mostly in landing order, so rows go to their landing's folder from where they are read.
+        rows = archive.filter(F.coalesce(month == F.lit(start), F.lit(number == 0)))
+        rows.write.mode("append").option("compression", "zstd").partitionBy("_landing").parquet(tables.landing)
         tables.refresh(spark)
     searches, pages = read_input(spark, data_dir, "searches"), read_input(spark, data_dir, "search_pages")
     ingest(spark, searches, pages, archive, storage.new_workspace(spark, "batch"), writer_local_day(), tables.landing)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from inkwell.functions.instants import utc_day
 from inkwell.operators import marts, refine
-from inkwell.operators.history import CONTENT_COLUMNS, upsert
+from inkwell.operators.history import CONTENT_COLUMNS
 from inkwell.plans.lasting import entries, exclusive
 from inkwell.schemas import ARTICLE, CONTENT, RAW
 
@@ -49,6 +49,11 @@ def tally(articles: DataFrame, sign: int) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).groupBy("kind", "day", "key", "label").agg(n)
 
 
+def _write(df: DataFrame, path: str, *folders: str) -> None:
+    """Writes rows where they are, without a shuffle. Tables that grow with every run are kept in few bytes."""
+    df.write.option("compression", "zstd").partitionBy(*folders).parquet(path)
+
+
 @dataclass(frozen=True)
 class IncrementalTables:
     """The tables under `root`. Landed files lie in folders of `<root>/landing`."""
@@ -122,29 +127,31 @@ class IncrementalTables:
         raw = spark.read.schema(RAW).parquet(*(f"{self.landing}/{f}" for f in files)).observe(found, F.count(F.lit(1)).alias("rows"))
         late = F.col("_ingested_at_utc") <= F.lit(last.newest if last else None).cast("timestamp")
         measures = F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("behind"), F.max("_ingested_at_utc").alias("newest")
-        refine.bronze(raw).observe(valid, *measures).write.parquet(f"{self.root}/tb_bronze/{folder}")
+        _write(refine.bronze(raw).observe(valid, *measures), f"{self.root}/tb_bronze/{folder}")
         new = spark.read.schema(ARTICLE).parquet(f"{self.root}/tb_bronze/{folder}")
 
+        # Articles meet their older rows where their bucket is written, so each row is moved once.
         touched = [r.bucket for r in new.select(bucket).distinct().collect()]
         before = self._in_buckets(spark, "tb_silver", ARTICLE, last, touched)
-        merged = upsert(before, new).withColumn("bucket", bucket)
-        merged.repartition("bucket").write.partitionBy("bucket").parquet(f"{self.root}/tb_silver/{folder}")
+        old, now = (
+            rows.select(bucket, "id", F.struct(*refine.RANK_COLUMNS).alias(name)).repartition("bucket")
+            for rows, name in ((before, "old"), (refine.silver(new), "new"))
+        )
+        both = old.join(now, ["bucket", "id"], "full_outer").withColumn("kept", F.greatest("old", "new"))
+        added = F.col("old").isNull()
+        content = [F.struct(*(F.col(f"{side}.{c}") for c in CONTENT_COLUMNS)) for side in ("old", "kept")]
+        changed = Observation()
+        both = both.observe(changed, F.count_if(added).alias("inserted"), F.count_if(~added & ~content[0].eqNullSafe(content[1])).alias("updated"))
+        merged = both.select("bucket", "id", "kept.*").select(*ARTICLE.fieldNames(), "bucket").sortWithinPartitions("bucket", "id")
+        _write(merged, f"{self.root}/tb_silver/{folder}", "bucket")
         held = {**(last.buckets if last else {}), **dict.fromkeys(touched, folder)}
         after = self._in_buckets(spark, "tb_silver", ARTICLE, Row(buckets=held), touched)
-        facts = marts.content(after).withColumn("bucket", bucket).repartition("bucket")
-        facts.write.partitionBy("bucket").parquet(f"{self.root}/tb_content/{folder}")
-
-        content = [F.struct(*(F.col(f"{side}.{c}") for c in CONTENT_COLUMNS)) for side in ("old", "new")]
-        added = F.col("old.id").isNull()
-        old, now = before.select(F.struct(*ARTICLE.fieldNames()).alias("old")), after.select(F.struct(*ARTICLE.fieldNames()).alias("new"))
-        changes = now.join(old, F.col("new.id") == F.col("old.id"), "left").filter(added | ~content[0].eqNullSafe(content[1]))
-        changes.write.parquet(f"{self.root}/changes/{folder}")
-        changes = spark.read.schema(changes.schema).parquet(f"{self.root}/changes/{folder}")
-        inserted, updated = changes.agg(F.count_if(added), F.count_if(~added)).first()
-        sums = self._tally(spark, last).unionByName(tally(changes.select("new.*"), 1)).unionByName(tally(changes.filter(~added).select("old.*"), -1))
+        _write(marts.content(after).withColumn("bucket", bucket), f"{self.root}/tb_content/{folder}", "bucket")
+        sums = self._tally(spark, last).unionByName(tally(after, 1)).unionByName(tally(before, -1))
         sums = sums.groupBy("kind", "day", "key", "label").agg(F.sum("n").alias("n")).filter("n <> 0")
         sums.coalesce(1).write.parquet(f"{self.root}/tally/{folder}")
 
+        inserted, updated = changed.get["inserted"], changed.get["updated"]
         newest = max((t for t in (valid.get["newest"], last and last.newest) if t), default=None)
         silver_rows = inserted + (last.silver_rows if last else 0)
         row = (run, files, folder, held, newest, found.get["rows"], valid.get["rows"], valid.get["behind"], inserted, updated, silver_rows)

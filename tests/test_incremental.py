@@ -73,6 +73,34 @@ def test_a_run_reads_only_the_buckets_of_its_articles(spark):
     assert tables.silver(spark).count() == 300
 
 
+def test_a_run_moves_each_article_once(spark, monkeypatch):
+    tables = incremental.IncrementalTables(storage.new_workspace(spark, "incremental-test"), buckets=4)
+    write, shuffles = incremental._write, {}
+
+    def counting(df, path, *folders):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        shuffles[path.split("/")[-2]] = plan.count("Exchange hashpartitioning(")
+        write(df, path, *folders)
+
+    monkeypatch.setattr(incremental, "_write", counting)
+    for label, seen in (("Old", "2026-01-03T00:00:00Z"), ("News", "2026-01-04T00:00:00Z")):
+        write_landing_zone(sightings(spark, ("a", "2026-01-01", label, seen)), tables.landing)
+        tables.refresh(spark)
+    # The stored articles once; the new sightings to find each article's newest, and that one to its bucket.
+    assert shuffles == {"tb_bronze": 0, "tb_silver": 3, "tb_content": 0}
+
+
+def test_a_run_without_valid_rows_changes_nothing(spark):
+    tables = incremental.IncrementalTables(storage.new_workspace(spark, "incremental-test"), buckets=4)
+    good, bad = (sightings(spark, (i, "2026-01-01", "News", "2026-01-03T00:00:00Z")) for i in ("a", None))
+    for landing in (bad, good, bad):
+        write_landing_zone(landing, tables.landing)
+        assert tables.refresh(spark)
+    rows = tables.runs(spark).orderBy("run").select(*incremental.REPORT).collect()
+    assert [tuple(r) for r in rows] == [(1, 1, 0, 0, 0, 0, 0), (2, 1, 1, 0, 1, 0, 1), (3, 1, 0, 0, 0, 0, 1)]
+    assert_in_line(spark, tables, bad.unionByName(good))
+
+
 def test_runs_by_month_end_like_one_refresh(spark):
     data = sf_dir("odd")
     runs = refreshes.incremental_refreshes(spark, data).orderBy("run").collect()
