@@ -49,11 +49,19 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def rebuild(raw: DataFrame, root: str) -> tuple[dict[str, DataFrame], ArticleTables]:
-    """Replaces the six derived tables under `root` from raw; returns them by name and as a family."""
-    stored_bronze = articles.write_bronze(ArticleTables(raw), root)
+def rebuild(raw: DataFrame, root: str, earlier: dict[str, DataFrame] | None = None) -> tuple[dict[str, DataFrame], ArticleTables]:
+    """Replaces the six derived tables under `root` from raw; returns them by name and as a family.
+
+    With the tables of an `earlier` refresh, raw is what landed since, and the new tables hold both.
+    """
+    if earlier:
+        stored_bronze = articles.extend_bronze(earlier["tb_bronze"], to_bronze(raw), root)
+        silver = merge_landings(earlier["tb_silver"], raw)
+    else:
+        stored_bronze = articles.write_bronze(ArticleTables(raw), root)
+        silver = to_silver(stored_bronze)
     counted: dict[quality.Rule, int] = {}
-    stored_silver = articles.write_silver(ArticleTables(None, to_silver(stored_bronze)), root, counted)
+    stored_silver = articles.write_silver(ArticleTables(None, silver), root, counted)
     gold = articles.write_gold(stored_silver, root, counted)
     tables = {
         "tb_bronze": stored_bronze,
@@ -67,20 +75,23 @@ def rebuild(raw: DataFrame, root: str) -> tuple[dict[str, DataFrame], ArticleTab
 
 
 def replay(raw: DataFrame, root: str, log: str) -> DataFrame:
-    """Rebuilds the tables under `root` month by month, each time from all that had landed by then.
+    """Rebuilds the tables under `root` month by month, so that each time they hold all that had landed by then.
 
-    Rows without a readable landing date take part in every refresh. Row
-    counts are stored in `log` after each refresh and returned: one row per
+    Each refresh reads its own month's landings and adds them to the tables of
+    the one before. Rows without a readable landing date come with the first,
+    and so take part in every refresh. Row counts are stored in `log` after each refresh and returned: one row per
     landing month and table.
     """
     spark = raw.sparkSession
-    landed_on = landing_date()
-    months = [r.month for r in raw.select(month_start(landed_on).alias("month")).distinct().collect() if r.month]
+    landed_in = month_start(landing_date())
+    months = sorted(r.month for r in raw.select(landed_in.alias("month")).distinct().collect() if r.month)
+    tables = None
     spark.createDataFrame([], REPLAYED).write.parquet(log)
     with exclusive(spark, root):
-        for month in sorted(months):
-            landed_by_then = F.coalesce(month_start(landed_on) <= F.lit(month), F.lit(True))
-            tables, _ = rebuild(raw.filter(landed_by_then), root)
+        for month in months:
+            # The folder's name begins with the month, which lets the scan skip the others.
+            new = F.col("_landing").startswith(f"parquet-{month.isoformat()[:7]}") & (landed_in == F.lit(month))
+            tables, _ = rebuild(raw.filter(new if tables else F.coalesce(landed_in == F.lit(month), F.lit(True))), root, tables)
             counted = row_counts(tables).withColumn("landing_month", F.lit(month))
             counted.select("landing_month", "table_name", "row_count").write.mode("append").parquet(log)
     return spark.read.schema(REPLAYED).parquet(log)

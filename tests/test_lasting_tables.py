@@ -16,6 +16,7 @@ from inkwell.operators import archive, history, refine
 from inkwell.operators import pages as P
 from inkwell.operators.withdrawals import withdrawn
 from inkwell.plans import lasting, refresh, storage
+from inkwell.schemas import ARTICLE, LANDED
 from inkwell.sources.tables import landed, read_input
 
 
@@ -58,6 +59,27 @@ def test_replaying_ends_like_one_refresh_over_all_landings(spark):
     assert by_table[5, "tb_silver"] == silver.count() >= by_table[2, "tb_silver"]
 
 
+def test_a_replayed_month_reads_only_its_own_landings(spark, monkeypatch):
+    folders = ("parquet-2026-02-03", "undated", "parquet-2026-03-01", "parquet-2026-03-31")
+    # Made-up sightings of one article in every landing, and of one that is new there.
+    rows = [
+        (i, "article", "s", "S", "2026-01-01", f"{i} {n}", None, None, False, "p", "P", f"2026-04-0{n}", "r", "t", folder)
+        for n, folder in enumerate(folders, 1) for i in ("a", folder)
+    ]
+    raw, root, read = spark.createDataFrame(rows, LANDED), storage.new_workspace(spark, "replay"), []
+
+    def reading(landings):
+        read.append({r._landing for r in landings.select("_landing").collect()})
+        return refine.bronze(landings)
+
+    monkeypatch.setattr(refresh, "to_bronze", reading)
+    counts = {(r.landing_month.month, r.table_name): r.row_count for r in refresh.replay(raw, root, f"{root}/log").collect()}
+    assert read and all(landings == {"parquet-2026-03-01", "parquet-2026-03-31"} for landings in read)
+    assert [counts[m, t] for m in (2, 3) for t in ("tb_bronze", "tb_silver", "tb_content")] == [4, 3, 3, 8, 5, 5]
+    bronze = storage.read_by_day(spark, lasting.current_version(spark, f"{root}/tb_bronze"), ARTICLE)
+    assert _same(bronze, refine.bronze(raw)) and _same(refresh.current_silver(spark, root), refine.silver(refine.bronze(raw)))
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_compacting_keeps_current_articles_and_their_changes(spark, folder):
     raw = landed(spark, sf_dir(folder))
