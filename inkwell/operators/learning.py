@@ -1,24 +1,25 @@
-"""Learned summaries of the current articles, built on Spark ML.
+"""Learned summaries of the current articles.
 
 Models train on distributed DataFrames: features are hashed or counted from
-headline words with built-in transformers, and only model parameters, never
-article rows, are gathered in one place.
+headline words, and only model parameters, never article rows, are gathered in
+one place.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkwell.functions.instants import utc_day
 from inkwell.functions.text import words
+from inkwell.operators.topics import learn_topics, texts_by_topic
+from inkwell.plans.storage import new_workspace, stored
 
 FEATURES = 1 << 16
 
@@ -77,38 +78,28 @@ WORD_BUCKETS = 1 << 16
 
 
 def _word_bucket(word: Column) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(WORD_BUCKETS)).cast("string")
+    return F.pmod(F.xxhash64(word), F.lit(WORD_BUCKETS)).cast("int")
 
 
-def title_topics(silver: DataFrame, k: int = 8, top_words: int = 8, seed: int = 7) -> DataFrame:
+def title_topics(silver: DataFrame, k: int = 8, top_words: int = 8, passes: int = 20, seed: int = 7) -> DataFrame:
     """Topics of the current headlines: top words per topic and the articles it dominates (LDA)."""
-    titled = silver.filter(F.col("title").isNotNull()).select("id", "title")
-    tokens = with_tokens(titled)
-    tokens = tokens.filter(F.size("tokens") > 0).withColumn("buckets", F.transform("tokens", _word_bucket)).checkpoint()
-    counter = CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=WORD_BUCKETS, minDF=1.0)
-    cv = counter.fit(tokens)
-    docs = cv.transform(tokens)
-    lda = LDA(k=k, maxIter=20, seed=seed, optimizer="online", subsamplingRate=1.0, featuresCol="features")
-    model = lda.fit(docs)
-    # At most one entry per bucket; a bucket is named by its most frequent word.
     spark = silver.sparkSession
-    buckets = spark.createDataFrame(list(enumerate(cv.vocabulary)), "term_index INT, bucket STRING")
+    tokens = with_tokens(silver.filter(F.col("title").isNotNull()).select("title")).filter(F.size("tokens") > 0)
+    tokens = tokens.select("tokens", F.transform("tokens", _word_bucket).alias("buckets"))
+    # Headlines of equal length are compared with the topics together.
+    tokens = stored(tokens.sortWithinPartitions(F.size("tokens")), new_workspace(spark, "topics"))
+    # At most one entry per bucket; a bucket is named by its most frequent word.
     uses = tokens.select(F.explode("tokens").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     names = uses.groupBy(_word_bucket(F.col("word")).alias("bucket")).agg(F.max_by("word", F.struct("n", "word")).alias("word"))
-    vocab = buckets.join(names, "bucket").drop("bucket")
-    terms = model.describeTopics(top_words).select(
-        F.col("topic").cast("int").alias("topic"),
-        F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("rank", "t"),
-    ).select("topic", "rank", F.col("t.termIndices").alias("term_index"), F.col("t.termWeights").alias("weight"))
-    named = terms.join(vocab, "term_index").groupBy("topic").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "word", "weight"))).alias("_t")
-    )
-    topics = named.select(
-        "topic", F.col("_t.word").alias("top_words"), F.col("_t.weight").alias("weights")
-    )
-    dist = vector_to_array(F.col("topicDistribution"))
-    dominant = model.transform(docs).select(F.array_position(dist, F.array_max(dist)).cast("int").alias("_pos"))
-    counts = dominant.groupBy((F.col("_pos") - 1).alias("topic")).agg(F.count(F.lit(1)).alias("articles"))
-    return topics.join(counts, "topic", "left").select(
-        "topic", "top_words", "weights", F.coalesce("articles", F.lit(0)).alias("articles")
-    )
+    vocabulary = sorted(names.collect())
+    columns = "topic int, top_words array<string>, weights array<double>, articles long"
+    if not vocabulary:
+        return spark.createDataFrame([], columns)
+    texts = tokens.select("buckets")
+    model = learn_topics(texts, np.array([row.bucket for row in vocabulary], np.int32), k, passes, seed)
+    articles = dict(texts_by_topic(texts, model).collect())
+    rows = []
+    for topic, weights in enumerate(model.words / model.words.sum(axis=1, keepdims=True)):
+        top = np.argsort(-weights, kind="stable")[:top_words]
+        rows.append((topic, [vocabulary[i].word for i in top], weights[top].tolist(), articles[topic]))
+    return spark.createDataFrame(rows, columns)
